@@ -12,14 +12,19 @@ from booking_analytics.functions.columns import as_date
 BOOKING_KEY = ["source", "id"]
 
 
-def distinct_bookings(bookings: DataFrame) -> DataFrame:
+def distinct_bookings(bookings: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per (source, id): exact repeated rows count once.
 
     Rows equal in (source, id) are copies left by re-extraction, so a full-row
     distinct keeps one per key. Hashing on (source, id) alone lets the distinct
     run as a hash aggregate inside that one shuffle and leaves the result
     partitioned on the booking key, which the later joins on (source, id) reuse.
+
+    With ``columns``, only the key and those columns are kept, before the
+    shuffle, so the scan reads no other column.
     """
+    if columns is not None:
+        bookings = bookings.select(*BOOKING_KEY, *[c for c in columns if c not in BOOKING_KEY])
     return bookings.repartition(*BOOKING_KEY).distinct()
 
 
@@ -33,9 +38,14 @@ def window_filter(as_of: datetime.date | str | Column, days: int = 1) -> Column:
     return F.col("booking_date").between(start, F.date_add(start, days))
 
 
-def in_window(bookings: DataFrame, as_of: datetime.date | str | Column, days: int = 1) -> DataFrame:
+def in_window(
+    bookings: DataFrame,
+    as_of: datetime.date | str | Column,
+    days: int = 1,
+    columns: list[str] | None = None,
+) -> DataFrame:
     """Distinct bookings of both sources dated in the run window.
 
     The filter runs before the de-duplication so that it is pushed to the scan.
     """
-    return distinct_bookings(bookings.where(window_filter(as_of, days)))
+    return distinct_bookings(bookings.where(window_filter(as_of, days)), columns)
