@@ -19,6 +19,7 @@ from booking_analytics.functions import labels
 from booking_analytics.operators.bookings import BOOKING_KEY
 from booking_analytics.operators.lookups import checked_broadcast, lookup, salted_lookup
 from booking_analytics.operators.promos import promocode_resolution
+from booking_analytics.operators.test_lists import catalogue_names
 from booking_analytics.sources.tables import BookingTables
 
 REPORT_COLUMNS = [
@@ -62,7 +63,10 @@ def staff_names(people: DataFrame, alias: str) -> DataFrame:
 
 
 def report_dimensions(tables: BookingTables) -> dict[str, DataFrame]:
-    """The fixed lookups of the report, narrowed and hinted for broadcast after a size check."""
+    """The fixed lookups of the report, narrowed and hinted for broadcast after a size check.
+
+    ``catalogue`` holds each catalogue test's display name and type.
+    """
     return checked_broadcast(
         {
             "promos": promocode_resolution(tables.promocodes, tables.promocode_categories),
@@ -70,6 +74,7 @@ def report_dimensions(tables: BookingTables) -> dict[str, DataFrame]:
             "manages": staff_names(tables.manages, "created_by_name"),
             "labs": tables.labs.select("id", F.col("name").alias("lab_name")),
             "cities": tables.cities.select("id", F.col("name").alias("city_name")),
+            "catalogue": catalogue_names(tables.lab_tests),
         }
     )
 

@@ -34,16 +34,14 @@ def checked_broadcast(
 ) -> dict[str, DataFrame]:
     """Return each frame hinted for broadcast if it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows of each frame in one job and
-    brings back one count per frame. Frames over the bound are returned
+    All frames are counted in one job (a partial count per task, then a sum),
+    bringing back one number per frame. Frames over the bound are returned
     unhinted, so Spark plans a shuffle join for them.
     """
     if not frames:
         return {}
     probes = [
-        df.limit(max_rows + 1).groupBy().agg(F.count(F.lit(1)).alias(_COUNT)).select(
-            F.lit(name).alias(_NAME), _COUNT
-        )
+        df.groupBy().agg(F.count(F.lit(1)).alias(_COUNT)).select(F.lit(name).alias(_NAME), _COUNT)
         for name, df in frames.items()
     ]
     counts = probes[0]

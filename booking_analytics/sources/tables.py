@@ -47,9 +47,18 @@ def conform(name: str, df: DataFrame) -> DataFrame:
     return df.select(*declared.fieldNames())
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table with its declared schema; fail on any type mismatch."""
-    return conform(name, spark.read.parquet(table_path(root, name)))
+def read_table(spark: SparkSession, root: str, name: str, strict: bool = False) -> DataFrame:
+    """Read one table with its declared schema.
+
+    With ``strict`` the stored schema is read first and any type mismatch
+    fails before the job starts; the landing job does this. Otherwise the
+    declared schema is handed to the reader, which skips the schema-inference
+    pass and still fails on a column that cannot be read as its declared type.
+    """
+    path = table_path(root, name)
+    if strict:
+        return conform(name, spark.read.parquet(path))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
 @dataclass
@@ -63,10 +72,11 @@ class BookingTables:
     spark: SparkSession
     root: str | None = None
     frames: dict[str, DataFrame] = field(default_factory=dict)
+    strict: bool = False
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, root: str) -> "BookingTables":
-        return cls(spark=spark, root=root)
+    def from_parquet(cls, spark: SparkSession, root: str, strict: bool = False) -> "BookingTables":
+        return cls(spark=spark, root=root, strict=strict)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "BookingTables":
@@ -76,7 +86,7 @@ class BookingTables:
         if name not in self.frames:
             if self.root is None:
                 raise KeyError(f"table {name} was not given")
-            self.frames[name] = read_table(self.spark, self.root, name)
+            self.frames[name] = read_table(self.spark, self.root, name, self.strict)
         return self.frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
