@@ -197,10 +197,12 @@ def enrich(
     as_of,
     brand: str = labels.DEFAULT_BRAND,
     dims: dict[str, DataFrame] | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """All report columns for bookings that already carry ``tests``/``tests_type``.
 
-    Returns ``source`` followed by the 31 report columns.
+    Returns ``source``, the ``keep`` columns, then the 31 report columns.
+    ``as_of`` may be a column (one run date per row).
     """
     dims = dims if dims is not None else report_dimensions(tables)
     out = with_channel(bookings, dims["promos"])
@@ -209,4 +211,4 @@ def enrich(
     out = with_patient(out, tables.customers, tables.customer_family_members, as_of)
     out = with_address(out, tables.customer_addresses)
     out = out.withColumns(code_columns(brand))
-    return out.select("source", *REPORT_COLUMNS)
+    return out.select("source", *keep, *REPORT_COLUMNS)

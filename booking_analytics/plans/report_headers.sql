@@ -1,0 +1,34 @@
+-- Display header of each report column by position.
+SELECT CAST(position AS INTEGER) AS position, header FROM (VALUES
+    (1, 'Booking Id'),
+    (2, 'Booking Date'),
+    (3, 'Booking Time'),
+    (4, 'Created Date'),
+    (5, 'Booking Slot'),
+    (6, 'Mobile Number'),
+    (7, 'Gender'),
+    (8, 'Age'),
+    (9, 'Booking By'),
+    (10, 'Created by Name'),
+    (11, 'Customer Type'),
+    (12, 'Booking Stage'),
+    (13, 'Status'),
+    (14, 'Booking Status'),
+    (15, 'Promocode'),
+    (16, 'Channel'),
+    (17, 'Lab'),
+    (18, 'City'),
+    (19, 'Tests'),
+    (20, 'Tests Type'),
+    (21, 'Phlebo Name'),
+    (22, 'Pincode'),
+    (23, 'Complete Address'),
+    (24, 'Customer Name'),
+    (25, 'Booking Note'),
+    (26, 'Actual Amount'),
+    (27, 'Lab Discount'),
+    (28, 'Lab MRP'),
+    (29, 'Promocode Discount'),
+    (30, 'Coins Discount'),
+    (31, 'Revenue')
+) AS h(position, header)
