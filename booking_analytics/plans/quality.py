@@ -257,3 +257,34 @@ def creator_kind_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     named = b.join(staff, b["booking_by_id"] == staff["id"], "inner").drop(staff["id"])
     not_admin: Column = F.coalesce(F.lower(F.col("booking_by")) != C.ADMIN, F.lit(True))
     return named.where(not_admin).select(*KEY, "booking_by", "booking_by_id", "created_by_name")
+
+
+def input_validation(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Check every table against its promises; quarantine failing rows with their check.
+
+    Failing rows are written, with ``check_name`` in front, to
+    ``<quarantine>/<table>``; the counts are read back from what was written.
+    Clean rows are available from :func:`validated_tables`.
+    """
+    from booking_analytics.operators.validation import check_counts, validate
+    from booking_analytics.plans.publish import default_target
+    from booking_analytics.sources.schemas import TABLE_SCHEMAS
+
+    quarantine = quarantine or default_target(spark, "quarantine")
+    t = _tables(spark, tables_dir)
+    counts = None
+    for table in TABLE_SCHEMAS:
+        checked = validate(table, t.table(table))
+        path = f"{quarantine.rstrip('/')}/{table}"
+        checked.failed.write.mode("errorifexists").parquet(path)
+        part = check_counts(table, spark.read.parquet(path))
+        counts = part if counts is None else counts.unionByName(part)
+    return counts
+
+
+def validated_tables(tables: BookingTables) -> dict[str, DataFrame]:
+    """Clean rows of every table: those failing no check, unchanged."""
+    from booking_analytics.operators.validation import validate
+    from booking_analytics.sources.schemas import TABLE_SCHEMAS
+
+    return {name: validate(name, tables.table(name)).clean for name in TABLE_SCHEMAS}
