@@ -32,12 +32,17 @@ def resolve_lines(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
+def folded_pair(value: Column) -> Column:
+    """(lower-cased key, value) of a non-NULL value; NULL for NULL."""
+    return F.when(value.isNotNull(), F.struct(F.lower(value).alias("k"), value.alias("v")))
+
+
 def _case_folded_set(value: Column) -> Column:
     """Aggregate: distinct non-NULL values as (lower-cased key, value) pairs."""
-    return F.collect_set(F.when(value.isNotNull(), F.struct(F.lower(value).alias("k"), value.alias("v"))))
+    return F.collect_set(folded_pair(value))
 
 
-def _joined_list(pairs: Column) -> Column:
+def joined_list(pairs: Column) -> Column:
     """Join a set of (key, value) pairs into one list.
 
     One value per key is kept, the binary-smallest spelling; the kept values are
@@ -67,8 +72,8 @@ def test_lists(resolved_lines: DataFrame) -> DataFrame:
         )
         .select(
             *LINE_KEY,
-            _joined_list(F.col("_names")).alias("tests"),
-            _joined_list(F.col("_types")).alias("tests_type"),
+            joined_list(F.col("_names")).alias("tests"),
+            joined_list(F.col("_types")).alias("tests_type"),
         )
     )
 

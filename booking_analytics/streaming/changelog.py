@@ -1,0 +1,79 @@
+"""An idempotent changelog sink for streaming updates.
+
+A streaming aggregation in update mode emits, per micro-batch, the new value
+of every key it touched. ``Changelog.write`` (used with ``foreachBatch``)
+lands each batch as its own Parquet folder and then a commit marker; a batch
+that is replayed after a failure or restart lands again under a new,
+later-sorting attempt id, and readers use only the newest committed attempt
+of each batch. The
+current value of a key is its row from the newest batch that touched it.
+
+Nothing is ever overwritten or deleted, so a crash at any point leaves
+either a committed batch or an ignored leftover.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from booking_analytics.operators.lookups import checked_broadcast
+from booking_analytics.sources.snapshot import new_run_id
+
+_BATCH = "__batch_id"
+_ATTEMPT = "__attempt"
+_COMMIT_SCHEMA = "batch_id bigint, attempt string"
+
+
+class Changelog:
+    """Changelog under ``path`` for rows keyed by ``key`` with the given ``schema``."""
+
+    def __init__(self, path: str, key: list[str], schema: T.StructType):
+        self.path = path.rstrip("/")
+        self.key = key
+        self.schema = schema
+
+    def _changes(self) -> str:
+        return f"{self.path}/changes"
+
+    def _commits(self) -> str:
+        return f"{self.path}/commits"
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Land one micro-batch of updated rows, then commit it."""
+        attempt = f"{batch_id:012d}-{new_run_id()}"
+        rows = batch.select(*self.schema.fieldNames()).withColumns(
+            {_BATCH: F.lit(batch_id).cast("bigint"), _ATTEMPT: F.lit(attempt)}
+        )
+        rows.write.mode("errorifexists").parquet(f"{self._changes()}/{attempt}")
+        marker = batch.sparkSession.createDataFrame([(batch_id, attempt)], _COMMIT_SCHEMA)
+        marker.coalesce(1).write.mode("errorifexists").json(f"{self._commits()}/{attempt}")
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The latest committed row of every key."""
+        fields = [*self.schema.fields, T.StructField(_BATCH, T.LongType()), T.StructField(_ATTEMPT, T.StringType())]
+        schema = T.StructType(fields)
+        try:
+            commits = spark.read.schema(_COMMIT_SCHEMA).json(f"{self._commits()}/*")
+            if not commits.take(1):
+                return spark.createDataFrame([], self.schema)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return spark.createDataFrame([], self.schema)
+            raise
+        chosen = commits.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+        chosen = checked_broadcast({"c": chosen})["c"]
+        changes = spark.read.schema(schema).parquet(f"{self._changes()}/*")
+        committed = changes.join(
+            chosen.select(F.col("batch_id").alias(_BATCH), F.col("attempt").alias(_ATTEMPT)),
+            [_BATCH, _ATTEMPT],
+            "left_semi",
+        )
+        values = [c for c in self.schema.fieldNames() if c not in self.key]
+        latest = committed.groupBy(*self.key).agg(
+            F.max_by(F.struct(*values), F.col(_BATCH)).alias("__row")
+        )
+        return latest.select(*self.key, *[F.col(f"__row.{c}").alias(c) for c in values]).select(
+            *self.schema.fieldNames()
+        )
