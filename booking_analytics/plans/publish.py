@@ -190,3 +190,17 @@ def booking_report_backfill(
 
 def _date(value: datetime.date | str) -> datetime.date:
     return value if isinstance(value, datetime.date) else datetime.date.fromisoformat(value)
+
+
+def describe_snapshot(spark: SparkSession, target: str, rows_written: int) -> DataFrame:
+    """One row describing the published snapshot of ``target``.
+
+    ``data_rows`` is counted from the snapshot as read back, ``rows_written`` is
+    what the refresh reported, and ``header_columns`` is the header line.
+    """
+    data_rows = snapshot.read_snapshot(spark, target).count()
+    header = snapshot.read_header(spark, target)
+    return spark.createDataFrame(
+        [(data_rows, rows_written, header)],
+        "data_rows bigint, rows_written bigint, header_columns array<string>",
+    )
