@@ -75,10 +75,24 @@ def report_dimensions(tables: BookingTables) -> dict[str, DataFrame]:
             "labs": tables.labs.select("id", F.col("name").alias("lab_name")),
             "cities": tables.cities.select("id", F.col("name").alias("city_name")),
             "catalogue": catalogue_names(tables.lab_tests),
-        }
+        },
+        bounds={
+            "promos": tables.promocodes,
+            "phlebos": tables.phlebos,
+            "manages": tables.manages,
+            "labs": tables.labs,
+            "cities": tables.cities,
+            "catalogue": tables.lab_tests,
+        },
     )
 
 
+def promo_lookup(tables: BookingTables) -> DataFrame:
+    """Resolved promotion codes, broadcast once the promocodes table's size is checked."""
+    promos = promocode_resolution(tables.promocodes, tables.promocode_categories)
+    return checked_broadcast({"promos": promos}, bounds={"promos": tables.promocodes})["promos"]
+
+
 def with_holder(bookings: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the account holder's phone and the holder's patient fields (``holder_*``)."""
     holders = customers.select(

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from booking_analytics.operators.lookups import checked_broadcast
 
 _ROW_BITS = 33
 
@@ -34,7 +33,8 @@ def with_positions(sorted_df: DataFrame, order: list[Column], name: str = "posit
     offsets = sizes.withColumn(
         "__offset", F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))
     ).select("__part", F.coalesce("__offset", F.lit(0)).alias("__offset"))
-    offsets = checked_broadcast({"o": offsets})["o"]
+    # One row per partition of the sorted frame: small by construction.
+    offsets = F.broadcast(offsets)
     return (
         tagged.join(offsets, "__part", "left")
         .withColumn(name, (F.col("__offset") + F.col("__idx") + 1).cast("bigint"))

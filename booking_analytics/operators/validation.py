@@ -25,7 +25,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from booking_analytics.operators.lookups import checked_broadcast
 from booking_analytics.sources.schemas import SOURCES, TABLE_SCHEMAS
 
 NULL_KEY = "null_key"
@@ -141,8 +140,10 @@ def validate(table: str, df: DataFrame) -> Validation:
 def check_counts(table: str, failed: DataFrame) -> DataFrame:
     """(table_name, check_name, failed_rows) for every applicable check, zeros included."""
     counts = failed.groupBy("check_name").agg(F.count(F.lit(1)).alias("failed_rows"))
-    listed = failed.sparkSession.createDataFrame([(c,) for c in applicable_checks(table)], "check_name string")
-    listed = checked_broadcast({"l": listed})["l"]
+    # At most five check names: small by construction.
+    listed = F.broadcast(
+        failed.sparkSession.createDataFrame([(c,) for c in applicable_checks(table)], "check_name string")
+    )
     return listed.join(counts, "check_name", "left").select(
         F.lit(table).alias("table_name"),
         "check_name",

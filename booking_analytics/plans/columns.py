@@ -125,17 +125,13 @@ def promocode_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolve_promocodes(t.promocodes, t.promocode_categories)
 
 
-def promo_dimension(t: BookingTables) -> DataFrame:
-    return checked_broadcast({"promos": resolve_promocodes(t.promocodes, t.promocode_categories)})["promos"]
-
-
 def channel_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Marketing channel of each booking."""
     t = _tables(spark, tables_dir)
     b = distinct_bookings(
         t.bookings, ["booking_by", "promocode", "total_admin_commission", "fixed_admin_commission"]
     )
-    return E.with_channel(b, promo_dimension(t)).select(*KEY, "channel")
+    return E.with_channel(b, E.promo_lookup(t)).select(*KEY, "channel")
 
 
 def booking_locations(spark: SparkSession, tables_dir: str) -> DataFrame:

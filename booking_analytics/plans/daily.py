@@ -19,7 +19,6 @@ from booking_analytics.functions import labels
 from booking_analytics.operators import enrich as E
 from booking_analytics.operators.bookings import distinct_bookings, in_window
 from booking_analytics.operators.lookups import checked_broadcast
-from booking_analytics.operators.promos import promocode_resolution
 from booking_analytics.operators.test_lists import catalogue_names
 from booking_analytics.settings import DEFAULT_BRAND, DEFAULT_RUN_DATE
 from booking_analytics.sources.tables import BookingTables
@@ -83,7 +82,7 @@ def _dated_bookings(t: BookingTables, columns: list[str]) -> DataFrame:
 def channel_mix_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bookings and stored revenue per day and marketing channel."""
     t = _tables(spark, tables_dir)
-    promos = checked_broadcast({"p": promocode_resolution(t.promocodes, t.promocode_categories)})["p"]
+    promos = E.promo_lookup(t)
     b = _dated_bookings(
         t,
         ["booking_by", "promocode", "total_admin_commission", "fixed_admin_commission", "total_paid_amount"],
@@ -129,7 +128,7 @@ def test_demand_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def promocode_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Use of each typed promotion code: bookings, whether it is known, category and discount."""
     t = _tables(spark, tables_dir)
-    promos = checked_broadcast({"p": promocode_resolution(t.promocodes, t.promocode_categories)})["p"]
+    promos = E.promo_lookup(t)
     b = distinct_bookings(
         t.bookings.where(F.col("promocode").isNotNull() & (F.col("promocode") != "")),
         ["promocode", "promocode_discount_amount"],
