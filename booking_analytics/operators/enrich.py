@@ -131,25 +131,74 @@ def patient_name() -> Column:
 
 
 def with_patient(
-    bookings: DataFrame, customers: DataFrame, family_members: DataFrame, as_of
+    bookings: DataFrame,
+    customers: DataFrame,
+    family_members: DataFrame,
+    as_of,
+    key: list[str] | None = None,
 ) -> DataFrame:
-    """Add mobile_number, customer_gender, customer_age and customer_name."""
-    joined = with_relative(with_holder(bookings, customers), family_members)
-    return joined.withColumns(
-        {
-            "customer_gender": patient_gender(),
-            "customer_age": patient_age(as_of),
-            "customer_name": patient_name(),
-        }
-    ).drop(
-        "holder_gender", "holder_dob", "holder_name", "relative_gender", "relative_dob", "relative_name"
+    """Add mobile_number, customer_gender, customer_age and customer_name.
+
+    With ``key`` (columns unique per row, such as (source, id)) the lookups run
+    on a narrow projection of the key and the two ids, and only the four
+    results are joined back on the key: the wide booking rows are not shuffled
+    by customer or member id. Without it the lookups join the frame itself,
+    which suits frames that are already narrow.
+    """
+    if key is None:
+        joined = with_relative(with_holder(bookings, customers), family_members)
+        return joined.withColumns(
+            {
+                "customer_gender": patient_gender(),
+                "customer_age": patient_age(as_of),
+                "customer_name": patient_name(),
+            }
+        ).drop(
+            "holder_gender", "holder_dob", "holder_name", "relative_gender", "relative_dob", "relative_name"
+        )
+    found = patient_lookup(bookings, customers, family_members, key)
+    return attach_patient(bookings, found, key, as_of)
+
+
+def patient_lookup(
+    bookings: DataFrame, customers: DataFrame, family_members: DataFrame, key: list[str]
+) -> DataFrame:
+    """(key, mobile_number, customer_gender, customer_name, patient dob) from a narrow projection."""
+    requests = bookings.select(*key, "customer_id", "family_member_id")
+    return with_relative(with_holder(requests, customers), family_members).select(
+        *key,
+        "mobile_number",
+        patient_gender().alias("customer_gender"),
+        C.patient_value(F.col("family_member_id"), F.col("holder_dob"), F.col("relative_dob")).alias("__dob"),
+        patient_name().alias("customer_name"),
     )
 
 
-def with_address(bookings: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Add pincode and complete_address of the booking's address id."""
+def attach_patient(bookings: DataFrame, found: DataFrame, key: list[str], as_of) -> DataFrame:
+    """Join :func:`patient_lookup` results back on ``key`` and measure the age at ``as_of``."""
+    return (
+        bookings.join(found, key, "left")
+        .withColumn("customer_age", C.completed_years(F.col("__dob"), C.as_date(as_of)))
+        .drop("__dob")
+    )
+
+
+def with_address(bookings: DataFrame, addresses: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """Add pincode and complete_address of the booking's address id.
+
+    ``key`` works as in :func:`with_patient`.
+    """
+    narrow = addresses.select("id", "pincode", "complete_address")
+    if key is None:
+        return salted_lookup(bookings, narrow, F.col("address_id"), BOOKING_KEY)
+    return bookings.join(address_lookup(bookings, addresses, key), key, "left")
+
+
+def address_lookup(bookings: DataFrame, addresses: DataFrame, key: list[str]) -> DataFrame:
+    """(key, pincode, complete_address) from a narrow projection of the address ids."""
     narrow = addresses.select("id", "pincode", "complete_address")
-    return salted_lookup(bookings, narrow, F.col("address_id"), BOOKING_KEY)
+    requests = bookings.select(*key, "address_id")
+    return salted_lookup(requests, narrow, F.col("address_id"), key).drop("address_id")
 
 
 def with_staff(bookings: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
@@ -215,14 +264,19 @@ def enrich(
 ) -> DataFrame:
     """All report columns for bookings that already carry ``tests``/``tests_type``.
 
-    Returns ``source``, the ``keep`` columns, then the 31 report columns.
-    ``as_of`` may be a column (one run date per row).
+    ``bookings`` holds one row per (source, id, *keep). Fixed lookups are
+    broadcast; the growing ones look up narrow key projections and join their
+    results back on that key. Returns ``source``, the ``keep`` columns, then
+    the 31 report columns. ``as_of`` may be a column (one run date per row).
     """
     dims = dims if dims is not None else report_dimensions(tables)
+    key = ["source", "id", *keep]
+    people = patient_lookup(bookings, tables.customers, tables.customer_family_members, key)
+    places = address_lookup(bookings, tables.customer_addresses, key)
     out = with_channel(bookings, dims["promos"])
     out = with_staff(out, dims)
     out = with_lab_and_city(out, dims)
-    out = with_patient(out, tables.customers, tables.customer_family_members, as_of)
-    out = with_address(out, tables.customer_addresses)
+    out = attach_patient(out, people, key, as_of)
+    out = out.join(places, key, "left")
     out = out.withColumns(code_columns(brand))
     return out.select("source", *keep, *REPORT_COLUMNS)

@@ -42,13 +42,14 @@ def _case_folded_set(value: Column) -> Column:
     return F.collect_set(folded_pair(value))
 
 
-def joined_list(pairs: Column) -> Column:
-    """Join a set of (key, value) pairs into one list.
+def _joined_list(ordered: Column) -> Column:
+    """Join an array of (key, value) pairs, already sorted, into one list.
 
-    One value per key is kept, the binary-smallest spelling; the kept values are
-    sorted in binary order and joined with ``", "``. No values gives NULL.
+    One value per key is kept, the first of its run (the binary-smallest
+    spelling); the kept values are sorted in binary order and joined with
+    ``", "``. No values gives NULL. ``ordered`` must be a column reference, so
+    the neighbour lookup inside the lambda does not re-sort the array.
     """
-    ordered = F.array_sort(pairs)
     firsts = F.filter(
         ordered,
         lambda x, i: F.coalesce(F.get(ordered, i - 1)["k"] != x["k"], F.lit(True)),
@@ -57,6 +58,18 @@ def joined_list(pairs: Column) -> Column:
     return F.when(F.size(values) > 0, F.array_join(values, LIST_SEPARATOR))
 
 
+def with_joined_lists(df: DataFrame, lists: dict[str, str]) -> DataFrame:
+    """Replace each pair-set column (value of ``lists``) by its joined list (key).
+
+    The sets are sorted in one projection and joined in the next, so each
+    array is sorted once.
+    """
+    sorted_cols = {f"__sorted_{out}": F.array_sort(F.col(src)) for out, src in lists.items()}
+    staged = df.withColumns(sorted_cols)
+    joined = {out: _joined_list(F.col(f"__sorted_{out}")) for out in lists}
+    return staged.withColumns(joined).drop(*sorted_cols, *[src for src in lists.values() if src not in lists])
+
+
 def test_lists(resolved_lines: DataFrame) -> DataFrame:
     """One row per (source, booking_id) with its ``tests`` and ``tests_type`` lists.
 
@@ -64,17 +77,12 @@ def test_lists(resolved_lines: DataFrame) -> DataFrame:
     before it); the sets are bounded by the catalogue size, so even a key
     holding a large share of all lines stays small after the map-side combine.
     """
-    return (
-        resolved_lines.groupBy(*LINE_KEY)
-        .agg(
-            _case_folded_set(F.col("test_name")).alias("_names"),
-            _case_folded_set(F.col("test_type")).alias("_types"),
-        )
-        .select(
-            *LINE_KEY,
-            joined_list(F.col("_names")).alias("tests"),
-            joined_list(F.col("_types")).alias("tests_type"),
-        )
+    sets = resolved_lines.groupBy(*LINE_KEY).agg(
+        _case_folded_set(F.col("test_name")).alias("_names"),
+        _case_folded_set(F.col("test_type")).alias("_types"),
+    )
+    return with_joined_lists(sets, {"tests": "_names", "tests_type": "_types"}).select(
+        *LINE_KEY, "tests", "tests_type"
     )
 
 

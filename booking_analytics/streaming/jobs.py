@@ -28,7 +28,7 @@ from booking_analytics.operators import enrich as E
 from booking_analytics.operators.bookings import window_filter
 from booking_analytics.operators.enrich import REPORT_COLUMNS, enrich, report_dimensions
 from booking_analytics.operators.lookups import checked_broadcast
-from booking_analytics.operators.test_lists import catalogue_names, folded_pair, joined_list
+from booking_analytics.operators.test_lists import catalogue_names, folded_pair, with_joined_lists
 from booking_analytics.settings import DEFAULT_BRAND, DEFAULT_RUN_DATE
 from booking_analytics.sources.schemas import BOOKINGS, TABLE_SCHEMAS
 from booking_analytics.sources.tables import BookingTables, table_path
@@ -90,12 +90,8 @@ def booking_state(bookings: DataFrame, lines: DataFrame, catalogue: DataFrame, c
 
 def with_lists(state: DataFrame) -> DataFrame:
     """Updated keys that have a booking, with their tests and tests_type lists."""
-    return state.where(F.col("has_booking")).select(
-        *KEY,
-        "booking",
-        joined_list(F.col("names")).alias("tests"),
-        joined_list(F.col("types")).alias("tests_type"),
-    )
+    keyed = state.where(F.col("has_booking")).select(*KEY, "booking", "names", "types")
+    return with_joined_lists(keyed, {"tests": "names", "tests_type": "types"})
 
 
 def run_to_end(stream: DataFrame, sink, checkpoint: str) -> None:

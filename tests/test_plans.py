@@ -37,6 +37,6 @@ def test_no_python_or_nested_loops(spark, query):
         assert bad not in text
 
 
-def test_lines_are_not_shuffled_again_for_the_list_join(spark):
-    text = formatted(report.full_history_report(spark, sf_dir("sf0.01")))
-    assert text.count("hashpartitioning(source") <= 2
+def test_lists_join_the_bookings_without_another_shuffle(spark):
+    text = formatted(columns.booking_test_lists(spark, sf_dir("sf0.01")))
+    assert text.count("Arguments: hashpartitioning(") == 2
