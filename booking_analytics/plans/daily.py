@@ -111,16 +111,22 @@ def lab_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def test_demand_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many bookings order each catalogue test per day."""
+    """How many bookings order each catalogue test per day.
+
+    Lines are first counted per (booking, test) with a map-side combine, so
+    repeated lines and a booking id holding many lines shrink before the join
+    with the booking dates.
+    """
     t = _tables(spark, tables_dir)
     names = checked_broadcast({"n": catalogue_names(t.lab_tests).select(F.col("id").alias("test_id"), "test_name")})["n"]
     dates = _dated_bookings(t, []).select("source", F.col("id").alias("booking_id"), "booking_date")
-    lines = t.booking_tests.join(names, "test_id", "inner")
-    dated = lines.join(dates, ["source", "booking_id"], "inner")
-    per_booking = dated.groupBy("booking_date", "test_id", "test_name", "source", "booking_id").agg(
-        F.count(F.lit(1)).alias("n")
+    per_line = (
+        t.booking_tests.join(names, "test_id", "inner")
+        .groupBy("source", "booking_id", "test_id", "test_name")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    return per_booking.groupBy("booking_date", "test_id", "test_name").agg(
+    dated = per_line.join(dates, ["source", "booking_id"], "inner")
+    return dated.groupBy("booking_date", "test_id", "test_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("bookings"), F.sum("n").cast("bigint").alias("lines")
     )
 

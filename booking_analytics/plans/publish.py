@@ -27,12 +27,17 @@ from booking_analytics.sources.tables import BookingTables
 DURATION_COLUMNS = ("booking_time",)
 
 
-def render(report: DataFrame) -> DataFrame:
-    """All-text display form of a report, column names and order kept."""
+def render(report: DataFrame, passthrough: tuple[str, ...] = ()) -> DataFrame:
+    """All-text display form of a report, column names and order kept.
+
+    Columns named in ``passthrough`` keep their type (a partition column, say).
+    """
     cells = []
     for f in report.schema.fields:
         col = F.col(f.name)
-        if f.name in DURATION_COLUMNS:
+        if f.name in passthrough:
+            cells.append(col)
+        elif f.name in DURATION_COLUMNS:
             cells.append(text.duration_text(col).alias(f.name))
         else:
             cells.append(text.plain_text(col, f.dataType).alias(f.name))
@@ -173,19 +178,31 @@ def booking_report_backfill(
 ) -> DataFrame:
     """Rebuild the daily report for every run date from ``first`` to ``last``.
 
-    Writes one snapshot per run date (a ``run_date=<d>`` folder of typed Parquet
-    under ``target``) and returns the rows read back from it.
+    Writes the typed rows under ``<target>/rows`` (one ``run_date=<d>``
+    folder per day) and, from them, one display snapshot per run date under
+    ``<target>/snapshots/run_date=<d>`` (CSV under the display headers, as
+    that day's refresh publishes it). Returns the typed rows read back.
     """
     last = _date(last) if last is not None else DEFAULT_RUN_DATE
     first = _date(first) if first is not None else last - datetime.timedelta(days=6)
-    target = target or default_target(spark, "booking_report_backfill")
+    target = (target or default_target(spark, "booking_report_backfill")).rstrip("/")
     tables = BookingTables.from_parquet(spark, tables_dir)
     rows = backfill_rows(tables, first, last, brand)
-    rows.write.mode("errorifexists").partitionBy("run_date").parquet(target)
+    rows.write.mode("errorifexists").partitionBy("run_date").parquet(f"{target}/rows")
     schema = T.StructType([T.StructField("run_date", T.DateType(), True)] + [
         f for f in rows.schema.fields if f.name != "run_date"
     ])
-    return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
+    typed = spark.read.schema(schema).parquet(f"{target}/rows").select(*schema.fieldNames())
+    ordered_rows = typed.orderBy("run_date", "booking_date", "id")
+    shown = render(ordered_rows.select(*REPORT_COLUMNS, "run_date"), passthrough=("run_date",))
+    (
+        shown.toDF(*snapshot.DISPLAY_HEADERS, "run_date")
+        .write.mode("errorifexists")
+        .partitionBy("run_date")
+        .options(**snapshot.CSV_WRITE_OPTIONS)
+        .csv(f"{target}/snapshots")
+    )
+    return typed
 
 
 def _date(value: datetime.date | str) -> datetime.date:

@@ -1,7 +1,12 @@
 """Spark session settings for the jobs.
 
 Adaptive execution re-plans joins and coalesces partitions from runtime
-sizes, and splits skewed shuffle partitions (a hot lab, customer or test).
+sizes (aiming at 256 MB per reducer rather than at maximum parallelism), and
+splits skewed shuffle partitions (a hot lab, customer or test). Stream state
+lives in RocksDB, off the JVM heap, since the streams keep one entry per
+booking. Set ``spark.sql.shuffle.partitions`` high enough for the largest
+shuffle (for instance a few thousand on a large cluster); adaptive
+execution merges the small ones.
 """
 
 from __future__ import annotations
@@ -11,8 +16,13 @@ from pyspark.sql import SparkSession
 JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 
