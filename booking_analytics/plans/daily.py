@@ -198,3 +198,24 @@ def approx_distinct_patients_daily(spark: SparkSession, tables_dir: str) -> Data
     return b.groupBy("booking_date", "lab_id").agg(
         F.approx_count_distinct(patient, rsd=PATIENT_SKETCH_RSD).cast("double").alias("patients_est")
     )
+
+
+def collector_double_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known collectors holding two or more bookings in one half-hour slot of a day.
+
+    Both sources count and an id held by both counts once, so a booking and
+    its history copy never look like a clash. For dispatch: each row is a
+    collector who cannot be at every address of that slot.
+    """
+    t = _tables(spark, tables_dir)
+    names = checked_broadcast({"p": E.staff_names(t.phlebos, "phlebo_name")}, bounds={"p": t.phlebos})["p"]
+    rows = t.bookings.where(F.col("booking_date").isNotNull() & F.col("booking_time").isNotNull()).select(
+        "id", "phlebo_id", "booking_date", C.slot(F.col("booking_time")).alias("slot")
+    )
+    held = rows.join(names, rows["phlebo_id"] == names["id"], "inner").drop(names["id"])
+    per_slot = held.groupBy("phlebo_id", "booking_date", "slot", "phlebo_name").agg(
+        F.countDistinct("id").cast("bigint").alias("bookings")
+    )
+    return per_slot.where(F.col("bookings") >= 2).select(
+        "phlebo_id", "booking_date", "slot", "phlebo_name", "bookings"
+    )

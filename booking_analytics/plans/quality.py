@@ -288,3 +288,46 @@ def validated_tables(tables: BookingTables) -> dict[str, DataFrame]:
     from booking_analytics.sources.schemas import TABLE_SCHEMAS
 
     return {name: validate(name, tables.table(name)).clean for name in TABLE_SCHEMAS}
+
+
+# Pincode problems, in the order they are tested.
+PINCODE_MISSING = "missing"
+PINCODE_INNER_SPACE = "inner_space"
+PINCODE_FIVE_DIGITS = "five_digits"
+PINCODE_OTHER = "other"
+
+
+def pincode_problem(pincode: Column) -> Column:
+    """Why a pincode is not six digits, or NULL when it is."""
+    return (
+        F.when(pincode.isNull() | (F.trim(pincode) == ""), F.lit(PINCODE_MISSING))
+        .when(pincode.rlike(r"^[0-9]{6}$"), F.lit(None).cast("string"))
+        .when(F.regexp_replace(pincode, " ", "").rlike(r"^[0-9]{6}$"), F.lit(PINCODE_INNER_SPACE))
+        .when(pincode.rlike(r"^[0-9]{5}$"), F.lit(PINCODE_FIVE_DIGITS))
+        .otherwise(F.lit(PINCODE_OTHER))
+    )
+
+
+def pincode_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collection addresses whose pincode is not six digits, with the bookings sent there.
+
+    ``bookings`` counts distinct (source, id) bookings using the address; the
+    booking side is counted per address id before the join, so a popular
+    address is one row, not one per booking.
+    """
+    t = _tables(spark, tables_dir)
+    bad = t.customer_addresses.select(
+        F.col("id").alias("address_id"), "customer_id", "pincode", pincode_problem(F.col("pincode")).alias("problem")
+    ).where(F.col("problem").isNotNull())
+    used = (
+        distinct_bookings(t.bookings.where(F.col("address_id").isNotNull()), ["address_id"])
+        .groupBy("address_id")
+        .agg(F.count(F.lit(1)).alias("bookings"))
+    )
+    return bad.join(used, "address_id", "left").select(
+        "address_id",
+        "customer_id",
+        "pincode",
+        "problem",
+        F.coalesce(F.col("bookings"), F.lit(0)).cast("bigint").alias("bookings"),
+    )
