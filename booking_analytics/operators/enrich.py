@@ -65,15 +65,24 @@ def staff_names(people: DataFrame, alias: str) -> DataFrame:
 def report_dimensions(tables: BookingTables) -> dict[str, DataFrame]:
     """The fixed lookups of the report, narrowed and hinted for broadcast after a size check.
 
-    ``catalogue`` holds each catalogue test's display name and type.
+    Each carries its key under a name of its own (``phlebo_key``,
+    ``creator_key``, ``lab_key``, ``city_key``, ``code_key``), so the report
+    joins them without renaming; ``catalogue`` holds each catalogue test's
+    display name and type by ``id``.
     """
     return checked_broadcast(
         {
             "promos": promocode_resolution(tables.promocodes, tables.promocode_categories),
-            "phlebos": staff_names(tables.phlebos, "phlebo_name"),
-            "manages": staff_names(tables.manages, "created_by_name"),
-            "labs": tables.labs.select("id", F.col("name").alias("lab_name")),
-            "cities": tables.cities.select("id", F.col("name").alias("city_name")),
+            "phlebos": tables.phlebos.select(
+                F.col("id").alias("phlebo_key"),
+                C.full_name(F.col("first_name"), F.col("last_name")).alias("phlebo_name"),
+            ),
+            "manages": tables.manages.select(
+                F.col("id").alias("creator_key"),
+                C.full_name(F.col("first_name"), F.col("last_name")).alias("created_by_name"),
+            ),
+            "labs": tables.labs.select(F.col("id").alias("lab_key"), F.col("name").alias("lab_name")),
+            "cities": tables.cities.select(F.col("id").alias("city_key"), F.col("name").alias("city_name")),
             "catalogue": catalogue_names(tables.lab_tests),
         },
         bounds={
@@ -201,12 +210,6 @@ def address_lookup(bookings: DataFrame, addresses: DataFrame, key: list[str]) ->
     return salted_lookup(requests, narrow, F.col("address_id"), key).drop("address_id")
 
 
-def with_staff(bookings: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Add phlebo_name and created_by_name (by booking_by_id, whatever booking_by says)."""
-    out = lookup(bookings, dims["phlebos"], "phlebo_id")
-    return lookup(out, dims["manages"], "booking_by_id")
-
-
 def with_lab_and_city(bookings: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     return lookup(lookup(bookings, dims["labs"], "lab_id"), dims["cities"], "city_id")
 
@@ -273,10 +276,21 @@ def enrich(
     key = ["source", "id", *keep]
     people = patient_lookup(bookings, tables.customers, tables.customer_family_members, key)
     places = address_lookup(bookings, tables.customer_addresses, key)
-    out = with_channel(bookings, dims["promos"])
-    out = with_staff(out, dims)
-    out = with_lab_and_city(out, dims)
-    out = attach_patient(out, people, key, as_of)
-    out = out.join(places, key, "left")
-    out = out.withColumns(code_columns(brand))
-    return out.select("source", *keep, *REPORT_COLUMNS)
+    promos, phlebos, manages = dims["promos"], dims["phlebos"], dims["manages"]
+    labs_, cities = dims["labs"], dims["cities"]
+    out = (
+        bookings.join(promos, promo_match_key() == promos["code_key"], "left")
+        .join(phlebos, F.col("phlebo_id") == phlebos["phlebo_key"], "left")
+        .join(manages, F.col("booking_by_id") == manages["creator_key"], "left")
+        .join(labs_, F.col("lab_id") == labs_["lab_key"], "left")
+        .join(cities, F.col("city_id") == cities["city_key"], "left")
+        .join(people, key, "left")
+        .join(places, key, "left")
+    )
+    derived = {
+        **code_columns(brand),
+        "channel": channel(),
+        "customer_age": C.completed_years(F.col("__dob"), C.as_date(as_of)),
+    }
+    columns = [derived[c].alias(c) if c in derived else F.col(c) for c in REPORT_COLUMNS]
+    return out.select("source", *keep, *columns)

@@ -43,8 +43,8 @@ def _tables(spark: SparkSession, tables_dir: str) -> BookingTables:
     return BookingTables.from_parquet(spark, tables_dir)
 
 
-def _value_counts(t: BookingTables, table: str, refs: list[tuple[str, str, str]]) -> DataFrame:
-    """(table_name, column_name, target, value, n) over one scan of ``table``."""
+def _references(t: BookingTables, table: str, refs: list[tuple[str, str, str]]) -> DataFrame:
+    """(table_name, column_name, target, value) for every row of ``table`` and each of its references."""
     pairs = F.array(
         *[
             F.struct(F.lit(column).alias("column_name"), F.lit(target).alias("target"), F.col(column).alias("value"))
@@ -55,33 +55,41 @@ def _value_counts(t: BookingTables, table: str, refs: list[tuple[str, str, str]]
         t.table(table)
         .select(F.explode(pairs).alias("r"))
         .select(F.lit(table).alias("table_name"), "r.column_name", "r.target", "r.value")
-        .groupBy("table_name", "column_name", "target", "value")
-        .agg(F.count(F.lit(1)).alias("n"))
     )
 
 
 def dangling_references(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per reference column: rows pointing at no row of the referenced table, and NULL rows."""
+    """Per reference column: rows pointing at no row of the referenced table, and NULL rows.
+
+    All reference values are counted in one aggregation (combined per task
+    before the shuffle, so member id 0 is one row per task) and all target ids
+    de-duplicated in another; only those two small results are joined.
+    """
     t = _tables(spark, tables_dir)
     by_table: dict[str, list[tuple[str, str, str]]] = {}
     for ref in REFERENCES:
         by_table.setdefault(ref[0], []).append(ref)
-    counts = None
+    values = None
     for table, refs in by_table.items():
-        part = _value_counts(t, table, refs)
-        counts = part if counts is None else counts.unionByName(part)
+        part = _references(t, table, refs)
+        values = part if values is None else values.unionByName(part)
+    counts = values.groupBy("table_name", "column_name", "target", "value").agg(F.count(F.lit(1)).alias("n"))
     targets = None
     for target in sorted({r[2] for r in REFERENCES}):
-        ids = t.table(target).select(F.lit(target).alias("target"), F.col("id").alias("value")).distinct()
+        ids = t.table(target).select(F.lit(target).alias("target"), F.col("id").alias("value"))
         targets = ids if targets is None else targets.unionByName(ids)
-    matched = counts.join(targets.withColumn("known", F.lit(True)), ["target", "value"], "left")
+    known = targets.distinct().withColumn("known", F.lit(True))
+    matched = counts.join(known, ["target", "value"], "left")
     sentinel = (F.col("column_name") == "family_member_id") & (F.col("value") == 0)
     dangling = F.col("value").isNotNull() & F.col("known").isNull() & ~F.coalesce(sentinel, F.lit(False))
     summary = matched.groupBy("table_name", "column_name").agg(
         F.sum(F.when(dangling, F.col("n")).otherwise(0)).alias("dangling_rows"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_rows"),
     )
-    listed = spark.createDataFrame([(a, b) for a, b, _ in REFERENCES], "table_name string, column_name string")
+    # The eleven checked references: small by construction.
+    listed = F.broadcast(
+        spark.createDataFrame([(a, b) for a, b, _ in REFERENCES], "table_name string, column_name string")
+    )
     return listed.join(summary, ["table_name", "column_name"], "left").select(
         "table_name",
         "column_name",
