@@ -4,6 +4,10 @@
     python -m booking_analytics.cli backfill --tables DIR --target DIR --first DATE --last DATE
     python -m booking_analytics.cli extract  --tables DIR --target DIR
     python -m booking_analytics.cli validate --tables DIR --target DIR
+    python -m booking_analytics.cli date-lines --tables DIR --target DIR
+
+``date-lines`` builds the date-clustered copy of the test lines; pass it to
+``refresh --dated-lines DIR`` so the report reads two days of lines only.
 
 ``--as-of`` defaults to today's date in UTC. Paths may be any file system
 Spark can write to; ``--target`` must be shared by the whole cluster.
@@ -25,7 +29,7 @@ def _date(text: str) -> datetime.date:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="booking_analytics")
-    parser.add_argument("job", choices=["refresh", "backfill", "extract", "validate"])
+    parser.add_argument("job", choices=["refresh", "backfill", "extract", "validate", "date-lines"])
     parser.add_argument("--tables", required=True, help="folder of <table>.parquet extracts")
     parser.add_argument("--target", required=True, help="output folder")
     parser.add_argument("--as-of", type=_date, default=datetime.datetime.now(datetime.timezone.utc).date())
@@ -33,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--last", type=_date)
     parser.add_argument("--brand", default=DEFAULT_BRAND)
     parser.add_argument("--master", default=None)
+    parser.add_argument("--dated-lines", default=None, help="date-clustered lines built by date-lines")
     args = parser.parse_args(argv)
 
     spark = build_session(f"booking-analytics-{args.job}", args.master)
@@ -40,7 +45,8 @@ def main(argv: list[str] | None = None) -> int:
         from booking_analytics.plans.publish import refresh
         from booking_analytics.sources.tables import BookingTables
 
-        rows = refresh(BookingTables.from_parquet(spark, args.tables), args.target, args.as_of, args.brand)
+        tables = BookingTables.from_parquet(spark, args.tables, dated_lines=args.dated_lines)
+        rows = refresh(tables, args.target, args.as_of, args.brand)
         print(json.dumps({"rows_written": rows, "as_of": args.as_of.isoformat()}))
     elif args.job == "backfill":
         from booking_analytics.plans.publish import booking_report_backfill
@@ -54,6 +60,12 @@ def main(argv: list[str] | None = None) -> int:
 
         counts = {r["table_name"]: r["row_count"] for r in source_extract(spark, args.tables, args.target).collect()}
         print(json.dumps(counts))
+    elif args.job == "date-lines":
+        from booking_analytics.sources.layout import land_dated_lines
+        from booking_analytics.sources.tables import BookingTables
+
+        land_dated_lines(BookingTables.from_parquet(spark, args.tables), args.target)
+        print(json.dumps({"dated_lines": args.target}))
     else:
         from booking_analytics.plans.quality import input_validation
 

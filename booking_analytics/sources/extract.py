@@ -4,7 +4,9 @@ Each table is read with its stored schema checked against the declared one
 (a column of the wrong type fails the job), written unchanged to
 ``<target>/<table>.parquet`` and counted on the write itself, so the count
 reported is the number of rows written. Bookings and their lines are
-partitioned by ``source`` so that readers of one source skip the other.
+partitioned by ``source`` so that readers of one source skip the other, and
+range-clustered (bookings by date, lines by booking id) so that Parquet
+row-group statistics let a pushed filter skip the rest.
 """
 
 from __future__ import annotations
@@ -17,10 +19,18 @@ from booking_analytics.sources.tables import conform, read_table, table_path
 
 PARTITION_COLUMNS = {"bookings": ["source"], "booking_tests": ["source"]}
 
+# Columns each extract's files are clustered by: bookings by date, so the
+# report's window predicate skips row groups of other days; lines by booking.
+CLUSTER_COLUMNS = {"bookings": ["source", "booking_date", "id"], "booking_tests": ["source", "booking_id"]}
+
 
 def land_table(name: str, df: DataFrame, target: str) -> int:
     """Write one typed extract; return the rows written."""
     typed = conform(name, df)
+    if name in CLUSTER_COLUMNS:
+        keys = CLUSTER_COLUMNS[name]
+        typed = typed.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    # Observed after the range exchange, whose sampling pass would count rows twice.
     observation = Observation(f"land_{name}")
     observed = typed.observe(observation, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode("errorifexists")

@@ -73,10 +73,14 @@ class BookingTables:
     root: str | None = None
     frames: dict[str, DataFrame] = field(default_factory=dict)
     strict: bool = False
+    dated_lines: str | None = None
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, root: str, strict: bool = False) -> "BookingTables":
-        return cls(spark=spark, root=root, strict=strict)
+    def from_parquet(
+        cls, spark: SparkSession, root: str, strict: bool = False, dated_lines: str | None = None
+    ) -> "BookingTables":
+        """Tables under ``root``; ``dated_lines`` names a date-clustered copy of the lines, if built."""
+        return cls(spark=spark, root=root, strict=strict, dated_lines=dated_lines)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> "BookingTables":

@@ -78,3 +78,21 @@ def test_jdbc_layout_covers_every_table():
     assert {s.name for s in jdbc.DEFAULT_LAYOUT} == set(schemas.TABLE_SCHEMAS)
     sources = {(s.name, s.source) for s in jdbc.DEFAULT_LAYOUT if s.source}
     assert sources == {("bookings", "live"), ("bookings", "history"), ("booking_tests", "live"), ("booking_tests", "history")}
+
+
+def test_report_from_dated_lines_equals_report_from_raw_lines(spark, scratch):
+    from booking_analytics.plans.report import build_booking_report
+    from booking_analytics.sources.layout import land_dated_lines
+    from booking_analytics.sources.tables import BookingTables
+
+    src = sf_dir("odd")
+    layout = os.path.join(scratch, "dated_lines")
+    land_dated_lines(BookingTables.from_parquet(spark, src), layout)
+    indexed = BookingTables.from_parquet(spark, src, dated_lines=layout)
+    plain = BookingTables.from_parquet(spark, src)
+    got = collections.Counter(map(tuple, build_booking_report(indexed).collect()))
+    want = collections.Counter(map(tuple, build_booking_report(plain).collect()))
+    assert got == want and sum(want.values()) > 0
+    from test_plans import formatted
+
+    assert "PartitionFilters: [isnotnull(booking_date" in formatted(build_booking_report(indexed))
