@@ -150,8 +150,13 @@ def stream_report(
     changelog = Changelog(f"{work_dir}/result", KEY, _report_schema(spark, t, dims))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = with_lists(batch).select(*KEY, "booking.*", "tests", "tests_type")
-        changelog.write(enrich(rows, t, as_of, brand, dims), batch_id)
+        # The enrichment reads the batch three times (row, patient and address
+        # lookups); keep the batch's rows once instead of re-running its plan.
+        rows = with_lists(batch).select(*KEY, "booking.*", "tests", "tests_type").persist()
+        try:
+            changelog.write(enrich(rows, t, as_of, brand, dims), batch_id)
+        finally:
+            rows.unpersist()
 
     run_to_end(state, sink, f"{work_dir}/checkpoint")
     return changelog

@@ -1,6 +1,5 @@
 """Input checks: failing rows are quarantined with their check, others pass unchanged."""
 
-import datetime
 
 from booking_analytics.operators.validation import check_counts, validate
 from booking_analytics.sources import schemas
