@@ -24,6 +24,9 @@ JOB_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every DataFrame call only enriches error
+    # messages, and costs a stack inspection per call while plans are built.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
