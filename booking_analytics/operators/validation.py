@@ -97,7 +97,10 @@ def tag_rows(df: DataFrame) -> DataFrame:
 
 
 def failing_rows(table: str, tagged: DataFrame) -> DataFrame:
-    """Every failing row of a tagged table with ``check_name`` in front (a row may fail twice)."""
+    """Every failing row of a tagged table, ``table_name`` and ``check_name`` in front.
+
+    A row failing two checks appears once per check.
+    """
     df = tagged.drop(_TAG)
     first = df.columns[0]
     parts = [tagged.where(F.col(first).isNull()).withColumn("check_name", F.lit(NULL_KEY))]
@@ -115,7 +118,7 @@ def failing_rows(table: str, tagged: DataFrame) -> DataFrame:
     failed = parts[0]
     for part in parts[1:]:
         failed = failed.unionByName(part)
-    return failed.select("check_name", *df.columns, _TAG)
+    return failed.select(F.lit(table).alias("table_name"), "check_name", *df.columns, _TAG)
 
 
 @dataclass

@@ -270,8 +270,8 @@ def creator_kind_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def input_validation(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
     """Check every table against its promises; quarantine failing rows with their check.
 
-    Failing rows are written, with ``check_name`` in front, to
-    ``<quarantine>/<table>``; the counts are read back from what was written.
+    Failing rows are written, with ``table_name`` and ``check_name`` in front,
+    to ``<quarantine>/<table>``; the counts are read back from what was written.
     Clean rows are available from :func:`validated_tables`.
     """
     from booking_analytics.operators.validation import check_counts, validate
