@@ -1,15 +1,18 @@
-"""An idempotent changelog sink for streaming updates.
+"""An idempotent changelog sink for streaming updates, with compaction.
 
 A streaming aggregation in update mode emits, per micro-batch, the new value
 of every key it touched. ``Changelog.write`` (used with ``foreachBatch``)
-lands each batch as its own Parquet folder and then a commit marker; a batch
-that is replayed after a failure or restart lands again under a new,
-later-sorting attempt id, and readers use only the newest committed attempt
-of each batch. The
-current value of a key is its row from the newest batch that touched it.
-
-Nothing is ever overwritten or deleted, so a crash at any point leaves
-either a committed batch or an ignored leftover.
+lands each batch under ``changes/batch_id=<n>/attempt=<a>`` and then writes a
+commit marker; a batch replayed after a failure or restart lands again under
+a new, later-sorting attempt id, and readers use only the newest committed
+attempt of each batch. The current value of a key is its row from the newest
+batch that touched it.
+
+``compact`` folds everything committed so far into a base snapshot; later
+reads start from the newest base and read only the batches after it, which
+partition pruning on ``batch_id`` keeps cheap however long the stream runs.
+Nothing is ever overwritten or deleted, so a crash at any point leaves either
+a committed batch (or base) or an ignored leftover.
 """
 
 from __future__ import annotations
@@ -21,9 +24,14 @@ from pyspark.sql import types as T
 from booking_analytics.operators.lookups import checked_broadcast
 from booking_analytics.sources.snapshot import new_run_id
 
-_BATCH = "__batch_id"
-_ATTEMPT = "__attempt"
+_BATCH = "batch_id"
+_ATTEMPT = "attempt"
 _COMMIT_SCHEMA = "batch_id bigint, attempt string"
+_BASE_SCHEMA = "base_id string, batch_id bigint"
+
+
+def _missing(exc: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)
 
 
 class Changelog:
@@ -34,46 +42,72 @@ class Changelog:
         self.key = key
         self.schema = schema
 
-    def _changes(self) -> str:
-        return f"{self.path}/changes"
-
-    def _commits(self) -> str:
-        return f"{self.path}/commits"
-
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Land one micro-batch of updated rows, then commit it."""
-        attempt = f"{batch_id:012d}-{new_run_id()}"
-        rows = batch.select(*self.schema.fieldNames()).withColumns(
-            {_BATCH: F.lit(batch_id).cast("bigint"), _ATTEMPT: F.lit(attempt)}
+        attempt = new_run_id()
+        rows = batch.select(*self.schema.fieldNames())
+        rows.write.mode("errorifexists").parquet(
+            f"{self.path}/changes/{_BATCH}={batch_id}/{_ATTEMPT}={attempt}"
         )
-        rows.write.mode("errorifexists").parquet(f"{self._changes()}/{attempt}")
         marker = batch.sparkSession.createDataFrame([(batch_id, attempt)], _COMMIT_SCHEMA)
-        marker.coalesce(1).write.mode("errorifexists").json(f"{self._commits()}/{attempt}")
+        marker.coalesce(1).write.mode("errorifexists").json(f"{self.path}/commits/{batch_id:012d}-{attempt}")
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The latest committed row of every key."""
-        fields = [*self.schema.fields, T.StructField(_BATCH, T.LongType()), T.StructField(_ATTEMPT, T.StringType())]
-        schema = T.StructType(fields)
+    def _read_json(self, spark: SparkSession, folder: str, schema: str) -> DataFrame | None:
         try:
-            commits = spark.read.schema(_COMMIT_SCHEMA).json(f"{self._commits()}/*")
-            if not commits.take(1):
-                return spark.createDataFrame([], self.schema)
+            rows = spark.read.schema(schema).json(f"{self.path}/{folder}/*")
+            return rows if rows.take(1) else None
         except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return spark.createDataFrame([], self.schema)
+            if _missing(exc):
+                return None
             raise
-        chosen = commits.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-        chosen = checked_broadcast({"c": chosen})["c"]
-        changes = spark.read.schema(schema).parquet(f"{self._changes()}/*")
-        committed = changes.join(
-            chosen.select(F.col("batch_id").alias(_BATCH), F.col("attempt").alias(_ATTEMPT)),
-            [_BATCH, _ATTEMPT],
-            "left_semi",
-        )
+
+    def _base(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
+        """Rows of the newest committed base and the last batch folded into it."""
+        bases = self._read_json(spark, "base_commits", _BASE_SCHEMA)
+        if bases is None:
+            return None, -1
+        newest = bases.orderBy(F.col("base_id").desc()).limit(1).collect()[0]
+        rows = spark.read.schema(self.schema).parquet(f"{self.path}/bases/{newest['base_id']}")
+        return rows, int(newest["batch_id"])
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The latest committed row of every key."""
+        base, upto = self._base(spark)
+        commits = self._read_json(spark, "commits", _COMMIT_SCHEMA)
+        chosen = None
+        if commits is not None:
+            newer = commits.where(F.col(_BATCH) > upto)
+            if newer.take(1):
+                chosen = checked_broadcast(
+                    {"c": newer.groupBy(_BATCH).agg(F.max(_ATTEMPT).alias(_ATTEMPT))}
+                )["c"]
+        parts = []
+        if base is not None:
+            parts.append(base.withColumn(_BATCH, F.lit(upto).cast("bigint")))
+        if chosen is not None:
+            schema = T.StructType(
+                [*self.schema.fields, T.StructField(_BATCH, T.LongType()), T.StructField(_ATTEMPT, T.StringType())]
+            )
+            changes = spark.read.schema(schema).parquet(f"{self.path}/changes").where(F.col(_BATCH) > upto)
+            committed = changes.join(chosen, [_BATCH, _ATTEMPT], "left_semi").drop(_ATTEMPT)
+            parts.append(committed)
+        if not parts:
+            return spark.createDataFrame([], self.schema)
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         values = [c for c in self.schema.fieldNames() if c not in self.key]
-        latest = committed.groupBy(*self.key).agg(
-            F.max_by(F.struct(*values), F.col(_BATCH)).alias("__row")
-        )
+        latest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*values), F.col(_BATCH)).alias("__row"))
         return latest.select(*self.key, *[F.col(f"__row.{c}").alias(c) for c in values]).select(
             *self.schema.fieldNames()
         )
+
+    def compact(self, spark: SparkSession) -> int:
+        """Fold every committed batch into a new base; return the last batch folded (-1 if none)."""
+        commits = self._read_json(spark, "commits", _COMMIT_SCHEMA)
+        if commits is None:
+            return -1
+        upto = int(commits.agg(F.max(_BATCH)).collect()[0][0])
+        base_id = f"{upto:012d}-{new_run_id()}"
+        self.current(spark).write.mode("errorifexists").parquet(f"{self.path}/bases/{base_id}")
+        marker = spark.createDataFrame([(base_id, upto)], _BASE_SCHEMA)
+        marker.coalesce(1).write.mode("errorifexists").json(f"{self.path}/base_commits/{base_id}")
+        return upto

@@ -1,0 +1,41 @@
+"""The streaming changelog: newest committed attempt wins, compaction keeps reads equal."""
+
+import os
+
+from pyspark.sql import types as T
+
+from booking_analytics.streaming.changelog import Changelog
+
+SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+
+
+def batch(spark, rows):
+    return spark.createDataFrame(rows, SCHEMA)
+
+
+def current(spark, log):
+    return sorted(tuple(r) for r in log.current(spark).collect())
+
+
+def test_latest_value_per_key_and_replays(spark, scratch):
+    log = Changelog(os.path.join(scratch, "log"), ["k"], SCHEMA)
+    assert current(spark, log) == []
+    log.write(batch(spark, [("a", 1), ("b", 1)]), 0)
+    log.write(batch(spark, [("a", 2)]), 1)
+    log.write(batch(spark, [("a", 3), ("c", 3)]), 1)
+    assert current(spark, log) == [("a", 3), ("b", 1), ("c", 3)]
+
+
+def test_compaction_keeps_the_current_view(spark, scratch):
+    log = Changelog(os.path.join(scratch, "log"), ["k"], SCHEMA)
+    assert log.compact(spark) == -1
+    log.write(batch(spark, [("a", 1), ("b", 1)]), 0)
+    log.write(batch(spark, [("a", 2)]), 1)
+    assert log.compact(spark) == 1
+    assert current(spark, log) == [("a", 2), ("b", 1)]
+    log.write(batch(spark, [("b", 5), (None, 7)]), 2)
+    assert {r[0]: r[1] for r in log.current(spark).collect()} == {"a": 2, "b": 5, None: 7}
+    assert log.compact(spark) == 2
+    log.write(batch(spark, [("a", 9)]), 3)
+    got = {r[0]: r[1] for r in log.current(spark).collect()}
+    assert got == {"a": 9, "b": 5, None: 7}
