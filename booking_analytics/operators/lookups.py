@@ -7,9 +7,9 @@ Two rules keep lookups safe at any scale:
   bound the join falls back to a shuffle join, chosen by Spark.
 * Fact rows whose key can never match (NULL, or a sentinel such as the
   "patient is the holder" member id 0) would all hash to one shuffle
-  partition. They are spread over salt buckets instead: the join key becomes
-  (key, salt) with salt 0 for rows that can match and a hash bucket for the
-  rest, and dimension rows always carry salt 0.
+  partition. Their join key is replaced by a near-unique negative hash, so
+  they spread over every partition, and a flag in the join condition stops
+  them from matching.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 # Largest dimension, in rows, that is ever broadcast to every task.
 MAX_BROADCAST_ROWS = 500_000
 
-# Number of buckets over which never-matching fact rows are spread.
-SALT_BUCKETS = 64
+# Range of the negative keys that spread never-matching fact rows over the shuffle.
+_SPREAD_RANGE = 1 << 62
 
 _COUNT = "n"
 _NAME = "table_name"
@@ -101,25 +101,25 @@ def salted_lookup(
     spread_key: Iterable[str],
     never_matches: Column | None = None,
     dim_key: str = "id",
-    buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
     """Left-join ``dim`` (unique on ``dim_key``) to ``facts`` on ``fact_key``.
 
-    Rows whose key is NULL, or for which ``never_matches`` holds, get no match
-    and are spread over ``buckets`` shuffle keys by hashing ``spread_key``
-    columns, so a hot sentinel never lands in a single task. Every ``dim``
-    column other than ``dim_key`` is added to the facts; no fact row is lost.
+    Rows whose key is NULL, or for which ``never_matches`` holds, get no match.
+    Left as they are they would all hash to one shuffle partition, so their
+    join key is replaced by a negative hash of the ``spread_key`` columns,
+    near-unique per row, and a flag in the join condition keeps them from
+    matching any dimension row, whatever its id. Every ``dim`` column other
+    than ``dim_key`` is added to the facts; no fact row is lost.
     """
-    key_col, salt_col = "__lookup_key", "__lookup_salt"
+    key_col, ok_col, dim_col = "__lookup_key", "__lookup_ok", "__lookup_dim_key"
     no_match = fact_key.isNull()
     if never_matches is not None:
         no_match = no_match | F.coalesce(never_matches, F.lit(False))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in spread_key]), F.lit(buckets))
-    left = facts.withColumn(key_col, F.when(~no_match, fact_key)).withColumn(
-        salt_col, F.when(no_match, spread + 1).otherwise(F.lit(0)).cast("int")
-    )
-    right = dim.withColumnRenamed(dim_key, key_col).withColumn(salt_col, F.lit(0))
-    return left.join(right, [key_col, salt_col], "left").drop(key_col, salt_col)
+    spread = F.lit(-1) - F.pmod(F.xxhash64(*[F.col(c) for c in spread_key]), F.lit(_SPREAD_RANGE))
+    left = facts.withColumns({key_col: F.when(no_match, spread).otherwise(fact_key), ok_col: ~no_match})
+    right = dim.withColumnRenamed(dim_key, dim_col)
+    condition = (left[key_col] == right[dim_col]) & left[ok_col]
+    return left.join(right, condition, "left").drop(key_col, ok_col, dim_col)
 
 
 def lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str = "id") -> DataFrame:

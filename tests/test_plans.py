@@ -40,3 +40,31 @@ def test_no_python_or_nested_loops(spark, query):
 def test_lists_join_the_bookings_without_another_shuffle(spark):
     text = formatted(columns.booking_test_lists(spark, sf_dir("sf0.01")))
     assert text.count("Arguments: hashpartitioning(") == 2
+
+
+@pytest.fixture
+def no_auto_broadcast(spark):
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    yield
+    for k, v in saved.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("name", ["booking_report", "full_history_report", "patient_holder_mismatch"])
+def test_shuffle_joins_of_growing_tables_give_the_same_rows(spark, no_auto_broadcast, name):
+    from booking_analytics.plans import quality, reference_sql
+    from oracle import assert_same_rows
+
+    query = {"booking_report": report.booking_report, "full_history_report": report.full_history_report,
+             "patient_holder_mismatch": quality.patient_holder_mismatch}[name]
+    path = sf_dir("odd")
+    df = query(spark, path)
+    text = formatted(df)
+    assert "SortMergeJoin" in text and "__lookup_ok" in text
+    assert_same_rows(df, path, reference_sql(name))
