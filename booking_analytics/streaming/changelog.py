@@ -75,12 +75,12 @@ class Changelog:
         base, upto = self._base(spark)
         commits = self._read_json(spark, "commits", _COMMIT_SCHEMA)
         chosen = None
+        batches = 0
         if commits is not None:
-            newer = commits.where(F.col(_BATCH) > upto)
-            if newer.take(1):
-                chosen = checked_broadcast(
-                    {"c": newer.groupBy(_BATCH).agg(F.max(_ATTEMPT).alias(_ATTEMPT))}
-                )["c"]
+            latest = commits.where(F.col(_BATCH) > upto).groupBy(_BATCH).agg(F.max(_ATTEMPT).alias(_ATTEMPT))
+            batches = latest.count()
+            if batches:
+                chosen = checked_broadcast({"c": latest})["c"]
         parts = []
         if base is not None:
             parts.append(base.withColumn(_BATCH, F.lit(upto).cast("bigint")))
@@ -93,6 +93,9 @@ class Changelog:
             parts.append(committed)
         if not parts:
             return spark.createDataFrame([], self.schema)
+        if len(parts) == 1 and (base is not None or batches == 1):
+            # One base, or one batch: every key appears once already.
+            return parts[0].select(*self.schema.fieldNames())
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         values = [c for c in self.schema.fieldNames() if c not in self.key]
         latest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*values), F.col(_BATCH)).alias("__row"))
