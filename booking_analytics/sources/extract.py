@@ -59,3 +59,16 @@ def source_extract(spark: SparkSession, tables_dir: str, target: str | None = No
     target = target or default_target(spark, "extracts")
     frames = {name: read_table(spark, tables_dir, name, strict=True) for name in TABLE_SCHEMAS}
     return land_tables(frames, target)
+
+
+def source_extract_jdbc(
+    spark: SparkSession, url: str, options: dict[str, str], target: str, partitions: int = 64
+) -> DataFrame:
+    """Land the twelve tables read from the booking database as the same typed extracts.
+
+    Live and history tables are read in key ranges and tagged with ``source``
+    (see ``sources.jdbc``); one row per table with ``table_name`` and ``row_count``.
+    """
+    from booking_analytics.sources.jdbc import read_database
+
+    return land_tables(read_database(spark, url, options, partitions=partitions), target)

@@ -18,8 +18,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from booking_analytics.sources.schemas import TABLE_SCHEMAS
+from booking_analytics.sources.tables import SchemaMismatch
+
+# Reader options for every table: date-times arrive without a zone shift.
+READ_OPTIONS = {"preferTimestampNTZ": "true"}
+
+_INTEGERS = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 # Database expression giving a TIME column as seconds since midnight, by URL scheme.
 SECONDS_OF_TIME = {
@@ -77,10 +84,42 @@ def _select_list(url: str, name: str) -> str:
     return ", ".join(columns)
 
 
+def _lossless(found: T.DataType, declared: T.DataType) -> bool:
+    """True when ``found`` converts to ``declared`` without losing or changing a value."""
+    if found == declared:
+        return True
+    if isinstance(declared, T.LongType) and isinstance(found, _INTEGERS):
+        return True
+    if isinstance(declared, T.IntegerType) and isinstance(found, (T.ByteType, T.ShortType)):
+        return True
+    if isinstance(declared, T.DecimalType) and isinstance(found, T.DecimalType):
+        return found.scale == declared.scale and found.precision <= declared.precision
+    if isinstance(declared, T.DecimalType) and isinstance(found, _INTEGERS):
+        return declared.scale == 2
+    return False
+
+
+def conform_jdbc(name: str, df: DataFrame) -> DataFrame:
+    """Type ``df`` as the declared schema of ``name``, widening losslessly or failing."""
+    found = {f.name.lower(): f for f in df.schema.fields}
+    columns, problems = [], []
+    for f in TABLE_SCHEMAS[name].fields:
+        got = found.get(f.name.lower())
+        if got is None:
+            problems.append(f"missing column {f.name}")
+        elif not _lossless(got.dataType, f.dataType):
+            problems.append(f"column {f.name} is {got.dataType.simpleString()}, declared {f.dataType.simpleString()}")
+        else:
+            columns.append(F.col(got.name).cast(f.dataType).alias(f.name))
+    if problems:
+        raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
+    return df.select(*columns)
+
+
 def key_bounds(spark: SparkSession, url: str, db_table: str, key: str, options: dict[str, str]) -> tuple[int, int] | None:
     """(min, max) of ``key``, computed by the database; None for an empty table."""
     query = f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {db_table}) bounds"
-    row = spark.read.jdbc(url, query, properties=options).collect()[0]
+    row = spark.read.jdbc(url, query, properties={**READ_OPTIONS, **options}).collect()[0]
     if row["lo"] is None:
         return None
     return int(row["lo"]), int(row["hi"])
@@ -91,6 +130,7 @@ def read_source_table(
 ) -> DataFrame:
     """One database table, typed as its declared schema and tagged with its source."""
     query = f"(SELECT {_select_list(url, spec.name)} FROM {spec.db_table}) t"
+    options = {**READ_OPTIONS, **options}
     bounds = key_bounds(spark, url, spec.db_table, spec.key, options) if spec.key else None
     if bounds is not None and bounds[1] > bounds[0]:
         df = spark.read.jdbc(
@@ -106,9 +146,7 @@ def read_source_table(
         df = spark.read.jdbc(url, query, properties=options)
     if "source" in TABLE_SCHEMAS[spec.name].fieldNames():
         df = df.withColumn("source", F.lit(spec.source))
-    return df.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMAS[spec.name].fields]
-    )
+    return conform_jdbc(spec.name, df)
 
 
 def read_database(

@@ -96,3 +96,15 @@ def test_report_from_dated_lines_equals_report_from_raw_lines(spark, scratch):
     from test_plans import formatted
 
     assert "PartitionFilters: [isnotnull(booking_date" in formatted(build_booking_report(indexed))
+
+
+def test_jdbc_columns_widen_losslessly_or_fail(spark):
+    from booking_analytics.sources.jdbc import conform_jdbc
+
+    ok = spark.createDataFrame([(1, "Lab")], "ID int, NAME string")
+    assert conform_jdbc("labs", ok).schema == schemas.ID_NAME
+    bad = spark.createDataFrame([(1.5, "Lab")], "id double, name string")
+    with pytest.raises(SchemaMismatch):
+        conform_jdbc("labs", bad)
+    money = spark.createDataFrame([(1, "x", 3)], "id bigint, promocode string, promocode_category int")
+    assert conform_jdbc("promocodes", money).schema == schemas.PROMOCODES
