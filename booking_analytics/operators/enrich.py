@@ -4,7 +4,7 @@ Each ``with_*`` function left-joins one group of lookups onto a bookings frame
 and adds its report columns, so a missing match never drops a booking. Fixed
 dimensions arrive already hinted for broadcast (see :func:`report_dimensions`);
 the three growing ones (holders, relatives, addresses) are shuffle-joined with
-never-matching keys salted, because member id 0 alone covers most bookings.
+never-matching keys spread, because member id 0 alone covers most bookings.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from booking_analytics.functions import columns as C
 from booking_analytics.functions import labels
 from booking_analytics.operators.bookings import BOOKING_KEY
-from booking_analytics.operators.lookups import checked_broadcast, lookup, salted_lookup
+from booking_analytics.operators.lookups import checked_broadcast, lookup, spread_lookup
 from booking_analytics.operators.promos import promocode_resolution
 from booking_analytics.operators.test_lists import catalogue_names
 from booking_analytics.sources.tables import BookingTables
@@ -111,7 +111,7 @@ def with_holder(bookings: DataFrame, customers: DataFrame) -> DataFrame:
         F.col("dob").alias("holder_dob"),
         C.full_name(F.col("first_name"), F.col("last_name")).alias("holder_name"),
     )
-    return salted_lookup(bookings, holders, F.col("customer_id"), BOOKING_KEY)
+    return spread_lookup(bookings, holders, F.col("customer_id"), BOOKING_KEY)
 
 
 def with_relative(bookings: DataFrame, family_members: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def with_relative(bookings: DataFrame, family_members: DataFrame) -> DataFrame:
         C.full_name(F.col("first_name"), F.col("last_name")).alias("relative_name"),
     )
     fm = F.col("family_member_id")
-    return salted_lookup(bookings, relatives, fm, BOOKING_KEY, never_matches=C.is_holder_patient(fm))
+    return spread_lookup(bookings, relatives, fm, BOOKING_KEY, never_matches=C.is_holder_patient(fm))
 
 
 def patient_gender() -> Column:
@@ -199,7 +199,7 @@ def with_address(bookings: DataFrame, addresses: DataFrame, key: list[str] | Non
     """
     narrow = addresses.select("id", "pincode", "complete_address")
     if key is None:
-        return salted_lookup(bookings, narrow, F.col("address_id"), BOOKING_KEY)
+        return spread_lookup(bookings, narrow, F.col("address_id"), BOOKING_KEY)
     return bookings.join(address_lookup(bookings, addresses, key), key, "left")
 
 
@@ -207,7 +207,7 @@ def address_lookup(bookings: DataFrame, addresses: DataFrame, key: list[str]) ->
     """(key, pincode, complete_address) from a narrow projection of the address ids."""
     narrow = addresses.select("id", "pincode", "complete_address")
     requests = bookings.select(*key, "address_id")
-    return salted_lookup(requests, narrow, F.col("address_id"), key).drop("address_id")
+    return spread_lookup(requests, narrow, F.col("address_id"), key).drop("address_id")
 
 
 def with_lab_and_city(bookings: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:

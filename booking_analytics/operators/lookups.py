@@ -94,7 +94,7 @@ def checked_broadcast(
     }
 
 
-def salted_lookup(
+def spread_lookup(
     facts: DataFrame,
     dim: DataFrame,
     fact_key: Column,

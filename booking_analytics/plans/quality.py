@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from booking_analytics.functions import columns as C
 from booking_analytics.operators import enrich as E
 from booking_analytics.operators.bookings import distinct_bookings
-from booking_analytics.operators.lookups import checked_broadcast, salted_lookup
+from booking_analytics.operators.lookups import checked_broadcast, spread_lookup
 from booking_analytics.operators.test_lists import LINE_KEY
 from booking_analytics.plans.report import bookings_with_tests
 from booking_analytics.sources.tables import BookingTables
@@ -248,8 +248,8 @@ def patient_holder_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     members = t.customer_family_members.select("id", F.col("customer_id").alias("member_owner"))
     addresses = t.customer_addresses.select("id", F.col("customer_id").alias("address_owner"))
     fm = F.col("family_member_id")
-    out = salted_lookup(b, members, fm, KEY, never_matches=C.is_holder_patient(fm))
-    out = salted_lookup(out, addresses, F.col("address_id"), KEY)
+    out = spread_lookup(b, members, fm, KEY, never_matches=C.is_holder_patient(fm))
+    out = spread_lookup(out, addresses, F.col("address_id"), KEY)
     member = F.coalesce(F.col("member_owner") != F.col("customer_id"), F.lit(False))
     address = F.coalesce(F.col("address_owner") != F.col("customer_id"), F.lit(False))
     return out.select(

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from booking_analytics.functions.columns import is_holder_patient
-from booking_analytics.operators.lookups import salted_lookup
+from booking_analytics.operators.lookups import spread_lookup
 
 
 def test_never_matching_rows_do_not_gather_in_one_partition(spark):
@@ -23,7 +23,7 @@ def test_never_matching_rows_do_not_gather_in_one_partition(spark):
         )
         members = spark.range(1, 51).select(F.col("id"), (F.col("id") * 2).alias("owner"))
         fm = F.col("family_member_id")
-        joined = salted_lookup(facts, members, fm, ["source", "id"], never_matches=is_holder_patient(fm))
+        joined = spread_lookup(facts, members, fm, ["source", "id"], never_matches=is_holder_patient(fm))
         sizes = [r["n"] for r in joined.groupBy(F.spark_partition_id().alias("p")).agg(F.count("*").alias("n")).collect()]
         assert sum(sizes) == 20000
         assert max(sizes) < 0.3 * 20000
