@@ -103,6 +103,21 @@ class Changelog:
             *self.schema.fieldNames()
         )
 
+    def pending(self, spark: SparkSession) -> int:
+        """Committed batches not yet folded into a base."""
+        _, upto = self._base(spark)
+        commits = self._read_json(spark, "commits", _COMMIT_SCHEMA)
+        if commits is None:
+            return 0
+        return commits.where(F.col(_BATCH) > upto).select(_BATCH).distinct().count()
+
+    def compact_if(self, spark: SparkSession, min_pending: int) -> bool:
+        """Compact once at least ``min_pending`` batches wait outside the base."""
+        if self.pending(spark) < min_pending:
+            return False
+        self.compact(spark)
+        return True
+
     def compact(self, spark: SparkSession) -> int:
         """Fold every committed batch into a new base; return the last batch folded (-1 if none)."""
         commits = self._read_json(spark, "commits", _COMMIT_SCHEMA)

@@ -35,6 +35,9 @@ from booking_analytics.sources.tables import BookingTables, table_path
 from booking_analytics.streaming.changelog import Changelog
 
 KEY = ["source", "id"]
+
+# Batches a result changelog may hold outside its base before a run compacts it.
+COMPACT_AFTER_BATCHES = 50
 BOOKING_FIELDS = [f for f in BOOKINGS.fields if f.name not in KEY]
 _PAIR = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.StringType())])
 _BOOKING = T.StructType(BOOKING_FIELDS)
@@ -94,8 +97,12 @@ def with_lists(state: DataFrame) -> DataFrame:
     return with_joined_lists(keyed, {"tests": "names", "tests_type": "types"})
 
 
-def run_to_end(stream: DataFrame, sink, checkpoint: str) -> None:
-    """Process every file available now, in batches, then stop."""
+def run_to_end(stream: DataFrame, sink, checkpoint: str, changelog: Changelog | None = None) -> None:
+    """Process every file available now, in batches, then stop.
+
+    Afterwards the result ``changelog`` is compacted once enough batches have
+    piled up, so reading the result stays short however long the stream lives.
+    """
     query = (
         stream.writeStream.outputMode("update")
         .foreachBatch(sink)
@@ -104,6 +111,8 @@ def run_to_end(stream: DataFrame, sink, checkpoint: str) -> None:
         .start()
     )
     query.awaitTermination()
+    if changelog is not None:
+        changelog.compact_if(stream.sparkSession, COMPACT_AFTER_BATCHES)
 
 
 def _work_dir(spark: SparkSession, name: str, work_dir: str | None) -> str:
@@ -158,7 +167,7 @@ def stream_report(
         finally:
             rows.unpersist()
 
-    run_to_end(state, sink, f"{work_dir}/checkpoint")
+    run_to_end(state, sink, f"{work_dir}/checkpoint", changelog)
     return changelog
 
 
@@ -213,7 +222,7 @@ def test_lists_stream(
     def sink(batch: DataFrame, batch_id: int) -> None:
         changelog.write(with_lists(batch).drop("booking"), batch_id)
 
-    run_to_end(state, sink, f"{work}/checkpoint")
+    run_to_end(state, sink, f"{work}/checkpoint", changelog)
     return changelog.current(spark)
 
 
@@ -248,5 +257,5 @@ def slot_load_stream(
          T.StructField("slot", T.StringType()), T.StructField("bookings", T.LongType())]
     )
     changelog = Changelog(f"{work}/result", key, schema)
-    run_to_end(counts, changelog.write, f"{work}/checkpoint")
+    run_to_end(counts, changelog.write, f"{work}/checkpoint", changelog)
     return changelog.current(spark)

@@ -39,3 +39,14 @@ def test_compaction_keeps_the_current_view(spark, scratch):
     log.write(batch(spark, [("a", 9)]), 3)
     got = {r[0]: r[1] for r in log.current(spark).collect()}
     assert got == {"a": 9, "b": 5, None: 7}
+
+
+def test_compaction_waits_for_enough_batches(spark, scratch):
+    log = Changelog(os.path.join(scratch, "log"), ["k"], SCHEMA)
+    log.write(batch(spark, [("a", 1)]), 0)
+    log.write(batch(spark, [("a", 2)]), 1)
+    assert log.pending(spark) == 2
+    assert not log.compact_if(spark, 3)
+    assert log.compact_if(spark, 2)
+    assert log.pending(spark) == 0
+    assert current(spark, log) == [("a", 2)]
