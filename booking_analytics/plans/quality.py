@@ -339,3 +339,33 @@ def pincode_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         "problem",
         F.coalesce(F.col("bookings"), F.lit(0)).cast("bigint").alias("bookings"),
     )
+
+
+def status_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and lab: ids held by both sources and how many changed between the copies.
+
+    A booking closed into history and still open in the live table (or
+    reopened) shows a different status, stage or collector in its two copies.
+    Rows are grouped by the history copy's booking date and lab; differences
+    compare NULLs as equal values.
+    """
+    t = _tables(spark, tables_dir)
+    b = distinct_bookings(t.bookings, ["booking_date", "lab_id", "status", "booking_tracking_id", "phlebo_id"])
+    live = b.where(F.col("source") == "live").select(
+        "id",
+        F.col("status").alias("live_status"),
+        F.col("booking_tracking_id").alias("live_stage"),
+        F.col("phlebo_id").alias("live_phlebo"),
+    )
+    history = b.where(F.col("source") == "history")
+    both = history.join(live, "id", "inner")
+
+    def changed(a: str, b_: str) -> Column:
+        return F.sum(F.when(~F.col(a).eqNullSafe(F.col(b_)), 1).otherwise(0)).cast("bigint")
+
+    return both.groupBy("booking_date", "lab_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("ids"),
+        changed("status", "live_status").alias("status_changed"),
+        changed("booking_tracking_id", "live_stage").alias("stage_changed"),
+        changed("phlebo_id", "live_phlebo").alias("collector_changed"),
+    )
