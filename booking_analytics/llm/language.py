@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,7 @@ from booking_analytics.llm.words import code_points, gram_keys, slices, split
 #: Documents, at most about so many, whose words the model learns from.
 TRAINING_DOCS = 20_000
 #: The model's size: (language, word) and (language, n-gram) pairs with the highest counts.
-KNOWN_WORDS, KNOWN_GRAMS = 200_000, 100_000
+KNOWN_WORDS, KNOWN_GRAMS = 100_000, 50_000
 LONGEST_GRAM = 4
 UNDETERMINED = "und"
 _NO_LETTERS = r"[^\p{L}]+"
@@ -74,7 +73,8 @@ class LanguageModel:
         return names, np.where(some, (odds / odds.sum(1, keepdims=True)).max(1), 0.0)
 
 
-def _logs(counts: pd.DataFrame, by: str, languages: list[str]) -> pd.DataFrame:
+def _logs(counts, by: str, languages: list[str]):
+    """Log frequencies of a pandas table of counts: a row for each value of ``by``, a column for each language."""
     table = counts.pivot_table(index=by, columns="lang", values="n", aggfunc="sum", fill_value=0).reindex(columns=languages, fill_value=0)
     smooth = table + 0.5
     return np.log(smooth / smooth.sum())

@@ -33,9 +33,9 @@ BITS = 60 // COUNTS
 ESCAPE = 15
 #: A block is closed once it holds so many ids.
 BLOCK_IDS = 1 << 17
-#: Distinct words whose ids a worker remembers.
-MEMORY = 1_000_000
-TEXT_SLICE = 16 << 20
+#: Distinct words whose ids a worker remembers, the first that it meets; how many it encodes at once.
+MEMORY, WORD_BATCH = 400_000, 5_000
+TEXT_SLICE = 4 << 20
 _BLOCKS = "part int, block int, doc_ids array<bigint>, offsets array<bigint>, words binary"
 
 
@@ -116,27 +116,28 @@ class Tokenizer:
 
         self.library, self.lower = Library.from_file(path), lower
         self.special = [token.content for token in self.library.get_added_tokens_decoder().values()]
-        self.forget()
-
-    def forget(self) -> None:
-        self.words, self.ids, self.starts = pa.array([], pa.string()), np.empty(0, np.int32), np.zeros(1, np.int64)
+        self.memory = pa.array([], pa.string()), np.empty(0, np.int32), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all ``texts`` (no NULLs) in a row, and the offsets at which each text's start and end."""
         special = any(pc.any(pc.match_substring(texts, token, ignore_case=True)).as_py() for token in self.special)
         lists = pc.ascii_split_whitespace(texts if special or not self.lower else pc.ascii_lower(texts))
         flat = lists.flatten().dictionary_encode()
-        if len(self.words) > MEMORY:
-            self.forget()
-        new = flat.dictionary.filter(pc.is_null(pc.index_in(flat.dictionary, value_set=self.words)))
-        found = [np.array(x.ids, np.int32) for x in self.library.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
-        self.words = pa.concat_arrays([self.words, new])
-        self.ids = np.concatenate([self.ids, *found])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)])
-        word = pc.index_in(flat.dictionary, value_set=self.words).to_numpy()[flat.indices.to_numpy()]
-        size = np.diff(self.starts)[word]
+        words, known, starts = self.memory
+        new = flat.dictionary.filter(pc.is_null(pc.index_in(flat.dictionary, value_set=words)))
+        found = [
+            np.array(encoding.ids, np.int32)
+            for at in range(0, len(new), WORD_BATCH)
+            for encoding in self.library.encode_batch_fast(new.slice(at, WORD_BATCH).to_pylist(), add_special_tokens=False)
+        ]
+        words, known = pa.concat_arrays([words, new]), np.concatenate([known, *found])
+        starts = np.concatenate([starts, starts[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)])
+        if len(self.memory[0]) < MEMORY:
+            self.memory = words, known, starts
+        word = pc.index_in(flat.dictionary, value_set=words).to_numpy()[flat.indices.to_numpy()]
+        size = np.diff(starts)[word]
         ends = np.concatenate([[0], np.cumsum(size)])
-        ids = self.ids[np.repeat(self.starts[word] - ends[:-1], size) + np.arange(ends[-1])]
+        ids = known[np.repeat(starts[word] - ends[:-1], size) + np.arange(ends[-1])]
         offsets = lists.offsets.to_numpy()
         return ids, ends[offsets - offsets[0]]
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes that a worker splits at once; one longer text comes alone.
-SLICE = 8 << 20
+SLICE = 2 << 20
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
