@@ -22,12 +22,14 @@ from booking_analytics.llm.storage import corpus_table
 from booking_analytics.llm.words import Words, code_points, gram_keys, slices, split
 
 #: Documents of each label, at most about so many, that the network is trained on.
-TRAINING_DOCS = 2_500
-THRESHOLD = 0.7
+TRAINING_DOCS = 1_500
+THRESHOLD, SURE = 0.7, 0.9
 WINDOW, STRIDE = 128, 96
 WORD_ROWS, GRAM_ROWS, WIDTH, HIDDEN = 1 << 15, 1 << 16, 8, 8
 GRAMS = (4, 5)
-BATCH, EPOCHS, RATE, WORD_RATE = 256, 3, 0.01, 0.2
+BATCH, EPOCHS, RATE, WORD_RATE = 384, 3, 0.015, 0.2
+#: Words and n-grams seen less often in training keep their first vectors, lest the network learn single texts by heart.
+RARE = 20
 #: Windows that are scored in one go.
 SCORED = 2048
 
@@ -157,12 +159,12 @@ class Network:
             by_vectors[used] += by_word @ weights["input"][way].T
         return found | {"input": by_input, "bias": by_bias, "state": by_state}, by_vectors
 
-    def scores(self, found: Words, inputs: Inputs | None = None) -> np.ndarray:
-        """The score of each text's worst window, 0 for texts without words. ``inputs``: of ``found.types``, if at hand."""
+    def scores(self, found: Words) -> np.ndarray:
+        """The score of each text's worst window, 0 for texts without words."""
         result = np.zeros(len(found.starts) - 1)
         if not len(found.types):
             return result
-        projected = self.project(self.embed(inputs or Inputs.of(found.types)))
+        projected = self.project(self.embed(Inputs.of(found.types)))
         for owner, codes, mask in windows(found, SCORED):
             states, _ = self.read(projected, codes, mask)
             np.maximum.at(result, owner, self.pool(states, mask)[0])
@@ -190,27 +192,32 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 1) -> Network:
 
     Not every window of a toxic text is toxic. After the first pass, a toxic
     text's windows count only where the network finds them toxic by now, its
-    worst window always.
+    worst window always. The worst of many windows scores high by chance, so in
+    the end all scores are lowered as far as leaves nearly all toxic texts at
+    ``SURE`` or above.
     """
     network, draw = Network(seed), np.random.default_rng(seed)
     found = split(pa.array(texts, pa.string()))
     inputs = Inputs.of(found.types).ordered()
     parts = list(windows(found, BATCH))
     moments = {name: (np.zeros_like(w), np.zeros_like(w)) for name, w in network.weights.items()}
+    seen = np.bincount(found.codes, minlength=len(found.types))
+    common = (
+        np.bincount(inputs.word, seen, minlength=WORD_ROWS) >= RARE,
+        np.bincount(inputs.gram, seen[inputs.owner], minlength=GRAM_ROWS) >= RARE,
+    )
     squares = np.full(WORD_ROWS, 1e-8, np.float32), np.full(GRAM_ROWS, 1e-8, np.float32)
-    worst, step = np.zeros(len(texts)), 0
+    scores, worst, step = [np.ones(len(owner)) for owner, _, _ in parts], np.zeros(len(texts)), 0
     for epoch in range(EPOCHS):
         for i in draw.permutation(len(parts)):
             owner, codes, mask = parts[i]
+            counts = (labels[owner] == 0) | (scores[i] >= np.minimum(0.5, worst[owner]))
+            if not counts.any():
+                continue
+            owner, codes, mask = owner[counts], codes[:, counts], mask[:, counts]
             used, place = np.unique(codes, return_inverse=True)
             own = inputs.take(used)
             vectors, codes = network.embed(own), place.reshape(codes.shape)
-            if epoch:
-                score = network.pool(network.read(network.project(vectors), codes, mask)[0], mask)[0]
-                counts = (labels[owner] == 0) | (score >= np.minimum(0.5, worst[owner]))
-                if not counts.any():
-                    continue
-                owner, codes, mask = owner[counts], codes[:, counts], mask[:, counts]
             found_by, by_vectors = network.gradients(vectors, codes, mask, labels[owner])
             step += 1
             for name, gradient in found_by.items():
@@ -220,12 +227,22 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 1) -> Network:
                 network.weights[name] -= RATE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
             counts = np.maximum(np.bincount(own.owner, minlength=len(used)), 1)
             by_grams = (by_vectors[:, WIDTH:] / counts[:, None])[own.owner]
-            for table, rows, gradient, square in ((network.words, own.word, by_vectors[:, :WIDTH], squares[0]), (network.grams, own.gram, by_grams, squares[1])):
+            for table, rows, gradient, square, learns in (
+                (network.words, own.word, by_vectors[:, :WIDTH], squares[0], common[0]),
+                (network.grams, own.gram, by_grams, squares[1], common[1]),
+            ):
                 rows, place = np.unique(rows, return_inverse=True)
                 total = np.stack([np.bincount(place, gradient[:, j]) for j in range(WIDTH)], axis=1).astype(np.float32)
+                rows, total = rows[learns[rows]], total[learns[rows]]
                 square[rows] += (total**2).mean(1)
                 table[rows] -= WORD_RATE * total / np.sqrt(square[rows])[:, None]
-        worst = network.scores(found, inputs)
+        projected, worst = network.project(network.embed(inputs)), np.zeros(len(texts))
+        scores = [network.pool(network.read(projected, codes, mask)[0], mask)[0] for _, codes, mask in parts]
+        for (owner, _, _), score in zip(parts, scores):
+            np.maximum.at(worst, owner, score)
+    toxic = np.clip(worst[labels == 1], 1e-6, 1 - 1e-6)
+    spare = np.quantile(np.log(toxic / (1 - toxic)), 0.01) - np.log(SURE / (1 - SURE))
+    network.weights["output_bias"] -= np.float32(max(spare, 0))
     return network
 
 
