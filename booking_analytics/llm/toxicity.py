@@ -28,6 +28,8 @@ WINDOW, STRIDE = 128, 96
 WORD_ROWS, GRAM_ROWS, WIDTH, HIDDEN = 1 << 15, 1 << 16, 8, 8
 GRAMS = (4, 5)
 BATCH, EPOCHS, RATE, WORD_RATE = 384, 3, 0.015, 0.2
+#: A small training set is gone through more often, until the network was adjusted so many times.
+STEPS = 120
 #: Words and n-grams seen less often in training keep their first vectors, lest the network learn single texts by heart.
 RARE = 20
 #: Windows that are scored in one go.
@@ -208,7 +210,7 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 1) -> Network:
     )
     squares = np.full(WORD_ROWS, 1e-8, np.float32), np.full(GRAM_ROWS, 1e-8, np.float32)
     scores, worst, step = [np.ones(len(owner)) for owner, _, _ in parts], np.zeros(len(texts)), 0
-    for epoch in range(EPOCHS):
+    for _ in range(max(EPOCHS, -(-STEPS // max(len(parts), 1)))):
         for i in draw.permutation(len(parts)):
             owner, codes, mask = parts[i]
             counts = (labels[owner] == 0) | (scores[i] >= np.minimum(0.5, worst[owner]))
