@@ -9,7 +9,7 @@
 ``date-lines`` builds the date-clustered copy of the test lines; pass it to
 ``refresh --dated-lines DIR`` so the report reads two days of lines only.
 
-``--as-of`` defaults to today's date in UTC. Paths may be any file system
+``--as-of`` defaults to today's date in ``--zone``, UTC if not given. Paths may be any file system
 Spark can write to; ``--target`` must be shared by the whole cluster.
 """
 
@@ -18,6 +18,7 @@ from __future__ import annotations
 import argparse
 import datetime
 import json
+from zoneinfo import ZoneInfo
 
 from booking_analytics.session import build_session
 from booking_analytics.settings import DEFAULT_BRAND
@@ -32,13 +33,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=["refresh", "backfill", "extract", "validate", "date-lines"])
     parser.add_argument("--tables", required=True, help="folder of <table>.parquet extracts")
     parser.add_argument("--target", required=True, help="output folder")
-    parser.add_argument("--as-of", type=_date, default=datetime.datetime.now(datetime.timezone.utc).date())
+    parser.add_argument("--as-of", type=_date, help="run date, by default today in --zone")
+    parser.add_argument("--zone", type=ZoneInfo, default=ZoneInfo("UTC"), help="time zone that decides which day is today, such as Asia/Kolkata")
     parser.add_argument("--first", type=_date)
     parser.add_argument("--last", type=_date)
     parser.add_argument("--brand", default=DEFAULT_BRAND)
     parser.add_argument("--master", default=None)
     parser.add_argument("--dated-lines", default=None, help="date-clustered lines built by date-lines")
     args = parser.parse_args(argv)
+    args.as_of = args.as_of or datetime.datetime.now(args.zone).date()
 
     spark = build_session(f"booking-analytics-{args.job}", args.master)
     if args.job == "refresh":

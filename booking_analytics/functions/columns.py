@@ -57,10 +57,14 @@ def full_name(first: Column, last: Column) -> Column:
 
 
 def completed_years(born: Column, on: Column) -> Column:
-    """Whole years from ``born`` to ``on``; negative when ``born`` is later."""
-    return F.timestamp_diff(
-        "YEAR", born.cast("timestamp_ntz"), on.cast("timestamp_ntz")
-    ).cast("bigint")
+    """Whole years from ``born`` to ``on``; negative when ``born`` is later.
+
+    Calendar fields alone decide, so the session time zone has no influence.
+    """
+    first, last = F.least(born, on), F.greatest(born, on)
+    before_birthday = F.month(last) * 100 + F.day(last) < F.month(first) * 100 + F.day(first)
+    years = F.year(last) - F.year(first) - before_birthday.cast("int")
+    return F.when(born.isNotNull() & on.isNotNull(), F.when(born <= on, years).otherwise(-years)).cast("bigint")
 
 
 def is_holder_patient(family_member_id: Column) -> Column:

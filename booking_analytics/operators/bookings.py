@@ -15,17 +15,17 @@ BOOKING_KEY = ["source", "id"]
 def distinct_bookings(bookings: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per (source, id): exact repeated rows count once.
 
-    Rows equal in (source, id) are copies left by re-extraction, so a full-row
-    distinct keeps one per key. Hashing on (source, id) alone lets the distinct
-    run as a hash aggregate inside that one shuffle and leaves the result
-    partitioned on the booking key, which the later joins on (source, id) reuse.
+    Rows equal in (source, id) are copies left by re-extraction. Each task
+    keeps one per key before the shuffle, so a booking with very many copies
+    fills no partition, and the result stays partitioned on the booking key,
+    which the later joins on (source, id) reuse.
 
     With ``columns``, only the key and those columns are kept, before the
     shuffle, so the scan reads no other column.
     """
     if columns is not None:
         bookings = bookings.select(*BOOKING_KEY, *[c for c in columns if c not in BOOKING_KEY])
-    return bookings.repartition(*BOOKING_KEY).distinct()
+    return bookings.dropDuplicates(BOOKING_KEY)
 
 
 def window_filter(as_of: datetime.date | str | Column, days: int = 1) -> Column:

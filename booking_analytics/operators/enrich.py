@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from booking_analytics.functions import columns as C
 from booking_analytics.functions import labels
 from booking_analytics.operators.bookings import BOOKING_KEY
-from booking_analytics.operators.lookups import checked_broadcast, lookup, spread_lookup
+from booking_analytics.operators.lookups import lookup, spread_lookup
 from booking_analytics.operators.promos import promocode_resolution
 from booking_analytics.operators.test_lists import catalogue_names
 from booking_analytics.sources.tables import BookingTables
@@ -63,43 +63,33 @@ def staff_names(people: DataFrame, alias: str) -> DataFrame:
 
 
 def report_dimensions(tables: BookingTables) -> dict[str, DataFrame]:
-    """The fixed lookups of the report, narrowed and hinted for broadcast after a size check.
+    """The fixed lookups of the report, narrowed to what it shows.
 
     Each carries its key under a name of its own (``phlebo_key``,
     ``creator_key``, ``lab_key``, ``city_key``, ``code_key``), so the report
     joins them without renaming; ``catalogue`` holds each catalogue test's
     display name and type by ``id``.
     """
-    return checked_broadcast(
-        {
-            "promos": promocode_resolution(tables.promocodes, tables.promocode_categories),
-            "phlebos": tables.phlebos.select(
-                F.col("id").alias("phlebo_key"),
-                C.full_name(F.col("first_name"), F.col("last_name")).alias("phlebo_name"),
-            ),
-            "manages": tables.manages.select(
-                F.col("id").alias("creator_key"),
-                C.full_name(F.col("first_name"), F.col("last_name")).alias("created_by_name"),
-            ),
-            "labs": tables.labs.select(F.col("id").alias("lab_key"), F.col("name").alias("lab_name")),
-            "cities": tables.cities.select(F.col("id").alias("city_key"), F.col("name").alias("city_name")),
-            "catalogue": catalogue_names(tables.lab_tests),
-        },
-        bounds={
-            "promos": tables.promocodes,
-            "phlebos": tables.phlebos,
-            "manages": tables.manages,
-            "labs": tables.labs,
-            "cities": tables.cities,
-            "catalogue": tables.lab_tests,
-        },
-    )
+    return {
+        "promos": promocode_resolution(tables.promocodes, tables.promocode_categories),
+        "phlebos": tables.phlebos.select(
+            F.col("id").alias("phlebo_key"),
+            C.full_name(F.col("first_name"), F.col("last_name")).alias("phlebo_name"),
+        ),
+        "manages": tables.manages.select(
+            F.col("id").alias("creator_key"),
+            C.full_name(F.col("first_name"), F.col("last_name")).alias("created_by_name"),
+        ),
+        "labs": tables.labs.select(F.col("id").alias("lab_key"), F.col("name").alias("lab_name")),
+        "cities": tables.cities.select(F.col("id").alias("city_key"), F.col("name").alias("city_name")),
+        "catalogue": catalogue_names(tables.lab_tests),
+    }
 
 
 def promo_lookup(tables: BookingTables) -> DataFrame:
-    """Resolved promotion codes, broadcast once the promocodes table's size is checked."""
+    """Resolved promotion codes."""
     promos = promocode_resolution(tables.promocodes, tables.promocode_categories)
-    return checked_broadcast({"promos": promos}, bounds={"promos": tables.promocodes})["promos"]
+    return promos
 
 
 def with_holder(bookings: DataFrame, customers: DataFrame) -> DataFrame:

@@ -1,98 +1,23 @@
 """Join helpers for dimension lookups.
 
-Two rules keep lookups safe at any scale:
-
-* A dimension is broadcast only after its row count has been checked against
-  a bound (one small job covers every table checked together). Above the
-  bound the join falls back to a shuffle join, chosen by Spark.
-* Fact rows whose key can never match (NULL, or a sentinel such as the
-  "patient is the holder" member id 0) would all hash to one shuffle
-  partition. Their join key is replaced by a near-unique negative hash, so
-  they spread over every partition, and a flag in the join condition stops
-  them from matching.
+Spark broadcasts a dimension if its size in bytes allows, and shuffles it
+otherwise. In a shuffle, fact rows whose key can never match (NULL, or a
+sentinel such as the "patient is the holder" member id 0) would all hash to one
+partition. Their join key is replaced by a near-unique negative hash, so they
+spread over every partition, and a flag in the join condition stops them from
+matching.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is ever broadcast to every task.
-MAX_BROADCAST_ROWS = 500_000
-
 # Range of the negative keys that spread never-matching fact rows over the shuffle.
 _SPREAD_RANGE = 1 << 62
 
-_COUNT = "n"
-_NAME = "table_name"
-
-
-_ROW_COUNTS: dict[tuple, int] = {}
-
-
-def _count_key(df: DataFrame) -> tuple | None:
-    """Memo key of a file-backed frame: its input files and its plan's semantic hash."""
-    files = df.inputFiles()
-    return (tuple(sorted(files)), df.semanticHash()) if files else None
-
-
-def row_counts(frames: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Row count of every frame, counting all not yet known in one job.
-
-    Counts of file-backed frames are remembered for the session's lifetime,
-    keyed by the exact input files and plan, so a file that is added or
-    replaced is counted afresh.
-    """
-    counts: dict[str, int] = {}
-    todo: dict[str, tuple[DataFrame, tuple | None]] = {}
-    for name, df in frames.items():
-        key = _count_key(df)
-        if key is not None and key in _ROW_COUNTS:
-            counts[name] = _ROW_COUNTS[key]
-        else:
-            todo[name] = (df, key)
-    if todo:
-        probes = [
-            df.groupBy().agg(F.count(F.lit(1)).alias(_COUNT)).select(F.lit(name).alias(_NAME), _COUNT)
-            for name, (df, _) in todo.items()
-        ]
-        union = probes[0]
-        for probe in probes[1:]:
-            union = union.unionByName(probe)
-        for row in union.collect():
-            name, n = row[_NAME], int(row[_COUNT])
-            counts[name] = n
-            key = todo[name][1]
-            if key is not None:
-                _ROW_COUNTS[key] = n
-    return counts
-
-
-def checked_broadcast(
-    frames: Mapping[str, DataFrame],
-    max_rows: int = MAX_BROADCAST_ROWS,
-    bounds: Mapping[str, DataFrame] | None = None,
-) -> dict[str, DataFrame]:
-    """Return each frame hinted for broadcast if it holds at most ``max_rows`` rows.
-
-    ``bounds`` may name, per frame, a frame at least as large (the table a
-    lookup is projected or aggregated from); that one is counted instead,
-    which is cheaper and can be remembered. All counts run in one job, a
-    partial count per task then a sum, bringing back one number per frame.
-    Frames over the bound are returned unhinted, so Spark plans a shuffle
-    join for them.
-    """
-    if not frames:
-        return {}
-    bounds = bounds or {}
-    sizes = row_counts({name: bounds.get(name, df) for name, df in frames.items()})
-    return {
-        name: (F.broadcast(df) if sizes[name] <= max_rows else df)
-        for name, df in frames.items()
-    }
-
 
 def spread_lookup(
     facts: DataFrame,
@@ -124,5 +49,4 @@ def spread_lookup(
 
 def lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str = "id") -> DataFrame:
     """Left-join a dimension unique on ``dim_key``; the key column of ``dim`` is dropped."""
-    right = dim.withColumnRenamed(dim_key, "__dim_key")
-    return facts.join(right, F.col(fact_key) == F.col("__dim_key"), "left").drop("__dim_key")
+    return spread_lookup(facts, dim, F.col(fact_key), facts.columns, dim_key=dim_key)

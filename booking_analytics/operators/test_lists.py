@@ -93,6 +93,10 @@ def attach_test_lists(bookings: DataFrame, lists: DataFrame) -> DataFrame:
 
 
 def lines_of(lines: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Lines whose (source, booking_id) is a booking in ``bookings``."""
+    """Distinct lines whose (source, booking_id) is a booking in ``bookings``.
+
+    Repeated lines are combined in every task before the join's shuffle, so a
+    booking brings no more lines to it than the catalogue has tests.
+    """
     keys = bookings.select("source", F.col("id").alias("booking_id"))
-    return lines.join(keys, LINE_KEY, "left_semi")
+    return lines.select(*LINE_KEY, "test_id").distinct().join(keys, LINE_KEY, "left_semi")

@@ -18,7 +18,6 @@ from booking_analytics.functions import labels
 from booking_analytics.functions import text
 from booking_analytics.operators import enrich as E
 from booking_analytics.operators.bookings import distinct_bookings, in_window
-from booking_analytics.operators.lookups import checked_broadcast
 from booking_analytics.operators.promos import promocode_resolution as resolve_promocodes
 from booking_analytics.operators.test_lists import catalogue_names
 from booking_analytics.plans.report import bookings_with_tests
@@ -78,7 +77,7 @@ def account_mobile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def creator_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staff user named by booking_by_id, whatever booking_by says."""
     t = _tables(spark, tables_dir)
-    dims = checked_broadcast({"manages": E.staff_names(t.manages, "created_by_name")})
+    dims = {"manages": E.staff_names(t.manages, "created_by_name")}
     b = distinct_bookings(t.bookings, ["booking_by_id"])
     return E.lookup(b, dims["manages"], "booking_by_id").select(*KEY, "created_by_name")
 
@@ -86,7 +85,7 @@ def creator_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phlebo_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name of the sample collector assigned to each booking."""
     t = _tables(spark, tables_dir)
-    dims = checked_broadcast({"phlebos": E.staff_names(t.phlebos, "phlebo_name")})
+    dims = {"phlebos": E.staff_names(t.phlebos, "phlebo_name")}
     b = distinct_bookings(t.bookings, ["phlebo_id"])
     return E.lookup(b, dims["phlebos"], "phlebo_id").select(*KEY, "phlebo_name")
 
@@ -137,12 +136,10 @@ def channel_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 def booking_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lab, city and collection address of each booking."""
     t = _tables(spark, tables_dir)
-    dims = checked_broadcast(
-        {
-            "labs": t.labs.select("id", F.col("name").alias("lab_name")),
-            "cities": t.cities.select("id", F.col("name").alias("city_name")),
-        }
-    )
+    dims = {
+        "labs": t.labs.select("id", F.col("name").alias("lab_name")),
+        "cities": t.cities.select("id", F.col("name").alias("city_name")),
+    }
     b = distinct_bookings(t.bookings, ["lab_id", "city_id", "address_id"])
     out = E.with_address(E.with_lab_and_city(b, dims), t.customer_addresses)
     return out.select(*KEY, "lab_name", "city_name", "pincode", "complete_address")

@@ -18,7 +18,6 @@ from booking_analytics.functions import columns as C
 from booking_analytics.functions import labels
 from booking_analytics.operators import enrich as E
 from booking_analytics.operators.bookings import distinct_bookings, in_window
-from booking_analytics.operators.lookups import checked_broadcast
 from booking_analytics.operators.test_lists import catalogue_names
 from booking_analytics.settings import DEFAULT_BRAND, DEFAULT_RUN_DATE
 from booking_analytics.sources.tables import BookingTables
@@ -33,7 +32,7 @@ def _tables(spark: SparkSession, tables_dir: str) -> BookingTables:
 
 
 def _cities(t: BookingTables) -> DataFrame:
-    return checked_broadcast({"c": t.cities.select("id", F.col("name").alias("city_name"))})["c"]
+    return t.cities.select("id", F.col("name").alias("city_name"))
 
 
 def slot_counts(bookings: DataFrame, cities: DataFrame) -> DataFrame:
@@ -57,7 +56,7 @@ def slot_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phlebo_day_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each collector's day: distinct bookings held and the slots covered."""
     t = _tables(spark, tables_dir)
-    names = checked_broadcast({"p": E.staff_names(t.phlebos, "phlebo_name")})["p"]
+    names = E.staff_names(t.phlebos, "phlebo_name")
     rows = t.bookings.where(F.col("booking_date").isNotNull()).select(
         "id", "phlebo_id", "booking_date", C.slot(F.col("booking_time")).alias("slot")
     )
@@ -97,7 +96,7 @@ def channel_mix_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lab_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per lab and day: bookings, billed amounts, net lab price and stored revenue."""
     t = _tables(spark, tables_dir)
-    labs = checked_broadcast({"l": t.labs.select("id", F.col("name").alias("lab_name"))})["l"]
+    labs = t.labs.select("id", F.col("name").alias("lab_name"))
     b = _dated_bookings(t, ["lab_id", "total_actual_amount", "discount_amount", "total_paid_amount"])
     per_lab = b.groupBy("booking_date", "lab_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("bookings"),
@@ -118,7 +117,7 @@ def test_demand_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     with the booking dates.
     """
     t = _tables(spark, tables_dir)
-    names = checked_broadcast({"n": catalogue_names(t.lab_tests).select(F.col("id").alias("test_id"), "test_name")})["n"]
+    names = catalogue_names(t.lab_tests).select(F.col("id").alias("test_id"), "test_name")
     dates = _dated_bookings(t, []).select("source", F.col("id").alias("booking_id"), "booking_date")
     per_line = (
         t.booking_tests.join(names, "test_id", "inner")
@@ -174,7 +173,7 @@ def unassigned_collections(
 ) -> DataFrame:
     """In-window bookings with no known collector, with when and where they are due."""
     t = _tables(spark, tables_dir)
-    known = checked_broadcast({"p": t.phlebos.select(F.col("id").alias("phlebo_id"))})["p"]
+    known = t.phlebos.select(F.col("id").alias("phlebo_id"))
     b = in_window(t.bookings, as_of, columns=["booking_date", "booking_time", "phlebo_id", "city_id", "address_id", "status"])
     open_rows = b.join(known, "phlebo_id", "left_anti")
     placed = E.with_address(E.lookup(open_rows, _cities(t), "city_id"), t.customer_addresses)
@@ -203,13 +202,14 @@ def approx_distinct_patients_daily(spark: SparkSession, tables_dir: str) -> Data
 def collector_double_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Known collectors holding two or more bookings in one half-hour slot of a day.
 
-    Both sources count and an id held by both counts once, so a booking and
-    its history copy never look like a clash. For dispatch: each row is a
+    Cancelled bookings hold no one. Both sources count and an id held by both
+    counts once, so a booking and its history copy never look like a clash. For dispatch: each row is a
     collector who cannot be at every address of that slot.
     """
     t = _tables(spark, tables_dir)
-    names = checked_broadcast({"p": E.staff_names(t.phlebos, "phlebo_name")}, bounds={"p": t.phlebos})["p"]
-    rows = t.bookings.where(F.col("booking_date").isNotNull() & F.col("booking_time").isNotNull()).select(
+    names = E.staff_names(t.phlebos, "phlebo_name")
+    cancelled = F.coalesce(F.lower(F.trim("status")) == "cancelled", F.lit(False))
+    rows = t.bookings.where(F.col("booking_date").isNotNull() & F.col("booking_time").isNotNull() & ~cancelled).select(
         "id", "phlebo_id", "booking_date", C.slot(F.col("booking_time")).alias("slot")
     )
     held = rows.join(names, rows["phlebo_id"] == names["id"], "inner").drop(names["id"])

@@ -122,15 +122,6 @@ def report_order(
     return positioned.select("position", "source", "id", "booking_date")
 
 
-def report_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Display header of each report column, by position."""
-    columns = build_booking_report(BookingTables.from_parquet(spark, tables_dir)).columns
-    if len(columns) != len(snapshot.DISPLAY_HEADERS):
-        raise ValueError("report columns and display headers differ in number")
-    pairs = [(i + 1, h) for i, h in enumerate(snapshot.DISPLAY_HEADERS)]
-    return spark.createDataFrame(pairs, "position int, header string")
-
-
 def live_history_union(
     spark: SparkSession, tables_dir: str, as_of: datetime.date | str = DEFAULT_RUN_DATE
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from booking_analytics.functions import columns as C
 from booking_analytics.operators import enrich as E
 from booking_analytics.operators.bookings import distinct_bookings
-from booking_analytics.operators.lookups import checked_broadcast, spread_lookup
+from booking_analytics.operators.lookups import spread_lookup
 from booking_analytics.operators.test_lists import LINE_KEY
 from booking_analytics.plans.report import bookings_with_tests
 from booking_analytics.sources.tables import BookingTables
@@ -156,7 +156,7 @@ def cross_source_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _catalogue_ids(t: BookingTables) -> DataFrame:
     ids = t.lab_tests.select(F.col("id").alias("test_id")).withColumn("known", F.lit(True))
-    return checked_broadcast({"ids": ids})["ids"]
+    return ids
 
 
 def _line_stats(t: BookingTables) -> DataFrame:
@@ -201,7 +201,7 @@ def unknown_test_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     known = t.lab_tests.select(F.col("id").alias("test_id"))
     unknown = t.booking_tests.where(F.col("test_id").isNotNull()).join(
-        checked_broadcast({"k": known})["k"], "test_id", "left_anti"
+        known, "test_id", "left_anti"
     )
     per_booking = unknown.groupBy("test_id", *LINE_KEY).agg(F.count(F.lit(1)).alias("n"))
     return per_booking.groupBy("test_id").agg(
@@ -260,7 +260,7 @@ def patient_holder_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def creator_kind_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bookings not marked as staff-created whose creator id names a staff user."""
     t = _tables(spark, tables_dir)
-    staff = checked_broadcast({"m": E.staff_names(t.manages, "created_by_name")})["m"]
+    staff = E.staff_names(t.manages, "created_by_name")
     b = distinct_bookings(t.bookings, ["booking_by", "booking_by_id"])
     named = b.join(staff, b["booking_by_id"] == staff["id"], "inner").drop(staff["id"])
     not_admin: Column = F.coalesce(F.lower(F.col("booking_by")) != C.ADMIN, F.lit(True))
@@ -342,30 +342,19 @@ def pincode_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def status_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per day and lab: ids held by both sources and how many changed between the copies.
+    """Ids held by both sources, counted by the status of their history and of their live copy.
 
-    A booking closed into history and still open in the live table (or
-    reopened) shows a different status, stage or collector in its two copies.
-    Rows are grouped by the history copy's booking date and lab; differences
-    compare NULLs as equal values.
+    A booking closed into history may still be open in the live table. Pairs
+    such as cancelled and confirmed show bookings that were opened again.
+    Case and surrounding spaces do not tell statuses apart.
     """
     t = _tables(spark, tables_dir)
-    b = distinct_bookings(t.bookings, ["booking_date", "lab_id", "status", "booking_tracking_id", "phlebo_id"])
-    live = b.where(F.col("source") == "live").select(
-        "id",
-        F.col("status").alias("live_status"),
-        F.col("booking_tracking_id").alias("live_stage"),
-        F.col("phlebo_id").alias("live_phlebo"),
+    status = F.lower(F.trim("status"))
+    copies = t.bookings.groupBy("id").agg(
+        *(F.max(F.when(F.col("source") == source, F.struct(status.alias("status")))).alias(source) for source in ("history", "live"))
     )
-    history = b.where(F.col("source") == "history")
-    both = history.join(live, "id", "inner")
-
-    def changed(a: str, b_: str) -> Column:
-        return F.sum(F.when(~F.col(a).eqNullSafe(F.col(b_)), 1).otherwise(0)).cast("bigint")
-
-    return both.groupBy("booking_date", "lab_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("ids"),
-        changed("status", "live_status").alias("status_changed"),
-        changed("booking_tracking_id", "live_stage").alias("stage_changed"),
-        changed("phlebo_id", "live_phlebo").alias("collector_changed"),
+    return (
+        copies.where("history is not null and live is not null")
+        .groupBy(F.col("history.status").alias("history_status"), F.col("live.status").alias("live_status"))
+        .agg(F.count("*").alias("ids"))
     )

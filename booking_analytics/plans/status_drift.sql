@@ -1,9 +1,6 @@
--- Per history booking date and lab: ids in both sources and changed copies.
-WITH b AS (SELECT DISTINCT source, id, booking_date, lab_id, status, booking_tracking_id, phlebo_id FROM bookings)
-SELECT h.booking_date, h.lab_id, CAST(count(*) AS BIGINT) AS ids,
-    CAST(sum(CASE WHEN h.status IS DISTINCT FROM l.status THEN 1 ELSE 0 END) AS BIGINT) AS status_changed,
-    CAST(sum(CASE WHEN h.booking_tracking_id IS DISTINCT FROM l.booking_tracking_id THEN 1 ELSE 0 END) AS BIGINT) AS stage_changed,
-    CAST(sum(CASE WHEN h.phlebo_id IS DISTINCT FROM l.phlebo_id THEN 1 ELSE 0 END) AS BIGINT) AS collector_changed
+-- Ids in both sources by the status of their two copies.
+WITH b AS (SELECT DISTINCT source, id, lower(trim(status)) AS status FROM bookings)
+SELECT h.status AS history_status, l.status AS live_status, count(*) AS ids
 FROM b h JOIN b l ON l.id = h.id AND l.source = 'live'
 WHERE h.source = 'history'
-GROUP BY h.booking_date, h.lab_id
+GROUP BY h.status, l.status

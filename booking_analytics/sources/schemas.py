@@ -124,8 +124,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "cities": ID_NAME,
 }
 
-# Tables whose size stays fixed as bookings grow; they are joined by broadcast
-# once their row count has been checked against MAX_BROADCAST_ROWS.
+# Tables whose size stays fixed as bookings grow; Spark broadcasts them where their size allows.
 FIXED_TABLES = (
     "promocodes",
     "promocode_categories",

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from booking_analytics.operators.lookups import checked_broadcast
 from booking_analytics.sources.snapshot import new_run_id
 
 _BATCH = "batch_id"
@@ -80,7 +79,7 @@ class Changelog:
             latest = commits.where(F.col(_BATCH) > upto).groupBy(_BATCH).agg(F.max(_ATTEMPT).alias(_ATTEMPT))
             batches = latest.count()
             if batches:
-                chosen = checked_broadcast({"c": latest})["c"]
+                chosen = latest
         parts = []
         if base is not None:
             parts.append(base.withColumn(_BATCH, F.lit(upto).cast("bigint")))

@@ -27,7 +27,6 @@ from booking_analytics.functions import columns as C
 from booking_analytics.operators import enrich as E
 from booking_analytics.operators.bookings import window_filter
 from booking_analytics.operators.enrich import REPORT_COLUMNS, enrich, report_dimensions
-from booking_analytics.operators.lookups import checked_broadcast
 from booking_analytics.operators.test_lists import catalogue_names, folded_pair, with_joined_lists
 from booking_analytics.settings import DEFAULT_BRAND, DEFAULT_RUN_DATE
 from booking_analytics.sources.schemas import BOOKINGS, TABLE_SCHEMAS
@@ -122,7 +121,7 @@ def _work_dir(spark: SparkSession, name: str, work_dir: str | None) -> str:
 
 
 def _catalogue(t: BookingTables) -> DataFrame:
-    return checked_broadcast({"c": catalogue_names(t.lab_tests)})["c"]
+    return catalogue_names(t.lab_tests)
 
 
 def _report_schema(spark: SparkSession, t: BookingTables, dims: dict[str, DataFrame]) -> T.StructType:
@@ -240,7 +239,7 @@ def slot_load_stream(
     """
     work = _work_dir(spark, "slot_load_stream", work_dir)
     t = BookingTables.from_parquet(spark, tables_dir)
-    cities = checked_broadcast({"c": t.cities.select("id", F.col("name").alias("city_name"))})["c"]
+    cities = t.cities.select("id", F.col("name").alias("city_name"))
     bookings = stream_table(spark, tables_dir, "bookings", files_per_batch)
     rows = bookings.where(F.col("booking_date").isNotNull() & F.col("booking_time").isNotNull()).select(
         "id", "booking_date", "city_id", C.slot(F.col("booking_time")).alias("slot")
