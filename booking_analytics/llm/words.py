@@ -53,8 +53,12 @@ def split(texts: pa.Array, pattern: str | None = None) -> Words:
     """Words of ``texts`` (no NULLs) between white space, or between copies of ``pattern``."""
     lists = pc.split_pattern(texts, pattern) if pattern else pc.utf8_split_whitespace(texts)
     flat = lists.flatten().dictionary_encode()
-    starts = lists.offsets.to_numpy().astype(np.int64)
-    return Words(flat.dictionary, flat.indices.to_numpy(), starts - starts[0])
+    starts, codes = lists.offsets.to_numpy().astype(np.int64), flat.indices.to_numpy()
+    starts = starts - starts[0]
+    if pattern is None and (empty := pc.index(flat.dictionary, "").as_py()) >= 0:  # found at the ends of texts
+        is_word = codes != empty
+        starts, codes = np.concatenate([[0], np.cumsum(is_word)])[starts], codes[is_word]
+    return Words(flat.dictionary, codes, starts)
 
 
 def code_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
