@@ -155,12 +155,12 @@ def cross_source_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _catalogue_ids(t: BookingTables) -> DataFrame:
-    ids = t.lab_tests.select(F.col("id").alias("test_id")).withColumn("known", F.lit(True))
-    return ids
+    """Catalogue test ids, ``known`` where the test has a name to show."""
+    return t.lab_tests.select(F.col("id").alias("test_id"), F.coalesce("title", "master_name").isNotNull().alias("known"))
 
 
 def _line_stats(t: BookingTables) -> DataFrame:
-    """Per (source, booking_id): line count and whether any line names a known test."""
+    """Per (source, booking_id): line count and whether any line yields a test name."""
     lines = t.booking_tests.join(_catalogue_ids(t), "test_id", "left")
     return lines.groupBy(*LINE_KEY).agg(
         F.count(F.lit(1)).alias("line_count"),
@@ -169,7 +169,7 @@ def _line_stats(t: BookingTables) -> DataFrame:
 
 
 def bookings_without_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bookings with no lines in their own source, or only lines naming no known test."""
+    """Bookings with no lines in their own source, or only lines that yield no test name."""
     t = _tables(spark, tables_dir)
     b = distinct_bookings(t.bookings, ["booking_date"])
     stats = _line_stats(t).withColumnRenamed("booking_id", "id")
