@@ -29,6 +29,8 @@ from booking_analytics.llm.words import code_points, slices, text_sums
 ORDER, CLASS_BITS = 4, 6
 #: The share of trusted documents in a language that its threshold keeps.
 KEPT_SHARE = 0.995
+#: Tasks that share the documents of one language when they meet its threshold.
+LANGUAGE_PARTS = 64
 
 
 def _classes() -> np.ndarray:
@@ -176,14 +178,17 @@ def judge(docs: DataFrame, trusted: DataFrame, kept_share: float = KEPT_SHARE) -
     included, has the threshold of all trusted documents. Empty texts are not
     kept; if nothing is trusted, all other texts are.
     """
-    trusted = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True))
+    # The ids grow with the documents, so they are never broadcast: both sides are dealt by id at every size.
+    trusted = trusted.select("doc_id").hint("shuffle_hash")
     model = train_model(docs.join(trusted, "doc_id", "left_semi"))
     scored = saved(docs.select("doc_id", "lang", perplexity("text", model).alias("perplexity")), "perplexities")
     known = scored.join(trusted, "doc_id", "left_semi")
     limits = known.where("lang is not null").groupBy("lang").agg(F.percentile_approx("perplexity", kept_share, F.lit(10_000)).alias("own"))
     common = known.agg(F.percentile_approx("perplexity", kept_share, F.lit(10_000))).first()[0]
     threshold = F.coalesce("own", F.lit(common).cast("double"), F.lit(float("inf")))
-    judged = scored.join(limits, "lang", "left").select("doc_id", "lang", "perplexity", threshold.alias("threshold"))
+    limits = limits.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(LANGUAGE_PARTS - 1))))
+    parted = scored.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(LANGUAGE_PARTS)).cast("int"))
+    judged = parted.join(limits, ["lang", "part"], "left").select("doc_id", "lang", "perplexity", threshold.alias("threshold"))
     return judged.withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)))
 
 
