@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,12 +89,15 @@ def _conflicting(tagged: DataFrame, key: list[str]) -> DataFrame:
 
 
 def tag_rows(df: DataFrame) -> DataFrame:
-    """Add a row tag, unique within one evaluation of ``df``.
+    """Add a tag that stays with its row however often ``df`` is evaluated.
 
-    Tags repeat when the same files are scanned again with the same settings,
-    which lets failing rows be told apart from clean ones within one plan.
+    Rows read from files are known by file and place in it. Other rows are
+    numbered once and kept in a checkpoint.
     """
-    return df.withColumn(_TAG, F.monotonically_increasing_id())
+    try:
+        return df.withColumn(_TAG, F.struct("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:  # not read from Parquet files
+        return df.withColumn(_TAG, F.monotonically_increasing_id()).checkpoint()
 
 
 def failing_rows(table: str, tagged: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from booking_analytics.functions import columns as C
@@ -20,11 +20,10 @@ from booking_analytics.operators import enrich as E
 from booking_analytics.operators.bookings import distinct_bookings, in_window
 from booking_analytics.operators.test_lists import catalogue_names
 from booking_analytics.settings import DEFAULT_BRAND, DEFAULT_RUN_DATE
-from booking_analytics.sources.tables import BookingTables
+from booking_analytics.sources.tables import BookingTables, table_path
 
-# Relative standard deviation asked of the distinct-patient sketch; 1% keeps
-# every group well inside a 5% error.
-PATIENT_SKETCH_RSD = 0.01
+# Binary logarithm of the distinct-patient sketch's largest size: an error of about 0.8%.
+PATIENT_SKETCH_LOG_SIZE = 14
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> BookingTables:
@@ -185,17 +184,25 @@ def unassigned_collections(
 def approx_distinct_patients_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct patients, (holder, member) pairs, per day and lab.
 
-    A HyperLogLog++ sketch per group replaces an exact distinct count: it
-    merges across tasks in fixed memory, so a lab with a large share of all
-    bookings costs no more than any other. Repeats and cross-source copies add
+    A HyperLogLog sketch per group replaces an exact distinct count: it merges
+    across tasks, starts small and has a largest size, so neither many small
+    groups nor a lab with a large share of all bookings cost much. Repeats and cross-source copies add
     nothing because the sketch ignores duplicates.
     """
     b = _tables(spark, tables_dir).bookings.where(
         F.col("customer_id").isNotNull() & F.col("family_member_id").isNotNull() & F.col("booking_date").isNotNull()
     )
-    patient = F.struct("customer_id", "family_member_id")
+    patients = F.hll_sketch_agg(F.xxhash64("customer_id", "family_member_id"), F.lit(PATIENT_SKETCH_LOG_SIZE))
     return b.groupBy("booking_date", "lab_id").agg(
-        F.approx_count_distinct(patient, rsd=PATIENT_SKETCH_RSD).cast("double").alias("patients_est")
+        F.hll_sketch_estimate(patients).cast("double").alias("patients_est")
+    )
+
+
+def _held_slots(t: BookingTables) -> DataFrame:
+    """(id, phlebo_id, city_id, booking_date, slot) of the dated and timed bookings that are not cancelled."""
+    cancelled = F.coalesce(F.lower(F.trim("status")) == "cancelled", F.lit(False))
+    return t.bookings.where(F.col("booking_date").isNotNull() & F.col("booking_time").isNotNull() & ~cancelled).select(
+        "id", "phlebo_id", "city_id", "booking_date", C.slot(F.col("booking_time")).alias("slot")
     )
 
 
@@ -208,10 +215,7 @@ def collector_double_bookings(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     t = _tables(spark, tables_dir)
     names = E.staff_names(t.phlebos, "phlebo_name")
-    cancelled = F.coalesce(F.lower(F.trim("status")) == "cancelled", F.lit(False))
-    rows = t.bookings.where(F.col("booking_date").isNotNull() & F.col("booking_time").isNotNull() & ~cancelled).select(
-        "id", "phlebo_id", "booking_date", C.slot(F.col("booking_time")).alias("slot")
-    )
+    rows = _held_slots(t)
     held = rows.join(names, rows["phlebo_id"] == names["id"], "inner").drop(names["id"])
     per_slot = held.groupBy("phlebo_id", "booking_date", "slot", "phlebo_name").agg(
         F.countDistinct("id").cast("bigint").alias("bookings")
@@ -219,3 +223,45 @@ def collector_double_bookings(spark: SparkSession, tables_dir: str) -> DataFrame
     return per_slot.where(F.col("bookings") >= 2).select(
         "phlebo_id", "booking_date", "slot", "phlebo_name", "bookings"
     )
+
+
+def collector_overbooking(spark: SparkSession, tables_dir: str, default_limit: int = 1) -> DataFrame:
+    """Collectors with more bookings in a half-hour slot than their limit, per day and city, for dispatch to relieve.
+
+    ``load`` counts a collector's distinct bookings of the slot in all cities,
+    ``city_load`` those in the row's city. Collectors without a limit have
+    ``default_limit``; a limit of 0 stands.
+    """
+    t = _tables(spark, tables_dir)
+    slot = ["phlebo_id", "booking_date", "slot"]
+    limits = spark.read.schema("phlebo_id bigint, slot_limit int").parquet(table_path(tables_dir, "phlebo_limits"))
+    names = E.staff_names(t.phlebos, "phlebo_name").withColumnRenamed("id", "phlebo_id")
+    collectors = names.join(limits, "phlebo_id", "left").withColumn("slot_limit", F.coalesce("slot_limit", F.lit(default_limit)))
+    held = _held_slots(t).distinct()
+    loads = held.groupBy(*slot).agg(F.countDistinct("id").alias("load"))
+    over = loads.join(collectors, "phlebo_id").where("load > slot_limit")
+    by_city = held.groupBy(*slot, "city_id").agg(F.count("*").alias("city_load"))
+    return E.lookup(by_city.join(over, slot), _cities(t), "city_id").select(
+        "booking_date", "city_id", "slot", "phlebo_id", "city_name", "phlebo_name", "city_load", "load", "slot_limit"
+    )
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many account holders come back: by month of first booking, what they book in every month since.
+
+    Bookings are summed by holder and month first, so an account with very many
+    of them is one row a month from then on.
+    """
+    t = _tables(spark, tables_dir)
+    b = _dated_bookings(t, ["customer_id", "total_paid_amount"]).where("customer_id is not null")
+    monthly = b.groupBy("customer_id", F.trunc("booking_date", "month").alias("month")).agg(
+        F.count("*").alias("n"), F.sum("total_paid_amount").alias("paid")
+    )
+    known = monthly.join(t.customers.select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
+    cohorts = known.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    months = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    return cohorts.groupBy("cohort_month", months.alias("months_after")).agg(
+        F.count("*").alias("holders"),
+        F.sum("n").alias("bookings"),
+        F.sum("paid").cast("decimal(22,2)").alias("revenue"),
+    )

@@ -17,7 +17,7 @@ from booking_analytics.functions import text
 from booking_analytics.operators.bookings import distinct_bookings, in_window
 from booking_analytics.operators.enrich import REPORT_COLUMNS, enrich, report_dimensions
 from booking_analytics.operators.ordering import with_positions
-from booking_analytics.plans.report import ORDER_KEYS, bookings_with_tests, build_booking_report, report_rows
+from booking_analytics.plans.report import ORDER_KEYS, bookings_with_tests, build_booking_report, ordered
 from booking_analytics.session import shared_dir
 from booking_analytics.settings import DEFAULT_BRAND, DEFAULT_RUN_DATE
 from booking_analytics.sources import snapshot
@@ -25,19 +25,16 @@ from booking_analytics.sources.tables import BookingTables
 
 # Report columns holding a time of day in seconds, shown as H:MM:SS.
 DURATION_COLUMNS = ("booking_time",)
+# Tasks that share the rows of one run date when a backfill writes them.
+DAY_PARTS = 16
 
 
-def render(report: DataFrame, passthrough: tuple[str, ...] = ()) -> DataFrame:
-    """All-text display form of a report, column names and order kept.
-
-    Columns named in ``passthrough`` keep their type (a partition column, say).
-    """
+def render(report: DataFrame) -> DataFrame:
+    """All-text display form of a report, column names and order kept."""
     cells = []
     for f in report.schema.fields:
         col = F.col(f.name)
-        if f.name in passthrough:
-            cells.append(col)
-        elif f.name in DURATION_COLUMNS:
+        if f.name in DURATION_COLUMNS:
             cells.append(text.duration_text(col).alias(f.name))
         else:
             cells.append(text.plain_text(col, f.dataType).alias(f.name))
@@ -116,7 +113,7 @@ def report_order(
     spark: SparkSession, tables_dir: str, as_of: datetime.date | str = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Published position of each report row: booking date ascending, reruns identical."""
-    rows = report_rows(BookingTables.from_parquet(spark, tables_dir), as_of).select(*ORDER_KEYS)
+    rows = in_window(BookingTables.from_parquet(spark, tables_dir).bookings, as_of, columns=["booking_date"])
     shared_dir(spark)
     positioned = with_positions(rows, [F.col(c).asc_nulls_first() for c in ORDER_KEYS])
     return positioned.select("position", "source", "id", "booking_date")
@@ -139,7 +136,7 @@ def backfill_rows(
     last: datetime.date,
     brand: str = DEFAULT_BRAND,
 ) -> DataFrame:
-    """``run_date`` plus the 31 report columns for every run date from ``first`` to ``last``.
+    """``run_date``, ``source`` and the 31 report columns for every run date from ``first`` to ``last``.
 
     A booking dated d belongs to run dates d - 1 and d (those within the
     range), so one pass over the bookings of the whole range serves every day:
@@ -156,7 +153,12 @@ def backfill_rows(
     dims = report_dimensions(tables)
     with_tests = bookings_with_tests(tables, bookings, restrict_lines=True, names=dims["catalogue"])
     rows = enrich(with_tests, tables, F.col("run_date"), brand, dims, keep=("run_date",))
-    return rows.select("run_date", *REPORT_COLUMNS)
+    return rows.select("run_date", "source", *REPORT_COLUMNS)
+
+
+def day_target(target: str, run_date: datetime.date) -> str:
+    """Where a backfill to ``target`` publishes the snapshot of ``run_date``."""
+    return f"{target.rstrip('/')}/days/{run_date}"
 
 
 def booking_report_backfill(
@@ -170,30 +172,27 @@ def booking_report_backfill(
     """Rebuild the daily report for every run date from ``first`` to ``last``.
 
     Writes the typed rows under ``<target>/rows`` (one ``run_date=<d>``
-    folder per day) and, from them, one display snapshot per run date under
-    ``<target>/snapshots/run_date=<d>`` (CSV under the display headers, as
-    that day's refresh publishes it). Returns the typed rows read back.
+    folder per day) and, from them, publishes each day's snapshot to the target
+    ``<target>/days/<d>`` as that day's refresh would. Returns the typed rows
+    read back.
     """
     last = _date(last) if last is not None else DEFAULT_RUN_DATE
     first = _date(first) if first is not None else last - datetime.timedelta(days=6)
     target = (target or default_target(spark, "booking_report_backfill")).rstrip("/")
     tables = BookingTables.from_parquet(spark, tables_dir)
     rows = backfill_rows(tables, first, last, brand)
-    rows.write.mode("errorifexists").partitionBy("run_date").parquet(f"{target}/rows")
+    # A day's rows go to a few tasks, so that it gets a few files and no task gets a whole large day.
+    dealt = rows.repartition("run_date", F.pmod(F.xxhash64("source", "id"), F.lit(DAY_PARTS)))
+    dealt.write.mode("errorifexists").partitionBy("run_date").parquet(f"{target}/rows")
     schema = T.StructType([T.StructField("run_date", T.DateType(), True)] + [
         f for f in rows.schema.fields if f.name != "run_date"
     ])
     typed = spark.read.schema(schema).parquet(f"{target}/rows").select(*schema.fieldNames())
-    ordered_rows = typed.orderBy("run_date", "booking_date", "id")
-    shown = render(ordered_rows.select(*REPORT_COLUMNS, "run_date"), passthrough=("run_date",))
-    (
-        shown.toDF(*snapshot.DISPLAY_HEADERS, "run_date")
-        .write.mode("errorifexists")
-        .partitionBy("run_date")
-        .options(**snapshot.CSV_WRITE_OPTIONS)
-        .csv(f"{target}/snapshots")
-    )
-    return typed
+    for day in range((last - first).days + 1):
+        run_date = first + datetime.timedelta(days=day)
+        report = ordered(typed.where(F.col("run_date") == F.lit(run_date))).select(*REPORT_COLUMNS)
+        snapshot.publish(render(report), day_target(target, run_date))
+    return typed.drop("source")
 
 
 def _date(value: datetime.date | str) -> datetime.date:

@@ -18,6 +18,7 @@ from booking_analytics.operators.bookings import distinct_bookings
 from booking_analytics.operators.lookups import spread_lookup
 from booking_analytics.operators.test_lists import LINE_KEY
 from booking_analytics.plans.report import bookings_with_tests
+from booking_analytics.session import shared_dir
 from booking_analytics.sources.tables import BookingTables
 
 KEY = ["source", "id"]
@@ -118,39 +119,26 @@ def duplicate_booking_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cross_source_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ids held by both sources, the two copies side by side."""
+    """Ids held by both sources, the two copies side by side.
+
+    One aggregation by id finds them; only their test lines are looked up.
+    """
     t = _tables(spark, tables_dir)
-    cols = ["status", "booking_tracking_id", "phlebo_id", "booking_date"]
-    b = distinct_bookings(t.bookings, cols)
-    live_ids = b.where(F.col("source") == "live").select("id")
-    both = b.join(live_ids, "id", "left_semi").join(
-        b.where(F.col("source") == "history").select("id"), "id", "left_semi"
-    )
-    both = both.where(F.col("source").isin("live", "history"))
-    with_tests = bookings_with_tests(t, both, restrict_lines=True)
-
-    def side(name: str) -> DataFrame:
-        return with_tests.where(F.col("source") == name).select(
-            "id",
-            F.col("status").alias(f"{name}_status"),
-            F.col("booking_tracking_id").alias(f"{name}_tracking_id"),
-            F.col("phlebo_id").alias(f"{name}_phlebo_id"),
-            F.col("tests").alias(f"{name}_tests"),
-            F.col("booking_date").alias(f"{name}_date"),
-        )
-
-    joined = side("live").join(side("history"), "id", "inner")
-    return joined.select(
+    fields = ["status", "booking_tracking_id", "phlebo_id", "booking_date"]
+    sides = ("live", "history")
+
+    def copy_of(source: str, columns: list[str]) -> Column:
+        return F.max(F.when(F.col("source") == source, F.struct(*columns))).alias(source)
+
+    both = t.bookings.groupBy("id").agg(*(copy_of(x, fields) for x in sides)).where("live is not null and history is not null")
+    copies = F.explode(F.array(*(F.struct(F.lit(x).alias("source"), F.col(x).alias("copy")) for x in sides))).alias("c")
+    rows = both.select("id", copies).select("id", "c.source", "c.copy.*")
+    found = bookings_with_tests(t, rows, restrict_lines=True).groupBy("id").agg(*(copy_of(x, [*fields, "tests"]) for x in sides))
+    shown = [("status", "status"), ("booking_tracking_id", "tracking_id"), ("phlebo_id", "phlebo_id"), ("tests", "tests")]
+    return found.select(
         "id",
-        "live_status",
-        "history_status",
-        "live_tracking_id",
-        "history_tracking_id",
-        "live_phlebo_id",
-        "history_phlebo_id",
-        "live_tests",
-        "history_tests",
-        F.coalesce(F.col("live_date") == F.col("history_date"), F.lit(False)).alias("same_date"),
+        *[F.col(f"{x}.{field}").alias(f"{x}_{name}") for field, name in shown for x in sides],
+        F.coalesce(F.col("live.booking_date") == F.col("history.booking_date"), F.lit(False)).alias("same_date"),
     )
 
 
@@ -267,37 +255,32 @@ def creator_kind_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return named.where(not_admin).select(*KEY, "booking_by", "booking_by_id", "created_by_name")
 
 
-def input_validation(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Check every table against its promises; quarantine failing rows with their check.
+def input_validation(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Check every table against its promises; quarantine failing rows and pass the others on.
 
     Failing rows are written, with ``table_name`` and ``check_name`` in front,
-    to ``<quarantine>/<table>``; the counts are read back from what was written.
-    Clean rows are available from :func:`validated_tables`.
+    to ``<target>/quarantine/<table>``; the counts are read back from there.
+    All other rows go unchanged to ``<target>/clean/<table>.parquet``, so
+    ``<target>/clean`` can be given to any job in place of the raw tables.
     """
     from booking_analytics.operators.validation import check_counts, validate
     from booking_analytics.plans.publish import default_target
     from booking_analytics.sources.schemas import TABLE_SCHEMAS
 
-    quarantine = quarantine or default_target(spark, "quarantine")
+    target = (target or default_target(spark, "input_validation")).rstrip("/")
+    shared_dir(spark)
     t = _tables(spark, tables_dir)
     counts = None
     for table in TABLE_SCHEMAS:
         checked = validate(table, t.table(table))
-        path = f"{quarantine.rstrip('/')}/{table}"
+        path = f"{target}/quarantine/{table}"
         checked.failed.write.mode("errorifexists").parquet(path)
+        checked.clean.write.mode("errorifexists").parquet(f"{target}/clean/{table}.parquet")
         part = check_counts(table, spark.read.parquet(path))
         counts = part if counts is None else counts.unionByName(part)
     return counts
 
 
-def validated_tables(tables: BookingTables) -> dict[str, DataFrame]:
-    """Clean rows of every table: those failing no check, unchanged."""
-    from booking_analytics.operators.validation import validate
-    from booking_analytics.sources.schemas import TABLE_SCHEMAS
-
-    return {name: validate(name, tables.table(name)).clean for name in TABLE_SCHEMAS}
-
-
 # Pincode problems, in the order they are tested.
 PINCODE_MISSING = "missing"
 PINCODE_INNER_SPACE = "inner_space"
@@ -358,3 +341,25 @@ def status_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy(F.col("history.status").alias("history_status"), F.col("live.status").alias("live_status"))
         .agg(F.count("*").alias("ids"))
     )
+
+
+def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings whose stored revenue differs from their amount less all discounts, for finance to correct.
+
+    A missing discount counts as 0, and no expected revenue is below 0. Without
+    an amount none is expected, so a stored revenue is then a difference too.
+    """
+    deductions = ["discount_amount", "promocode_discount_amount", "redeem_coin"]
+    b = distinct_bookings(
+        _tables(spark, tables_dir).bookings,
+        ["booking_date", "lab_id", "total_paid_amount", "total_actual_amount", *deductions],
+    )
+    left = F.col("total_actual_amount")
+    for name in deductions:
+        left = left - F.coalesce(name, F.lit(0))
+    expected = F.when(left.isNotNull(), F.greatest(left, F.lit(0))).cast("decimal(15,2)")
+    return (
+        b.select(*KEY, "booking_date", "lab_id", "total_paid_amount", expected.alias("expected_revenue"))
+        .where(~F.col("total_paid_amount").eqNullSafe(F.col("expected_revenue")))
+        .withColumn("difference", (F.col("total_paid_amount") - F.col("expected_revenue")).cast("decimal(16,2)"))
+    )

@@ -12,10 +12,11 @@ refresh leaves a snapshot folder without a marker, which no reader follows.
 Earlier snapshots are never deleted by a refresh: they are simply no longer
 published.
 
-Every part file starts with the header line and quotes fields as needed, so
-any CSV reader sees each cell exactly: spaces, commas, quotes, newlines and
-empty strings survive. Run ids start with a UTC timestamp, so the newest
-marker is the greatest name.
+The first part file holds the header line and nothing else; the others hold the
+rows. Joined in name order, the parts are one CSV file in publication order.
+Fields are quoted as needed, so any CSV reader sees each cell exactly: spaces,
+commas, quotes, newlines and empty strings survive. Readers follow the snapshot
+that was committed last, whichever refresh started first.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ DISPLAY_HEADERS = [
 ]
 
 CSV_WRITE_OPTIONS = {
-    "header": "true",
+    "header": "false",
     "quote": '"',
     "escape": '"',
     "emptyValue": '""',
@@ -73,8 +74,10 @@ CSV_WRITE_OPTIONS = {
 }
 
 CSV_READ_OPTIONS = {
-    "header": "true",
+    "header": "false",
     "multiLine": "true",
+    # Stated, since a reader that guesses it from the data may alter line ends within cells.
+    "lineSep": "\n",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -83,6 +86,9 @@ CSV_READ_OPTIONS = {
     "mode": "FAILFAST",
 }
 
+#: How the name of the part file that holds the header line starts.
+HEADER_PART = "part-00000-"
+
 _MARKER_SCHEMA = "run_id string, rows_written bigint, published_at string"
 
 
@@ -113,13 +119,15 @@ def write_snapshot(display: DataFrame, target: str, run_id: str, headers: list[s
         raise ValueError(f"{len(headers)} headers for {len(display.columns)} columns")
     observation = Observation("snapshot_rows")
     observed = display.toDF(*headers).observe(observation, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(snapshot_path(target, run_id))
+    # A union keeps the order of its sides' partitions, so the header's is written as the first part.
+    header = display.sparkSession.range(0, 1, 1, 1).select(*[F.lit(h).alias(h) for h in headers])
+    header.union(observed).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(snapshot_path(target, run_id))
     return int(observation.get.get("rows", 0))
 
 
 def commit_snapshot(spark: SparkSession, target: str, run_id: str, rows: int) -> None:
     """Publish a fully written snapshot by writing its commit marker."""
-    published = datetime.datetime.now(datetime.timezone.utc).isoformat()
+    published = datetime.datetime.now(datetime.timezone.utc).isoformat(timespec="microseconds")
     marker = spark.createDataFrame([(run_id, rows, published)], _MARKER_SCHEMA)
     marker.coalesce(1).write.mode("errorifexists").json(marker_path(target, run_id))
 
@@ -141,7 +149,7 @@ def latest_marker(spark: SparkSession, target: str) -> dict:
     """The newest commit marker of ``target`` as a dict."""
     try:
         markers = spark.read.schema(_MARKER_SCHEMA).json(marker_path(target) + "/*")
-        newest = markers.orderBy(F.col("run_id").desc()).limit(1).collect()
+        newest = markers.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).limit(1).collect()
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise NoSnapshot(target) from exc
@@ -167,10 +175,11 @@ def read_snapshot(
     schema = T.StructType([T.StructField(h, T.StringType(), True) for h in headers])
     rows = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(snapshot_path(target, marker["run_id"]))
     names = columns or headers
-    return rows.select(*[F.coalesce(F.col(f"`{h}`"), F.lit("")).alias(n) for h, n in zip(headers, names)])
+    return rows.where(~F.col("_metadata.file_name").startswith(HEADER_PART)).select(*[F.coalesce(F.col(f"`{h}`"), F.lit("")).alias(n) for h, n in zip(headers, names)])
 
 
 def read_header(spark: SparkSession, target: str) -> list[str]:
     """Header line of the published snapshot, as the CSV reader parses it."""
     marker = latest_marker(spark, target)
-    return spark.read.options(**CSV_READ_OPTIONS).csv(snapshot_path(target, marker["run_id"])).columns
+    parts = f"{snapshot_path(target, marker['run_id'])}/{HEADER_PART}*"
+    return list(spark.read.options(**CSV_READ_OPTIONS).csv(parts).first())

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "bookings booking_tests customers customer_family_members customer_addresses promocodes "
-    "promocode_categories lab_tests phlebos manages labs cities"
+    "promocode_categories lab_tests phlebos phlebo_limits manages labs cities"
 ).split()
 
 

@@ -28,6 +28,14 @@ def published_files(target, spark):
     return sorted(glob.glob(os.path.join(snapshot.snapshot_path(target, run_id), "part-*.csv")))
 
 
+def joined_lines(files):
+    lines = []
+    for path in files:
+        with open(path, newline="", encoding="utf-8") as f:
+            lines += list(csv.reader(f))
+    return lines
+
+
 def test_cells_survive_exactly(spark, scratch):
     target = os.path.join(scratch, "t")
     assert snapshot.publish(frame(spark, CELLS), target, HEADERS) == len(CELLS)
@@ -38,13 +46,31 @@ def test_cells_survive_exactly(spark, scratch):
 def test_another_csv_reader_sees_the_same_cells(spark, scratch):
     target = os.path.join(scratch, "t")
     snapshot.publish(frame(spark, CELLS), target, HEADERS)
-    seen = []
-    for path in published_files(target, spark):
-        with open(path, newline="", encoding="utf-8") as f:
-            lines = list(csv.reader(f))
-        assert lines[0] == HEADERS
-        seen += [tuple(r) for r in lines[1:]]
-    assert sorted(seen) == sorted(CELLS)
+    lines = joined_lines(published_files(target, spark))
+    assert lines[0] == HEADERS
+    assert sorted(tuple(r) for r in lines[1:]) == sorted(CELLS)
+
+
+def test_parts_join_to_one_header_and_ordered_rows(spark, scratch):
+    target = os.path.join(scratch, "t")
+    rows = spark.range(0, 4000, 1, 8).select(F.format_string("%05d", 3999 - F.col("id")).alias("a"), F.lit("x").alias("b"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert snapshot.publish(rows.orderBy("a"), target, HEADERS) == 4000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = published_files(target, spark)
+    assert len(files) > 2
+    assert joined_lines(files) == [HEADERS] + [[f"{i:05d}", "x"] for i in range(4000)]
+
+
+def test_readers_follow_the_last_commit(spark, scratch):
+    target = os.path.join(scratch, "t")
+    early = snapshot.new_run_id()
+    snapshot.publish(frame(spark, CELLS), target, HEADERS)
+    rows = snapshot.write_snapshot(frame(spark, CELLS[:1]), target, early, HEADERS)
+    snapshot.commit_snapshot(spark, target, early, rows)
+    assert snapshot.read_snapshot(spark, target, headers=HEADERS).count() == 1
 
 
 def test_empty_result_publishes_header_only(spark, scratch):

@@ -1,18 +1,17 @@
 """Typed reads, landing extracts, the backfill's snapshots and the JDBC query text."""
 
 import collections
-import csv
 import datetime
 import glob
 import os
 
 import pytest
 
-from booking_analytics.plans.publish import booking_report_backfill
+from booking_analytics.plans.publish import booking_report_backfill, day_target, refresh
 from booking_analytics.sources import jdbc, schemas
 from booking_analytics.sources.extract import read_extract, source_extract
-from booking_analytics.sources.snapshot import DISPLAY_HEADERS
-from booking_analytics.sources.tables import SchemaMismatch, read_table
+from booking_analytics.sources.snapshot import read_snapshot
+from booking_analytics.sources.tables import BookingTables, SchemaMismatch, read_table
 
 from conftest import sf_dir
 
@@ -52,18 +51,12 @@ def test_backfill_publishes_one_snapshot_per_run_date(spark, scratch):
     target = os.path.join(scratch, "backfill")
     first, last = datetime.date(2024, 6, 13), datetime.date(2024, 6, 15)
     rows = booking_report_backfill(spark, sf_dir("sf0.01"), first, last, target=target)
-    per_day = {r["run_date"]: r["count"] for r in rows.groupBy("run_date").count().collect()}
-    folders = sorted(glob.glob(os.path.join(target, "snapshots", "run_date=*")))
-    assert len(folders) == len(per_day)
-    for folder in folders:
-        day = datetime.date.fromisoformat(folder.rsplit("=", 1)[1])
-        lines = []
-        for part in sorted(glob.glob(os.path.join(folder, "part-*.csv"))):
-            with open(part, newline="", encoding="utf-8") as f:
-                read = list(csv.reader(f))
-            assert read[0] == DISPLAY_HEADERS
-            lines += read[1:]
-        assert len(lines) == per_day[day]
+    assert rows.select("run_date").distinct().count() == 3
+    tables = BookingTables.from_parquet(spark, sf_dir("sf0.01"))
+    refreshed = os.path.join(scratch, "refresh")
+    refresh(tables, refreshed, last)
+    # Row for row, a backfilled day is what that day's refresh publishes.
+    assert read_snapshot(spark, day_target(target, last)).collect() == read_snapshot(spark, refreshed).collect()
 
 
 def test_jdbc_query_converts_times_of_day_to_seconds():
@@ -83,7 +76,6 @@ def test_jdbc_layout_covers_every_table():
 def test_report_from_dated_lines_equals_report_from_raw_lines(spark, scratch):
     from booking_analytics.plans.report import build_booking_report
     from booking_analytics.sources.layout import land_dated_lines
-    from booking_analytics.sources.tables import BookingTables
 
     src = sf_dir("odd")
     layout = os.path.join(scratch, "dated_lines")

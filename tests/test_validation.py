@@ -1,8 +1,13 @@
 """Input checks: failing rows are quarantined with their check, others pass unchanged."""
 
 
+from pyspark.sql import functions as F
+
 from booking_analytics.operators.validation import check_counts, validate
+from booking_analytics.plans.quality import input_validation
 from booking_analytics.sources import schemas
+from booking_analytics.sources.tables import BookingTables
+from conftest import sf_dir
 from test_edge_cases import booking
 
 
@@ -47,3 +52,20 @@ def test_clean_tables_have_zero_counts(spark):
     result = validate("booking_tests", spark.createDataFrame(rows, schemas.BOOKING_TESTS))
     assert counts("booking_tests", result) == {"null_key": 0, "bad_source": 0}
     assert result.clean.count() == 2
+
+
+def test_repeated_ids_lose_one_row_each_after_a_shuffle(spark):
+    ids = spark.range(19_000).union(spark.range(1_000)).select("id", F.lit("x").alias("name"))
+    result = validate("labs", ids.repartition(8))
+    assert (result.failed.count(), result.clean.count()) == (1_000, 19_000)
+    assert result.clean.select("id").distinct().count() == 19_000
+
+
+def test_clean_rows_are_passed_on(spark, scratch):
+    tables = BookingTables.from_parquet(spark, sf_dir("odd"))
+    input_validation(spark, sf_dir("odd"), scratch)
+    for name in schemas.TABLE_SCHEMAS:
+        clean = BookingTables.from_parquet(spark, f"{scratch}/clean").table(name)
+        failed = spark.read.parquet(f"{scratch}/quarantine/{name}")
+        assert clean.exceptAll(tables.table(name)).isEmpty()
+        assert tables.table(name).exceptAll(clean).count() <= failed.count()
