@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from booking_analytics.functions import columns as C
@@ -198,10 +198,14 @@ def approx_distinct_patients_daily(spark: SparkSession, tables_dir: str) -> Data
     )
 
 
-def _held_slots(t: BookingTables) -> DataFrame:
+def is_cancelled() -> Column:
+    """Whether a booking's status is cancelled, whatever its case and outer spaces; a NULL status is not."""
+    return F.coalesce(F.lower(F.trim("status")) == "cancelled", F.lit(False))
+
+
+def held_slots(t: BookingTables) -> DataFrame:
     """(id, phlebo_id, city_id, booking_date, slot) of the dated and timed bookings that are not cancelled."""
-    cancelled = F.coalesce(F.lower(F.trim("status")) == "cancelled", F.lit(False))
-    return t.bookings.where(F.col("booking_date").isNotNull() & F.col("booking_time").isNotNull() & ~cancelled).select(
+    return t.bookings.where(F.col("booking_date").isNotNull() & F.col("booking_time").isNotNull() & ~is_cancelled()).select(
         "id", "phlebo_id", "city_id", "booking_date", C.slot(F.col("booking_time")).alias("slot")
     )
 
@@ -215,7 +219,7 @@ def collector_double_bookings(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     t = _tables(spark, tables_dir)
     names = E.staff_names(t.phlebos, "phlebo_name")
-    rows = _held_slots(t)
+    rows = held_slots(t)
     held = rows.join(names, rows["phlebo_id"] == names["id"], "inner").drop(names["id"])
     per_slot = held.groupBy("phlebo_id", "booking_date", "slot", "phlebo_name").agg(
         F.countDistinct("id").cast("bigint").alias("bookings")
@@ -237,7 +241,7 @@ def collector_overbooking(spark: SparkSession, tables_dir: str, default_limit: i
     limits = spark.read.schema("phlebo_id bigint, slot_limit int").parquet(table_path(tables_dir, "phlebo_limits"))
     names = E.staff_names(t.phlebos, "phlebo_name").withColumnRenamed("id", "phlebo_id")
     collectors = names.join(limits, "phlebo_id", "left").withColumn("slot_limit", F.coalesce("slot_limit", F.lit(default_limit)))
-    held = _held_slots(t).distinct()
+    held = held_slots(t).distinct()
     loads = held.groupBy(*slot).agg(F.countDistinct("id").alias("load"))
     over = loads.join(collectors, "phlebo_id").where("load > slot_limit")
     by_city = held.groupBy(*slot, "city_id").agg(F.count("*").alias("city_load"))
