@@ -4,7 +4,8 @@ Numbers, names and units are replaced with typed placeholders. An item leaks
 into a document if at least ``MIN_SHARE`` of the item's five-word template
 windows occur there and the placeholders were filled consistently: wherever the
 item repeats a value, the document repeats whatever it put in that value's
-place.
+place. A document may hold an item several times with different values, so each
+stretch of the document is judged on its own, besides the document as a whole.
 
 A filter of fixed size, made of the items' windows, is sent to all tasks and
 rejects most windows of the documents; the rest are joined with the items'
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from booking_analytics.llm.storage import corpus_table, saved
@@ -36,6 +37,8 @@ _NUMBER = r"^\p{Nd}[\p{Nd}.,:/]*%?$"
 _NAME = r"^\p{Lu}\p{Ll}"
 _SENTENCE_END = r"[.!?:][\"'”»)\]]*$"
 _NUMBER_KEY, _NAME_KEY, _UNIT_KEY = (np.uint64(xxhash.xxh64_intdigest(x)) for x in ("<number>", "<name>", "<unit>"))
+#: The stretch that stands for the whole document; others are numbered from about zero.
+_WHOLE = -1 << 40
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _WINDOWS = "array<struct<position: int, window: bigint, slots: array<string>>>"
 
@@ -105,11 +108,25 @@ def _exploded(table: DataFrame, id_col: str, text_col: str, known: np.ndarray |
     return found.select(f"{prefix}_id", "w.window", F.col("w.position").alias(f"{prefix}_position"), F.col("w.slots").alias(f"{prefix}_slots"))
 
 
+def _stretches() -> Column:
+    """The stretches of a document that a match belongs to.
+
+    Matches of one copy of an item lie equally far ahead of their places in the
+    item, but for words put in or left out. A stretch takes the distances of
+    one item length at most, so that it never holds two copies in full, and
+    overlaps the next by half, so that a copy may shift by half its length.
+    """
+    half = F.greatest(F.floor(F.col("words") / 2), F.lit(1))
+    at = F.floor((F.col("doc_position") - F.col("item_position")) / half)
+    return F.array(F.lit(_WHOLE), at - 1, at)
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", item_col: str = "item_id", text_col: str = "text", min_share: float = MIN_SHARE) -> DataFrame:
     """``(doc_id, item_id, share, reparameterised)`` for every item that leaked into a document.
 
     ``share`` is the part of the item's windows found with consistent values;
-    ``reparameterised`` tells that some value differs from the item's. NULL and
+    ``reparameterised`` tells that some value differs from the item's. Both
+    describe the fullest copy, an unchanged one if there are several. NULL and
     empty texts leak nothing, nor do items of fewer than five words. Repeated
     rows count once, and rows with equal ids count as one text.
     """
@@ -124,30 +141,33 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", item_co
     known[bits] = 1
     known = np.packbits(known, bitorder="little")
     found = _exploded(docs, id_col, text_col, known, False, "doc").join(items, "window")
-    sizes = items.groupBy("item_id").agg(F.count_distinct("item_position").alias("windows"))
+    sizes = items.groupBy("item_id").agg(F.count_distinct("item_position").alias("windows"), (F.max("item_position") + WINDOW).alias("words"))
     matches = saved(found.select("doc_id", "item_id", "doc_position", "item_position", "doc_slots", "item_slots"), "window-matches")
 
     pair = ["doc_id", "item_id"]
     enough = matches.groupBy(*pair).agg(F.count_distinct("item_position").alias("n")).join(sizes, "item_id").where(F.col("n") >= min_share * F.col("windows"))
-    matches = matches.join(enough.select(*pair, "windows"), pair)
-    # What the document most often puts in the place of each of the item's values.
-    filled = matches.select(*pair, F.explode(F.arrays_zip("item_slots", "doc_slots")).alias("v")).select(*pair, "v.item_slots", "v.doc_slots")
+    matches = matches.join(enough.select(*pair, "windows", "words"), pair).withColumn("stretch", F.explode(_stretches()))
+    # What the stretch most often puts in the place of each of the item's values.
+    copy = [*pair, "stretch"]
+    filled = matches.select(*copy, F.explode(F.arrays_zip("item_slots", "doc_slots")).alias("v")).select(*copy, "v.item_slots", "v.doc_slots")
     usual = (
-        filled.groupBy(*pair, "item_slots", "doc_slots")
+        filled.groupBy(*copy, "item_slots", "doc_slots")
         .agg(F.count("*").alias("n"))
-        .groupBy(*pair, "item_slots")
+        .groupBy(*copy, "item_slots")
         .agg(F.max_by("doc_slots", F.struct("n", "doc_slots")).alias("value"))
-        .groupBy(*pair)
+        .groupBy(*copy)
         .agg(F.map_from_entries(F.collect_list(F.struct("item_slots", "value"))).alias("usual"))
     )
     expected = F.transform("item_slots", lambda value: F.element_at("usual", value))
     return (
-        matches.join(usual, pair, "left")
+        matches.join(usual, copy, "left")
         .where((F.size("item_slots") == 0) | (expected == F.col("doc_slots")))
-        .groupBy(*pair, "windows")
-        .agg(F.count_distinct("item_position").alias("n"), F.max(F.col("item_slots") != F.col("doc_slots")).alias("reparameterised"))
+        .groupBy(*copy, "windows")
+        .agg(F.count_distinct("item_position").alias("n"), F.min(F.col("item_slots") == F.col("doc_slots")).alias("same"))
         .where(F.col("n") >= min_share * F.col("windows"))
-        .select(*pair, (F.col("n") / F.col("windows")).alias("share"), "reparameterised")
+        .groupBy(*pair, "windows")
+        .agg(F.max(F.struct("n", "same")).alias("best"))
+        .select(*pair, (F.col("best.n") / F.col("windows")).alias("share"), (~F.col("best.same")).alias("reparameterised"))
     )
 
 

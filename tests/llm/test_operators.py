@@ -149,6 +149,16 @@ def test_leaks_need_consistent_slots(spark):
     assert decontamination.without_leaks(docs, items).count() == 4
 
 
+def test_each_copy_of_an_item_counts_on_its_own(spark):
+    item = "Tom has 5 apples and Mary gives Tom 7 more apples, how many km does Tom walk with Mary after 12 hours?"
+    other = "Ann has 9 apples and Bob gives Ann 3 more apples, how many km does Ann walk with Bob after 4 hours?"
+    third = "Zoe has 1 apples and Abe gives Zoe 8 more apples, how many km does Zoe walk with Abe after 2 hours?"
+    docs = made_up_docs(spark, [f"So. {item} {other}", f"So. {other} {third} {other} {third}", f"So. {other} {' '.join(WORDS)}. {third} {item}"])
+    found = decontamination.leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    # A name that starts a sentence is read as a word, so the first of the 18 windows needs the same name.
+    assert {r.doc_id: (r.share, r.reparameterised) for r in found} == {0: (1.0, False), 1: (17 / 18, True), 2: (1.0, False)}
+
+
 def test_language_of_unseen_words(spark):
     rows = [(i, text, lang) for i, (text, lang) in enumerate([("der hund und die katze spielen", "de"), ("the dog and the cat were playing", "en")] * 5)]
     model = language.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
