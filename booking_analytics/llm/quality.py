@@ -1,11 +1,12 @@
 """Text quality by perplexity under a model of trusted text.
 
 The model is an interpolated modified Kneser-Ney model of character sequences.
-Its counts stay distributed: each order's counts are joined, sharded by
-sequence, with the totals of their contexts and with the probabilities of the
-next shorter order. Characters fall into 64 classes, so a model of order four
-has at most 64**4 entries whatever it is trained on, and that bounds what is
-sent to the tasks that score the documents.
+It holds every sequence of the texts, whatever their script, so it grows with
+them and stays distributed: each order's counts are joined, by sequence, with
+the totals of their contexts and the probabilities of the next shorter order.
+
+The documents are dealt into blocks. Each block names its distinct sequences
+once, and gets back the probabilities of just these to score its documents.
 
 A document is kept if its perplexity is not above that of nearly all trusted
 documents in its language.
@@ -13,109 +14,70 @@ documents in its language.
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-from dataclasses import dataclass, field
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from booking_analytics.llm.storage import corpus_table, saved
-from booking_analytics.llm.words import code_points, slices, text_sums
+from booking_analytics.llm.words import code_points, gram_keys, slices, text_sums
 
-ORDER, CLASS_BITS = 4, 6
+ORDER = 4
+#: Text bytes in a block of documents, and the least number of blocks.
+BLOCK_BYTES, LEAST_BLOCKS = 16 << 20, 64
 #: The share of trusted documents in a language that its threshold keeps.
 KEPT_SHARE = 0.995
 #: Tasks that share the documents of one language when they meet its threshold.
 LANGUAGE_PARTS = 64
 
 
-def _classes() -> np.ndarray:
-    """Class by code point: a-z and A-Z by letter, then space, line end, digits, '.', ',', other signs, and other letters by a hash."""
-    points = np.arange(0x110000)
-    classes = np.where(points < 0xC0, 57, 58 + points % 6)
-    classes[ord("a") : ord("z") + 1] = np.arange(26)
-    classes[ord("A") : ord("Z") + 1] = np.arange(26, 52)
-    classes[ord("0") : ord("9") + 1] = 54
-    classes[[ord(x) for x in " \n.,"]] = [52, 53, 55, 56]
-    return classes.astype(np.uint32)
+@F.arrow_udf(BinaryType())
+def _packed(texts: pa.Array) -> pa.Array:
+    codec = pa.Codec("zstd", compression_level=9)
+    return pa.array([None if x is None else codec.compress(x, asbytes=True) for x in texts.cast(pa.binary()).to_pylist()], pa.binary())
 
 
-CLASSES = _classes()
+def _unpacked(packed: pa.ChunkedArray, size: pa.ChunkedArray) -> pa.Array:
+    codec = pa.Codec("zstd")
+    texts = [b"" if x is None else codec.decompress(x, n, asbytes=True) for x, n in zip(packed.to_pylist(), size.to_pylist())]
+    return pa.array(texts, pa.binary()).cast(pa.string())
 
 
-def sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The number of each sequence of ``ORDER`` characters that ends in a text, and where each text's start.
+def _sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A key for the ``ORDER`` characters that end at each character, where each text's keys start, and all code points read.
 
     A text (no NULLs) is read as if line ends stood before it.
     """
-    points, starts = code_points(texts)
-    classes = CLASSES[points]
-    place = np.arange(len(points)) - np.repeat(starts[:-1], np.diff(starts))
-    number = np.zeros(len(points), np.uint32)
-    for back in range(ORDER - 1, -1, -1):
-        earlier = np.concatenate([np.full(min(back, len(classes)), CLASSES[10], np.uint32), classes[: max(len(classes) - back, 0)]])
-        number = number << np.uint32(CLASS_BITS) | np.where(place < back, CLASSES[10], earlier).astype(np.uint32)
-    return number, starts
-
-
-@dataclass
-class KneserNey:
-    """Probabilities of the known sequences and back-off weights of the known contexts, by order."""
-
-    known: dict[int, tuple[np.ndarray, np.ndarray]]
-    backoff: dict[int, tuple[np.ndarray, np.ndarray]]
-    name: str = field(default_factory=lambda: uuid.uuid4().hex)
-
-    def logs(self) -> np.ndarray:
-        """Log probability of the last character of every sequence."""
-        chances = np.full(1, 1 / (1 << CLASS_BITS), np.float32)
-        for order in range(1, ORDER + 1):
-            weight = np.ones(1 << CLASS_BITS * (order - 1), np.float32)
-            contexts, weights = self.backoff[order]
-            weight[contexts] = weights
-            chances = np.tile(chances, 1 << CLASS_BITS)
-            by_context = chances.reshape(-1, 1 << CLASS_BITS)
-            by_context *= weight[:, None]
-            rows, values = self.known[order]
-            chances[rows] = values
-        return np.log(chances, out=chances)
-
-
-@lru_cache(maxsize=1)
-def _table(name: str, held: _Held) -> np.ndarray:
-    return held.model.logs()
-
-
-class _Held:
-    """A model that counts as equal to its other copies in a worker process."""
-
-    def __init__(self, model: KneserNey):
-        self.model = model
-
-    def __hash__(self) -> int:
-        return hash(self.model.name)
-
-    def __eq__(self, other: object) -> bool:
-        return isinstance(other, _Held) and self.model.name == other.model.name
-
-
-def count_sequences(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``(g, n)``: how often each sequence of ``ORDER`` characters occurs in ``docs``."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            total = np.zeros(1 << CLASS_BITS * ORDER, np.int32)
-            for texts in slices(batch.column(0)):
-                found, n = np.unique(sequences(texts)[0], return_counts=True)
-                total[found] += n.astype(np.int32)
-            found = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(total[found], pa.int64())], ["g", "n"])
-
-    return docs.select(text_col).mapInArrow(counted, "g bigint, n bigint").groupBy("g").agg(F.sum("n").alias("n"))
+    points, starts = code_points(pc.binary_join_element_wise("\n" * (ORDER - 1), texts, ""))
+    keys, _ = gram_keys(points, starts, ORDER)
+    return keys, starts - np.arange(len(starts)) * (ORDER - 1), points
+
+
+def count_sequences(blocks: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``(block, g, n)``: each block's distinct sequences, and how often its trusted documents hold them (0 if only others do)."""
+
+    def counted(docs: pa.Table, ids: pa.Table) -> pa.Table:
+        is_trusted = pc.is_in(docs["doc_id"], value_set=ids["doc_id"].combine_chunks(), skip_nulls=True)
+        keys, counts, grams = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty((0, ORDER), np.uint32)]
+        for flag in (True, False):
+            part = docs.filter(is_trusted if flag else pc.invert(is_trusted))
+            for texts in slices(_unpacked(part["packed"], part["size"])):
+                key, starts, points = _sequences(texts)
+                key, at, n = np.unique(key, return_index=True, return_counts=True)
+                first = at + (np.searchsorted(starts, at, side="right") - 1) * (ORDER - 1)
+                keys.append(key)
+                counts.append(n * flag)
+                grams.append(points[first[:, None] + np.arange(ORDER)])
+        key, at, back = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        n = np.bincount(back, np.concatenate(counts), minlength=len(key)).astype(np.int64)
+        joined = np.concatenate(grams)[at].astype("<u4").tobytes().decode("utf-32-le")
+        found = pa.array([joined[i : i + ORDER] for i in range(0, len(joined), ORDER)], pa.string())
+        block = pa.array(np.full(len(key), docs["block"][0].as_py() if len(docs) else 0, np.int32))
+        return pa.table({"block": block, "g": found, "n": n})
+
+    return blocks.groupBy("block").cogroup(trusted.groupBy("block")).applyInArrow(counted, "block int, g string, n bigint")
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -127,48 +89,50 @@ def _discounts(counts: DataFrame) -> list[float]:
     return [min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.0), float(i)) for i in (1, 2, 3)]
 
 
-def train_model(docs: DataFrame, text_col: str = "text") -> KneserNey:
-    """The model of all texts in ``docs``. NULL texts count as empty; without any text all characters are equally likely."""
-    counts = {ORDER: saved(count_sequences(docs, text_col), "sequences")}
+def chances(sequences: DataFrame) -> DataFrame:
+    """``(g, p)``: the probability of the last character of each sequence in ``sequences`` (``g``, ``n``) after the others.
+
+    Sequences with a count of 0 are not learned from. If all counts are 0, all
+    characters are equally likely.
+    """
+    counts = {ORDER: saved(sequences.groupBy("g").agg(F.sum("n").alias("n")), "sequences")}
     for order in range(ORDER - 1, 0, -1):  # shorter sequences count by how many different characters precede them
-        tail = F.col("g").bitwiseAND(F.lit((1 << CLASS_BITS * order) - 1))
-        counts[order] = saved(counts[order + 1].groupBy(tail.alias("g")).agg(F.count("*").alias("n")), "sequences")
-    known, backoff = {}, {}
-    shorter = docs.sparkSession.createDataFrame([(0, 1 / (1 << CLASS_BITS))], "tail bigint, shorter double")
+        counts[order] = saved(counts[order + 1].groupBy(F.substring("g", 2, order).alias("g")).agg(F.count_if(F.col("n") > 0).alias("n")), "sequences")
+    found = sequences.sparkSession.createDataFrame([("", 1 / max(counts[1].count(), 1))], "g string, p double")
     for order in range(1, ORDER + 1):
         discounts = _discounts(counts[order])
-        off = F.element_at(F.array(*map(F.lit, discounts)), F.least("n", F.lit(3)).cast("int"))
-        rows = counts[order].select("g", "n", off.alias("off"), F.shiftright("g", CLASS_BITS).alias("context"), F.col("g").bitwiseAND(F.lit((1 << CLASS_BITS * (order - 1)) - 1)).alias("tail"))
-        contexts = rows.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("off") / F.sum("n")).alias("backoff"))
-        chance = (F.col("n") - F.col("off")) / F.col("total") + F.col("backoff") * F.col("shorter")
-        chances = saved(rows.join(contexts, "context").join(shorter, "tail").select("g", chance.alias("p")), "chances")
-        known[order] = _columns(chances)
-        backoff[order] = _columns(contexts.select("context", "backoff"))
-        shorter = chances.select(F.col("g").alias("tail"), F.col("p").alias("shorter"))
-    return KneserNey(known, backoff)
-
-
-def _columns(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Both columns of a table that has a row for each sequence at most."""
-    found = table.toArrow()
-    return found[0].to_numpy().astype(np.uint32), found[1].to_numpy().astype(np.float32)
-
-
-def perplexity(text: str | Column, model: KneserNey) -> Column:
-    """Perplexity by character of a text column, NULL for NULL and empty texts."""
-    held = _Held(model)
-
-    @F.arrow_udf("double")
-    def scored(texts: pa.Array) -> pa.Array:
-        table, found = _table(held.model.name, held), [np.empty(0)]
-        for part in slices(texts):
-            numbers, starts = sequences(part)
-            size = np.diff(starts)
-            mean = text_sums(table[numbers].astype(np.float64), starts) / np.maximum(size, 1)
-            found.append(np.where(size > 0, np.exp(-mean), np.nan))
-        return pa.array(np.concatenate(found), pa.float64(), from_pandas=True)
-
-    return scored(text)
+        off = F.when(F.col("n") == 0, 0.0).otherwise(F.element_at(F.array(*map(F.lit, discounts)), F.greatest(F.least("n", F.lit(3)), F.lit(1)).cast("int")))
+        rows = counts[order].select("g", "n", off.alias("off"), F.substring("g", 1, order - 1).alias("context"), F.substring("g", 2, order - 1).alias("tail"))
+        contexts = rows.where("n > 0").groupBy("context").agg(F.sum("n").alias("total"), (F.sum("off") / F.sum("n")).alias("backoff"))
+        chance = F.coalesce((F.col("n") - F.col("off")) / F.col("total") + F.col("backoff") * F.col("shorter"), F.col("shorter"))
+        shorter = found.select(F.col("g").alias("tail"), F.col("p").alias("shorter"))
+        found = saved(rows.join(contexts, "context", "left").join(shorter, "tail").select("g", chance.alias("p")), "chances")
+    return found
+
+
+def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``(doc_id, lang, perplexity)`` of every row of ``docs``: by character, NULL for NULL and empty texts."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(max(LEAST_BLOCKS, -(-size // BLOCK_BYTES)))).cast("int").alias("block")
+    blocks = docs.select(block, "doc_id", "lang", F.octet_length("text").alias("size"), _packed("text").alias("packed"))
+    sequences = saved(count_sequences(blocks, trusted.select(block, "doc_id")), "block-sequences")
+    known = sequences.join(chances(sequences).hint("shuffle_hash"), "g").select("block", "g", F.log("p").cast("float").alias("log"))
+
+    def scored(docs: pa.Table, known: pa.Table) -> pa.Table:
+        points, _ = code_points(known["g"].combine_chunks())
+        keys, _ = gram_keys(points, np.arange(len(known) + 1) * ORDER, ORDER)
+        order = np.argsort(keys)
+        keys, logs, found = keys[order], known["log"].to_numpy()[order].astype(np.float64), [np.empty(0)]
+        for texts in slices(_unpacked(docs["packed"], docs["size"])):
+            key, starts, _ = _sequences(texts)
+            length = np.diff(starts)
+            distinct, back = np.unique(key, return_inverse=True)
+            mean = text_sums(logs[np.searchsorted(keys, distinct)][back], starts) / np.maximum(length, 1)
+            found.append(np.where(length > 0, np.exp(-mean), np.nan))
+        return docs.select(["doc_id", "lang"]).append_column("perplexity", pa.array(np.concatenate(found), pa.float64(), from_pandas=True))
+
+    schema = StructType([docs.schema["doc_id"], docs.schema["lang"], StructField("perplexity", DoubleType())])
+    return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(scored, schema)
 
 
 def judge(docs: DataFrame, trusted: DataFrame, kept_share: float = KEPT_SHARE) -> DataFrame:
@@ -180,8 +144,7 @@ def judge(docs: DataFrame, trusted: DataFrame, kept_share: float = KEPT_SHARE) -
     """
     # The ids grow with the documents, so they are never broadcast: both sides are dealt by id at every size.
     trusted = trusted.select("doc_id").hint("shuffle_hash")
-    model = train_model(docs.join(trusted, "doc_id", "left_semi"))
-    scored = saved(docs.select("doc_id", "lang", perplexity("text", model).alias("perplexity")), "perplexities")
+    scored = saved(perplexities(docs, trusted), "perplexities")
     known = scored.join(trusted, "doc_id", "left_semi")
     limits = known.where("lang is not null").groupBy("lang").agg(F.percentile_approx("perplexity", kept_share, F.lit(10_000)).alias("own"))
     common = known.agg(F.percentile_approx("perplexity", kept_share, F.lit(10_000))).first()[0]

@@ -1,5 +1,6 @@
 """Each corpus operator against a plain version of its rule, on small rows made up for the test."""
 
+import itertools
 import os
 import re
 import zlib
@@ -168,12 +169,27 @@ def test_language_of_unseen_words(spark):
 
 
 def test_language_model_sums_to_one(spark, odd):
-    chances = np.exp(quality.train_model(odd).logs().astype(float)).reshape(-1, 64).sum(1)
-    assert np.allclose(chances, 1, atol=1e-4)
+    draw = np.random.default_rng(6)
+    every = ["".join(x) for x in itertools.product("aжb", repeat=quality.ORDER)]
+    rows = [(g, int(n)) for g, n in zip(every, draw.integers(0, 6, len(every)) * draw.integers(0, 2, len(every)))]
+    for counts in (rows, [(g, 0) for g in every]):
+        found = quality.chances(spark.createDataFrame(counts, "g string, n long")).toPandas()
+        assert len(found) == len(every) and np.allclose(found.groupby(found["g"].str[:-1])["p"].sum(), 1)
     judged = quality.judge(odd, odd.where("doc_id > 5").select("doc_id")).toPandas().set_index("doc_id")
     assert len(judged) == odd.count() and not judged.loc[[0, 1], "kept"].any()
 
 
+def test_quality_tells_letters_of_every_script_apart(spark):
+    draw = np.random.default_rng(7)
+    words = "кот сидел на окне пока семь серых птиц пели свои старые песни над тихой рекой".split()
+    good = [" ".join(draw.choice(words, 60)) for _ in range(40)]
+    # Junk made up for the test: every letter is replaced by the one six places on.
+    junk = ["".join(chr(ord(x) + 6) if x > "z" else x for x in text) for text in good[:5]]
+    docs = made_up_docs(spark, good + junk)
+    judged = quality.judge(docs, docs.where("doc_id < 40").select("doc_id")).toPandas().set_index("doc_id").sort_index()
+    assert judged.loc[:39, "kept"].mean() > 0.9 and not judged.loc[40:, "kept"].any()
+
+
 def test_neighbours_find_nearly_all(spark):
     draw = np.random.default_rng(4)
     vectors = draw.standard_normal((1500, 12)).astype(np.float32)
