@@ -13,37 +13,60 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from booking_analytics.llm.storage import corpus_table
 from booking_analytics.llm.words import code_points, gram_keys, slices, split
 
-#: Documents, at most about so many, whose words the model learns from.
+#: Documents of each language, at most about so many, whose words the model learns from.
 TRAINING_DOCS = 20_000
-#: The model's size: (language, word) and (language, n-gram) pairs with the highest counts.
+#: The model's size: each language's most frequent words and n-grams, about so many.
 KNOWN_WORDS, KNOWN_GRAMS = 100_000, 50_000
 LONGEST_GRAM = 4
+#: Letters whose n-grams are listed at once; words of scripts without spaces can be as long as a paragraph.
+PIECE = 100
 UNDETERMINED = "und"
 _NO_LETTERS = r"[^\p{L}]+"
 
 
+@dataclass
+class Logs:
+    """Log frequencies of entries in the languages that know them: those of entry ``i`` are at ``starts[i]:starts[i + 1]``.
+
+    All other languages have ``least``, so that none gains by knowing little.
+    """
+
+    starts: np.ndarray
+    columns: np.ndarray
+    logs: np.ndarray
+    least: float
+
+    def sums(self, entries: np.ndarray, owner: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+        """Sums of the entries' log frequencies by owner (rows) and language (columns)."""
+        size = self.starts[entries + 1] - self.starts[entries]
+        at = np.repeat(self.starts[entries] - np.cumsum(size) + size, size) + np.arange(size.sum())
+        cell = np.repeat(owner, size) * shape[1] + self.columns[at]
+        more = np.bincount(cell, self.logs[at] - self.least, minlength=shape[0] * shape[1]).reshape(shape)
+        return more + self.least * np.bincount(owner, minlength=shape[0])[:, None]
+
+
 @dataclass
 class LanguageModel:
-    """Log frequencies by language (columns), of words and of n-grams (rows, by sorted key)."""
+    """Log frequencies by language, of words and of n-grams (by sorted key)."""
 
     languages: list[str]
     words: pa.Array
-    word_logs: np.ndarray
+    word_logs: Logs
     gram_keys: dict[int, np.ndarray]
-    gram_logs: dict[int, np.ndarray]
+    gram_logs: dict[int, Logs]
 
     def word_scores(self, words: pa.Array) -> np.ndarray:
         """A row of log frequencies for each of ``words``: lower-case letters only, not empty."""
         known = pc.index_in(words, value_set=self.words)
         scores = np.zeros((len(words), len(self.languages)), np.float32)
         seen = pc.is_valid(known).to_numpy(zero_copy_only=False)
-        scores[seen] = self.word_logs[known.drop_null().to_numpy()]
+        scores[seen] = self.word_logs.sums(known.drop_null().to_numpy(), np.arange(seen.sum()), (seen.sum(), len(self.languages)))
         rest = np.flatnonzero(~seen)
         for n in range(LONGEST_GRAM, 0, -1):
             if not len(rest):
@@ -53,9 +76,8 @@ class LanguageModel:
             at = np.minimum(np.searchsorted(self.gram_keys[n], keys), max(len(self.gram_keys[n]) - 1, 0))
             hit = self.gram_keys[n][at] == keys if len(self.gram_keys[n]) else np.zeros(len(keys), bool)
             count = np.bincount(owner[hit], minlength=len(rest))
-            for column in range(len(self.languages)):
-                total = np.bincount(owner[hit], self.gram_logs[n][at[hit], column], minlength=len(rest))
-                scores[rest, column] = total / np.maximum(count, 1)
+            total = self.gram_logs[n].sums(at[hit], owner[hit], (len(rest), len(self.languages)))
+            scores[rest] = total / np.maximum(count, 1)[:, None]
             rest = rest[count == 0]
         return scores
 
@@ -73,22 +95,33 @@ class LanguageModel:
         return names, np.where(some, (odds / odds.sum(1, keepdims=True)).max(1), 0.0)
 
 
-def _logs(counts, by: str, languages: list[str]):
-    """Log frequencies of a pandas table of counts: a row for each value of ``by``, a column for each language."""
-    table = counts.pivot_table(index=by, columns="lang", values="n", aggfunc="sum", fill_value=0).reindex(columns=languages, fill_value=0)
-    smooth = table + 0.5
-    return np.log(smooth / smooth.sum())
+def _logs(keys: np.ndarray, columns: np.ndarray, n: np.ndarray, width: int) -> tuple[np.ndarray, Logs]:
+    """The distinct ``keys``, sorted, and their log frequencies from counts ``n`` by key and language."""
+    order = np.argsort(keys, kind="stable")
+    distinct, starts = np.unique(keys[order], return_index=True)
+    total = np.bincount(columns, n, minlength=width) + 0.5 * len(distinct)
+    logs = np.log((n + 0.5) / total[columns])[order].astype(np.float32)
+    return distinct, Logs(np.append(starts, len(keys)), columns[order].astype(np.int32), logs, float(np.log(0.5 / max(total.max(), 1))))
+
+
+def _most_frequent(counts: DataFrame, entry: str, limit: int) -> DataFrame:
+    """About ``limit`` rows of each language with the highest ``n``; a hash decides between equal counts."""
+    sizes = counts.groupBy("lang", "n").agg(F.count("*").alias("size"))
+    before = F.sum("size").over(Window.partitionBy("lang").orderBy(F.desc("n"))) - F.col("size")
+    shares = sizes.select("lang", "n", ((limit - before) / F.col("size")).alias("share")).where("share > 0")
+    return counts.join(F.broadcast(shares), ["lang", "n"]).where(F.pmod(F.xxhash64(entry), F.lit(1 << 20)) < F.col("share") * (1 << 20)).select("lang", entry, "n")
 
 
 def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", max_docs: int = TRAINING_DOCS) -> LanguageModel | None:
     """A model of the languages in ``docs``, or None if no row has both a text and a language.
 
-    Learns from about ``max_docs`` rows, chosen by a hash of their id. The word
-    and n-gram counts are made by Spark; only the most frequent come back.
+    Learns from about ``max_docs`` rows of each language, chosen by a hash of
+    their id, and from all rows of a language that has no more. The word and
+    n-gram counts are made by Spark; only each language's most frequent come back.
     """
     labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
-    rate = min(1.0, max_docs / max(labelled.count(), 1))
-    sample = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < rate * (1 << 20))
+    rates = labelled.groupBy("lang").agg((max_docs / F.count("*")).alias("rate"))
+    sample = labelled.join(F.broadcast(rates), "lang").where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < F.col("rate") * (1 << 20))
     raw = sample.select("lang", F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
     words = (
         raw.select("lang", F.regexp_replace("word", _NO_LETTERS, "").alias("word"), "n")
@@ -98,30 +131,39 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .cache()
     )
     marked = F.concat(F.lit("<"), "word", F.lit(">"))
+    # A piece holds the n-grams that begin in its first PIECE letters, so each is counted once.
+    pieces = F.transform(F.sequence(F.lit(1), F.length(marked), F.lit(PIECE)), lambda i: F.substring(marked, i, F.lit(PIECE + LONGEST_GRAM - 1)))
+    size = F.length("piece")
     runs = [
-        F.transform(F.sequence(F.lit(1), F.length(marked) - n + 1), lambda i, n=n: F.substring(marked, i, F.lit(n)))
+        F.when(size >= n, F.transform(F.sequence(F.lit(1), F.least(size - n + 1, F.lit(PIECE))), lambda i, n=n: F.substring("piece", i, F.lit(n)))).otherwise(F.array())
         for n in range(1, LONGEST_GRAM + 1)
     ]
     grams = (
-        words.where(F.length("word") < 100)
-        .select("lang", "n", F.explode(F.concat(*(F.when(F.length(marked) >= n, run).otherwise(F.array()) for n, run in enumerate(runs, 1)))).alias("gram"))
+        words.select("lang", "n", F.explode(pieces).alias("piece"))
+        .select("lang", "n", F.explode(F.concat(*runs)).alias("gram"))
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
+        .cache()
     )
-    top_words = words.orderBy(F.desc("n"), "lang", "word").limit(KNOWN_WORDS).toPandas()
-    top_grams = grams.orderBy(F.desc("n"), "lang", "gram").limit(KNOWN_GRAMS).toPandas()
+    top_words = _most_frequent(words, "word", KNOWN_WORDS).toPandas()
+    top_grams = _most_frequent(grams, "gram", KNOWN_GRAMS).toPandas()
+    grams.unpersist()
     words.unpersist()
     if top_words.empty:
         return None
     languages = sorted(top_words["lang"].unique())
-    word_logs = _logs(top_words, "word", languages)
-    keys, logs = {}, {}
+    column = {lang: i for i, lang in enumerate(languages)}
+
+    def logs(table, keys):
+        return _logs(keys, table["lang"].map(column).to_numpy(np.int64), table["n"].to_numpy(np.float64), len(languages))
+
+    known = pa.array(top_words["word"], pa.string()).dictionary_encode()
+    _, word_logs = logs(top_words, known.indices.to_numpy())
+    keys, gram_logs = {}, {}
     for n in range(1, LONGEST_GRAM + 1):
-        table = _logs(top_grams[top_grams["gram"].str.len() == n], "gram", languages)
-        key, _ = gram_keys(*code_points(pa.array(table.index, pa.string())), n)
-        order = np.argsort(key)
-        keys[n], logs[n] = key[order], table.to_numpy(np.float32)[order]
-    return LanguageModel(languages, pa.array(word_logs.index, pa.string()), word_logs.to_numpy(np.float32), keys, logs)
+        table = top_grams[top_grams["gram"].str.len() == n]
+        keys[n], gram_logs[n] = logs(table, gram_keys(*code_points(pa.array(table["gram"], pa.string())), n)[0])
+    return LanguageModel(languages, known.dictionary, word_logs, keys, gram_logs)
 
 
 def with_language(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:

@@ -168,6 +168,23 @@ def test_language_of_unseen_words(spark):
     assert language.learn_languages(spark.createDataFrame([], "doc_id long, text string, lang string")) is None
 
 
+def test_rare_languages_are_learned(spark):
+    texts = [("the dog and the cat were playing", "en")] * 2000 + [("koira ja kissa leikkivät pihalla", "fi")] * 2
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "doc_id long, text string, lang string")
+    names, _ = language.learn_languages(docs, max_docs=20).predict(pa.array(["kissa ja koira", "the cat"]))
+    assert names.tolist() == ["fi", "en"]
+
+
+def test_languages_without_spaces_are_learned(spark):
+    draw = np.random.default_rng(8)
+    letters = {"ja": list("のはをにがでとしたるいこれあり"), "zh": list("的是不了在人有我他这中大来上国")}
+    # Unbroken texts made up for the test from frequent letters.
+    rows = [(i, "".join(draw.choice(letters[lang], 400)), lang) for i, lang in enumerate(["ja", "zh"] * 10)]
+    model = language.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    names, scores = model.predict(pa.array(["".join(draw.choice(letters[lang], 150)) for lang in ("zh", "ja", "zh")]))
+    assert names.tolist() == ["zh", "ja", "zh"] and (scores > 0.5).all()
+
+
 def test_language_model_sums_to_one(spark, odd):
     draw = np.random.default_rng(6)
     every = ["".join(x) for x in itertools.product("aжb", repeat=quality.ORDER)]
