@@ -191,7 +191,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_language(docs.select("doc_id", "held_out", "text"), model).select("doc_id", "held_out", "language.*")
 
 
-def in_known_language(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose language is found with a probability of at least ``min_score``."""
+def in_known_language(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose language can be told, however close the next one comes."""
     found = with_language(docs, learn_languages(docs))
-    return found.where(F.col("language.score") >= min_score).select(docs.columns)
+    return found.where(F.col("language.lang_pred") != UNDETERMINED).select(docs.columns)

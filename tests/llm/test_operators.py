@@ -185,6 +185,12 @@ def test_languages_without_spaces_are_learned(spark):
     assert names.tolist() == ["zh", "ja", "zh"] and (scores > 0.5).all()
 
 
+def test_words_of_several_languages_stay(spark):
+    rows = [(i, "taxi", lang) for i, lang in enumerate(["de", "en", "fr"])] + [(3, "12 !!", "en"), (4, None, "en")]
+    kept = language.in_known_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2]
+
+
 def test_language_model_sums_to_one(spark, odd):
     draw = np.random.default_rng(6)
     every = ["".join(x) for x in itertools.product("aжb", repeat=quality.ORDER)]
