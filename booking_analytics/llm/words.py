@@ -49,9 +49,10 @@ def slices(texts: pa.Array, limit: int = SLICE) -> Iterator[pa.Array]:
         at = end
 
 
-def split(texts: pa.Array, pattern: str | None = None) -> Words:
-    """Words of ``texts`` (no NULLs) between white space, or between copies of ``pattern``."""
-    lists = pc.split_pattern(texts, pattern) if pattern else pc.utf8_split_whitespace(texts)
+def split(texts: pa.Array, pattern: str | None = None, ascii_only: bool = False) -> Words:
+    """Words of ``texts`` (no NULLs) between white space (of ASCII, if ``ascii_only``), or between copies of ``pattern``."""
+    at_space = pc.ascii_split_whitespace if ascii_only else pc.utf8_split_whitespace
+    lists = pc.split_pattern(texts, pattern) if pattern else at_space(texts)
     flat = lists.flatten().dictionary_encode()
     starts, codes = lists.offsets.to_numpy().astype(np.int64), flat.indices.to_numpy()
     starts = starts - starts[0]
