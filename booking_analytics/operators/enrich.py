@@ -2,9 +2,10 @@
 
 Each ``with_*`` function left-joins one group of lookups onto a bookings frame
 and adds its report columns, so a missing match never drops a booking. Fixed
-dimensions arrive already hinted for broadcast (see :func:`report_dimensions`);
-the three growing ones (holders, relatives, addresses) are shuffle-joined with
-never-matching keys spread, because member id 0 alone covers most bookings.
+dimensions are small enough for Spark to broadcast (see :func:`report_dimensions`).
+The three growing ones (holders, relatives, addresses) may be shuffled, so they
+are first cut down to the rows that the bookings need, and never-matching keys
+are spread, because member id 0 alone covers most bookings.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from booking_analytics.functions import columns as C
 from booking_analytics.functions import labels
 from booking_analytics.operators.bookings import BOOKING_KEY
-from booking_analytics.operators.lookups import lookup, spread_lookup
+from booking_analytics.operators.lookups import lookup, rows_needed, spread_lookup
 from booking_analytics.operators.promos import promocode_resolution
 from booking_analytics.operators.test_lists import catalogue_names
 from booking_analytics.sources.tables import BookingTables
@@ -254,18 +255,26 @@ def enrich(
     brand: str = labels.DEFAULT_BRAND,
     dims: dict[str, DataFrame] | None = None,
     keep: tuple[str, ...] = (),
+    chosen: DataFrame | None = None,
 ) -> DataFrame:
     """All report columns for bookings that already carry ``tests``/``tests_type``.
 
-    ``bookings`` holds one row per (source, id, *keep). Fixed lookups are
-    broadcast; the growing ones look up narrow key projections and join their
-    results back on that key. Returns ``source``, the ``keep`` columns, then
+    ``bookings`` holds one row per (source, id, *keep). The growing tables look up
+    narrow key projections and join their results back on that key. If
+    ``bookings`` is a small part of all bookings, ``chosen`` names the frame it was
+    made from, the closer to the scan the better; holders, relatives and
+    addresses that occur in none of its rows are then left out early. Returns ``source``, the ``keep`` columns, then
     the 31 report columns. ``as_of`` may be a column (one run date per row).
     """
     dims = dims if dims is not None else report_dimensions(tables)
     key = ["source", "id", *keep]
-    people = patient_lookup(bookings, tables.customers, tables.customer_family_members, key)
-    places = address_lookup(bookings, tables.customer_addresses, key)
+    holders, relatives, addresses = tables.customers, tables.customer_family_members, tables.customer_addresses
+    if chosen is not None:
+        holders = rows_needed(holders, chosen, "customer_id")
+        relatives = rows_needed(relatives, chosen.where(~C.is_holder_patient(F.col("family_member_id"))), "family_member_id")
+        addresses = rows_needed(addresses, chosen, "address_id")
+    people = patient_lookup(bookings, holders, relatives, key)
+    places = address_lookup(bookings, addresses, key)
     promos, phlebos, manages = dims["promos"], dims["phlebos"], dims["manages"]
     labs_, cities = dims["labs"], dims["cities"]
     out = (

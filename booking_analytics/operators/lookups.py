@@ -1,7 +1,7 @@
 """Join helpers for dimension lookups.
 
 Spark broadcasts a dimension if its size in bytes allows, and shuffles it
-otherwise. In a shuffle, fact rows whose key can never match (NULL, or a
+otherwise. Of a growing dimension only the rows that are looked up take part. In a shuffle, fact rows whose key can never match (NULL, or a
 sentinel such as the "patient is the holder" member id 0) would all hash to one
 partition. Their join key is replaced by a near-unique negative hash, so they
 spread over every partition, and a flag in the join condition stops them from
@@ -47,6 +47,17 @@ def spread_lookup(
     return left.join(right, condition, "left").drop(key_col, ok_col, dim_col)
 
 
+def rows_needed(dim: DataFrame, facts: DataFrame, fact_key: str, dim_key: str = "id") -> DataFrame:
+    """The rows of ``dim`` whose key some row of ``facts`` holds, for a growing lookup of which few rows are needed.
+
+    A small set of keys is broadcast, so only those rows of ``dim`` are shuffled
+    for the lookup. A larger one is joined by shuffle; where ``facts`` is a filtered
+    scan, Spark first thins out a large ``dim`` with a Bloom filter of its keys.
+    """
+    keys = facts.where(F.col(fact_key).isNotNull()).select(F.col(fact_key).alias(dim_key))
+    return dim.join(keys, dim_key, "left_semi")
+
+
 def lookup(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str = "id") -> DataFrame:
     """Left-join a dimension unique on ``dim_key``; the key column of ``dim`` is dropped."""
     return spread_lookup(facts, dim, F.col(fact_key), facts.columns, dim_key=dim_key)

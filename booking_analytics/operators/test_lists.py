@@ -25,7 +25,7 @@ def resolve_lines(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     Lines with a NULL or unknown test id drop out here: they contribute
     nothing to either list. ``catalogue`` is the output of
-    :func:`catalogue_names`, usually already hinted for broadcast.
+    :func:`catalogue_names`.
     """
     return lines.join(catalogue, lines["test_id"] == catalogue["id"], "inner").select(
         "source", "booking_id", "test_id", "test_name", "test_type"

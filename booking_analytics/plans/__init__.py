@@ -10,13 +10,21 @@ _SQL_PACKAGES = (
     "booking_analytics.streaming",
 )
 
+#: Jobs that return the rows of another one, by a way of their own: read back from a snapshot, or streamed to the end.
+SAME_ROWS = {
+    "snapshot_roundtrip": "report_display",
+    "booking_report_stream": "booking_report",
+    "booking_enrichment_stream": "full_history_report",
+}
+
 
 def reference_sql(name: str) -> str:
-    """Text of the DuckDB reference query ``<name>.sql`` kept beside a job's code.
+    """Text of the DuckDB reference query of a job, kept beside its code as ``<name>.sql``.
 
     Each one states, in plain SQL over the raw tables, what the job returns; the
     tests compare the Spark job with it.
     """
+    name = SAME_ROWS.get(name, name)
     for package in _SQL_PACKAGES:
         path = resources.files(package).joinpath(f"{name}.sql")
         if path.is_file():
@@ -25,7 +33,7 @@ def reference_sql(name: str) -> str:
 
 
 def reference_sql_names() -> list[str]:
-    names = []
+    names = list(SAME_ROWS)
     for package in _SQL_PACKAGES:
         for entry in resources.files(package).iterdir():
             if entry.name.endswith(".sql"):

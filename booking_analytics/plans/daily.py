@@ -4,7 +4,7 @@ Every aggregate is a single ``groupBy`` with partial aggregation before its
 shuffle, so a hot group (one lab, one channel, one test) is combined inside
 each task first. Distinct counts of booking ids are computed by grouping on
 (group, id) first, which Spark splits across tasks, and never by collecting
-ids into one set. Lookups into fixed tables are size-checked broadcasts.
+ids into one set. Spark broadcasts the fixed lookup tables by their size.
 """
 
 from __future__ import annotations

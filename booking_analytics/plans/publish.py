@@ -152,7 +152,7 @@ def backfill_rows(
     bookings = distinct_bookings(dated).withColumn("run_date", F.explode(run_dates))
     dims = report_dimensions(tables)
     with_tests = bookings_with_tests(tables, bookings, restrict_lines=True, names=dims["catalogue"])
-    rows = enrich(with_tests, tables, F.col("run_date"), brand, dims, keep=("run_date",))
+    rows = enrich(with_tests, tables, F.col("run_date"), brand, dims, keep=("run_date",), chosen=dated)
     return rows.select("run_date", "source", *REPORT_COLUMNS)
 
 

@@ -2,18 +2,21 @@
 
 Layout of a target folder::
 
-    <target>/snapshots/<run_id>/part-*.csv    one snapshot per refresh
-    <target>/_published/<run_id>/part-*.json  commit marker, written last
+    <target>/snapshots/<run_id>/00-header/part-*.csv   the header line
+    <target>/snapshots/<run_id>/rows/part-*.csv        the rows of one refresh
+    <target>/_published/<run_id>/part-*.json           commit marker, written last
 
 A refresh writes its rows under a new ``run_id`` and only then writes the
 marker, so a reader that follows the newest marker sees either the complete
 earlier snapshot or the complete new one, never a partial write. A stopped
 refresh leaves a snapshot folder without a marker, which no reader follows.
-Earlier snapshots are never deleted by a refresh: they are simply no longer
-published.
+The published snapshot holds nothing from earlier refreshes. Their folders are no
+longer published and stay until an operator removes them, so that a reader who
+began before the switch can finish.
 
-The first part file holds the header line and nothing else; the others hold the
-rows. Joined in name order, the parts are one CSV file in publication order.
+The header and the rows are written apart, so neither depends on how the rows
+are partitioned. Joined in path order, the parts are one CSV file in publication
+order.
 Fields are quoted as needed, so any CSV reader sees each cell exactly: spaces,
 commas, quotes, newlines and empty strings survive. Readers follow the snapshot
 that was committed last, whichever refresh started first.
@@ -86,8 +89,8 @@ CSV_READ_OPTIONS = {
     "mode": "FAILFAST",
 }
 
-#: How the name of the part file that holds the header line starts.
-HEADER_PART = "part-00000-"
+#: Folders of a snapshot; the header's comes first.
+HEADER_FOLDER, ROWS_FOLDER = "00-header", "rows"
 
 _MARKER_SCHEMA = "run_id string, rows_written bigint, published_at string"
 
@@ -119,9 +122,9 @@ def write_snapshot(display: DataFrame, target: str, run_id: str, headers: list[s
         raise ValueError(f"{len(headers)} headers for {len(display.columns)} columns")
     observation = Observation("snapshot_rows")
     observed = display.toDF(*headers).observe(observation, F.count(F.lit(1)).alias("rows"))
-    # A union keeps the order of its sides' partitions, so the header's is written as the first part.
     header = display.sparkSession.range(0, 1, 1, 1).select(*[F.lit(h).alias(h) for h in headers])
-    header.union(observed).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(snapshot_path(target, run_id))
+    for part, folder in ((header, HEADER_FOLDER), (observed, ROWS_FOLDER)):
+        part.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(f"{snapshot_path(target, run_id)}/{folder}")
     return int(observation.get.get("rows", 0))
 
 
@@ -173,13 +176,12 @@ def read_snapshot(
     """
     marker = latest_marker(spark, target)
     schema = T.StructType([T.StructField(h, T.StringType(), True) for h in headers])
-    rows = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(snapshot_path(target, marker["run_id"]))
+    rows = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(f"{snapshot_path(target, marker['run_id'])}/{ROWS_FOLDER}")
     names = columns or headers
-    return rows.where(~F.col("_metadata.file_name").startswith(HEADER_PART)).select(*[F.coalesce(F.col(f"`{h}`"), F.lit("")).alias(n) for h, n in zip(headers, names)])
+    return rows.select(*[F.coalesce(F.col(f"`{h}`"), F.lit("")).alias(n) for h, n in zip(headers, names)])
 
 
 def read_header(spark: SparkSession, target: str) -> list[str]:
     """Header line of the published snapshot, as the CSV reader parses it."""
     marker = latest_marker(spark, target)
-    parts = f"{snapshot_path(target, marker['run_id'])}/{HEADER_PART}*"
-    return list(spark.read.options(**CSV_READ_OPTIONS).csv(parts).first())
+    return list(spark.read.options(**CSV_READ_OPTIONS).csv(f"{snapshot_path(target, marker['run_id'])}/{HEADER_FOLDER}").first())

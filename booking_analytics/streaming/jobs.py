@@ -10,14 +10,16 @@ changes nothing. No watermark is set: no key ever closes, so no late row is
 dropped.
 
 Each micro-batch's updated keys are enriched with the static lookups (the
-same code as the batch report) and landed in a :class:`Changelog`; the
-result is the latest row per key. The stream's progress and state live in
-its checkpoint, so a restart resumes without loss or repeats.
+same code as the batch report) and appended to a result table with the number
+of their batch; the result is the latest row of each key. The stream's progress
+and state live in its checkpoint, so a restart resumes without loss. A batch
+that is written again after a failure holds the same rows, which changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,15 +33,17 @@ from booking_analytics.operators.test_lists import catalogue_names, folded_pair,
 from booking_analytics.settings import DEFAULT_BRAND, DEFAULT_RUN_DATE
 from booking_analytics.sources.schemas import BOOKINGS, TABLE_SCHEMAS
 from booking_analytics.sources.tables import BookingTables, table_path
-from booking_analytics.streaming.changelog import Changelog
 
 KEY = ["source", "id"]
-
-# Batches a result changelog may hold outside its base before a run compacts it.
-COMPACT_AFTER_BATCHES = 50
+BATCH = "batch_id"
 BOOKING_FIELDS = [f for f in BOOKINGS.fields if f.name not in KEY]
 _PAIR = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.StringType())])
 _BOOKING = T.StructType(BOOKING_FIELDS)
+Step = Callable[[DataFrame], DataFrame]
+
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -96,22 +100,48 @@ def with_lists(state: DataFrame) -> DataFrame:
     return with_joined_lists(keyed, {"tests": "names", "tests_type": "types"})
 
 
-def run_to_end(stream: DataFrame, sink, checkpoint: str, changelog: Changelog | None = None) -> None:
-    """Process every file available now, in batches, then stop.
+def run_to_end(stream: DataFrame, work_dir: str, key: list[str], finish: Step = unchanged, look_up: Step = unchanged) -> DataFrame:
+    """Process every file available now, in batches, then stop; return the latest row of each ``key``.
 
-    Afterwards the result ``changelog`` is compacted once enough batches have
-    piled up, so reading the result stays short however long the stream lives.
+    ``finish`` turns a batch's updated keys into rows, and ``look_up``, which may
+    read them several times, into result rows.
     """
+    results = f"{work_dir}/result"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = finish(batch)
+        if look_up is not unchanged:
+            rows.persist()
+        try:
+            append_batch(look_up(rows), results, batch_id)
+        finally:
+            rows.unpersist()
+
     query = (
         stream.writeStream.outputMode("update")
         .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    if changelog is not None:
-        changelog.compact_if(stream.sparkSession, COMPACT_AFTER_BATCHES)
+    empty = stream.sparkSession.createDataFrame([], stream.schema)
+    return latest_rows(stream.sparkSession, results, key, look_up(finish(empty)).schema)
+
+
+def append_batch(rows: DataFrame, results: str, batch_id: int) -> None:
+    """Append one batch's result rows to the table ``results``."""
+    rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(results)
+
+
+def latest_rows(spark: SparkSession, results: str, key: list[str], schema: T.StructType) -> DataFrame:
+    """The row of each ``key`` from the last batch that touched it; none if no batch was written yet."""
+    stored = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+    spark.createDataFrame([], stored).write.mode("ignore").parquet(results)
+    values = [name for name in schema.fieldNames() if name not in key]
+    latest = F.max_by(F.struct(*values), BATCH).alias("latest")
+    rows = spark.read.schema(stored).parquet(results).groupBy(*key).agg(latest)
+    return rows.select(*key, "latest.*").select(*schema.fieldNames())
 
 
 def _work_dir(spark: SparkSession, name: str, work_dir: str | None) -> str:
@@ -124,20 +154,6 @@ def _catalogue(t: BookingTables) -> DataFrame:
     return catalogue_names(t.lab_tests)
 
 
-def _report_schema(spark: SparkSession, t: BookingTables, dims: dict[str, DataFrame]) -> T.StructType:
-    """Schema of the enriched rows: source plus the 31 report columns."""
-    sample = enrich(
-        spark.createDataFrame([], T.StructType(
-            [T.StructField("source", T.StringType()), T.StructField("id", T.LongType()), *BOOKING_FIELDS,
-             T.StructField("tests", T.StringType()), T.StructField("tests_type", T.StringType())]
-        )),
-        t,
-        DEFAULT_RUN_DATE,
-        dims=dims,
-    )
-    return sample.schema
-
-
 def stream_report(
     spark: SparkSession,
     tables_dir: str,
@@ -146,8 +162,8 @@ def stream_report(
     brand: str,
     windowed: bool,
     files_per_batch: int | None = None,
-) -> Changelog:
-    """Run the enrichment stream to the end of the available files; return its changelog."""
+) -> DataFrame:
+    """Run the enrichment stream to the end of the available files; return source and the report columns."""
     t = BookingTables.from_parquet(spark, tables_dir)
     dims = report_dimensions(t)
     bookings = stream_table(spark, tables_dir, "bookings", files_per_batch)
@@ -155,19 +171,15 @@ def stream_report(
         bookings = bookings.where(window_filter(as_of))
     lines = stream_table(spark, tables_dir, "booking_tests", files_per_batch)
     state = booking_state(bookings, lines, dims["catalogue"])
-    changelog = Changelog(f"{work_dir}/result", KEY, _report_schema(spark, t, dims))
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        # The enrichment reads the batch three times (row, patient and address
-        # lookups); keep the batch's rows once instead of re-running its plan.
-        rows = with_lists(batch).select(*KEY, "booking.*", "tests", "tests_type").persist()
-        try:
-            changelog.write(enrich(rows, t, as_of, brand, dims), batch_id)
-        finally:
-            rows.unpersist()
+    def finish(batch: DataFrame) -> DataFrame:
+        return with_lists(batch).select(*KEY, "booking.*", "tests", "tests_type")
 
-    run_to_end(state, sink, f"{work_dir}/checkpoint", changelog)
-    return changelog
+    def look_up(rows: DataFrame) -> DataFrame:
+        # Without the window a batch may name most people, who are then looked up in the whole tables.
+        return enrich(rows, t, as_of, brand, dims, chosen=rows if windowed else None)
+
+    return run_to_end(state, work_dir, KEY, finish, look_up)
 
 
 def booking_report_stream(
@@ -180,10 +192,9 @@ def booking_report_stream(
 ) -> DataFrame:
     """The run-window report kept current as bookings and lines stream in."""
     work = _work_dir(spark, "booking_report_stream", work_dir)
-    changelog = stream_report(spark, tables_dir, work, as_of, brand, True, files_per_batch)
     from booking_analytics.plans.report import ordered
 
-    return ordered(changelog.current(spark)).select(*REPORT_COLUMNS)
+    return ordered(stream_report(spark, tables_dir, work, as_of, brand, True, files_per_batch)).select(*REPORT_COLUMNS)
 
 
 def booking_enrichment_stream(
@@ -196,8 +207,7 @@ def booking_enrichment_stream(
 ) -> DataFrame:
     """Every booking enriched with the report columns as it streams in, whole history."""
     work = _work_dir(spark, "booking_enrichment_stream", work_dir)
-    changelog = stream_report(spark, tables_dir, work, as_of, brand, False, files_per_batch)
-    return changelog.current(spark).select("source", *REPORT_COLUMNS)
+    return stream_report(spark, tables_dir, work, as_of, brand, False, files_per_batch)
 
 
 def test_lists_stream(
@@ -212,17 +222,7 @@ def test_lists_stream(
     bookings = stream_table(spark, tables_dir, "bookings", files_per_batch)
     lines = stream_table(spark, tables_dir, "booking_tests", files_per_batch)
     state = booking_state(bookings, lines, _catalogue(t), carry_booking=False)
-    schema = T.StructType(
-        [T.StructField("source", T.StringType()), T.StructField("id", T.LongType()),
-         T.StructField("tests", T.StringType()), T.StructField("tests_type", T.StringType())]
-    )
-    changelog = Changelog(f"{work}/result", KEY, schema)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        changelog.write(with_lists(batch).drop("booking"), batch_id)
-
-    run_to_end(state, sink, f"{work}/checkpoint", changelog)
-    return changelog.current(spark)
+    return run_to_end(state, work, KEY, lambda batch: with_lists(batch).drop("booking"))
 
 
 def slot_load_stream(
@@ -250,11 +250,4 @@ def slot_load_stream(
         .groupBy("booking_date", "city_name", "slot")
         .agg(F.count(F.lit(1)).cast("bigint").alias("bookings"))
     )
-    key = ["booking_date", "city_name", "slot"]
-    schema = T.StructType(
-        [T.StructField("booking_date", T.DateType()), T.StructField("city_name", T.StringType()),
-         T.StructField("slot", T.StringType()), T.StructField("bookings", T.LongType())]
-    )
-    changelog = Changelog(f"{work}/result", key, schema)
-    run_to_end(counts, changelog.write, f"{work}/checkpoint", changelog)
-    return changelog.current(spark)
+    return run_to_end(counts, work, ["booking_date", "city_name", "slot"])

@@ -23,13 +23,13 @@ def test_refresh_command_publishes_a_snapshot(scratch):
     )
     result = json.loads(out.stdout.strip().splitlines()[-1])
     assert result["as_of"] == "2024-06-15" and result["rows_written"] > 0
-    parts = sorted(glob.glob(os.path.join(target, "snapshots", "*", "part-*.csv")))
-    dates = []
+    parts = sorted(glob.glob(os.path.join(target, "snapshots", "*", "*", "part-*.csv")))
+    lines = []
     for part in parts:
         with open(part, newline="", encoding="utf-8") as f:
-            lines = list(csv.reader(f))
-        assert lines[0] == DISPLAY_HEADERS
-        dates += [row[1] for row in lines[1:]]
+            lines += csv.reader(f)
+    assert lines[0] == DISPLAY_HEADERS
+    dates = [row[1] for row in lines[1:]]
     assert len(dates) == result["rows_written"]
     assert dates == sorted(dates), "parts read in name order give the publication order"
     assert len(glob.glob(os.path.join(target, "_published", "*"))) == 1

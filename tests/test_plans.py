@@ -68,3 +68,9 @@ def test_shuffle_joins_of_growing_tables_give_the_same_rows(spark, no_auto_broad
     text = formatted(df)
     assert "SortMergeJoin" in text and "__lookup_ok" in text
     assert_same_rows(df, path, reference_sql(name))
+
+
+def test_growing_lookups_are_cut_down_first(spark):
+    text = formatted(report.booking_report(spark, sf_dir("sf0.01")))
+    assert text.count("LeftSemi") >= 4  # test lines, holders, relatives and addresses
+    assert "LeftSemi" not in formatted(report.full_history_report(spark, sf_dir("sf0.01")))

@@ -25,7 +25,7 @@ def frame(spark, rows):
 
 def published_files(target, spark):
     run_id = snapshot.latest_marker(spark, target)["run_id"]
-    return sorted(glob.glob(os.path.join(snapshot.snapshot_path(target, run_id), "part-*.csv")))
+    return sorted(glob.glob(os.path.join(snapshot.snapshot_path(target, run_id), "*", "part-*.csv")))
 
 
 def joined_lines(files):
@@ -64,6 +64,15 @@ def test_parts_join_to_one_header_and_ordered_rows(spark, scratch):
     assert joined_lines(files) == [HEADERS] + [[f"{i:05d}", "x"] for i in range(4000)]
 
 
+@pytest.mark.parametrize("shape", [lambda df: df.coalesce(1), lambda df: df.limit(3), lambda df: df.repartition(9), lambda df: df.where("false")])
+def test_no_row_is_lost_however_the_frame_is_partitioned(spark, scratch, shape):
+    target, rows = os.path.join(scratch, "t"), shape(frame(spark, CELLS)).persist()
+    assert snapshot.publish(rows, target, HEADERS) == rows.count()
+    back = snapshot.read_snapshot(spark, target, columns=["a", "b"], headers=HEADERS).collect()
+    assert sorted(map(tuple, back)) == sorted(map(tuple, rows.collect()))
+    assert snapshot.read_header(spark, target) == HEADERS
+
+
 def test_readers_follow_the_last_commit(spark, scratch):
     target = os.path.join(scratch, "t")
     early = snapshot.new_run_id()

@@ -47,6 +47,17 @@ def rows_of(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def test_last_batch_of_each_key_counts(spark, scratch):
+    path, schema = os.path.join(scratch, "result"), "k string, v long"
+    rows = lambda *values: spark.createDataFrame(values, schema)
+    current = lambda: {r.k: r.v for r in jobs.latest_rows(spark, path, ["k"], rows().schema).collect()}
+    assert current() == {}
+    jobs.append_batch(rows(("a", 1), ("b", 1), (None, 7)), path, 0)
+    for _ in range(2):  # a batch that is written again after a failure
+        jobs.append_batch(rows(("a", 2), ("c", None)), path, 1)
+    assert current() == {"a": 2, "b": 1, "c": None, None: 7}
+
+
 def test_lines_before_and_after_their_bookings(spark, tables_dir, scratch):
     half = len(BOOKINGS) // 2
     arrive(spark, tables_dir, BOOKINGS[half:], LINES[:5])
