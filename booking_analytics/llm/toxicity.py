@@ -248,18 +248,21 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 1) -> Network:
     return network
 
 
-def train_on(docs: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id", max_docs: int = TRAINING_DOCS) -> Network | None:
+def train_on(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id", max_docs: int = TRAINING_DOCS) -> Network | None:
     """A network trained on about ``max_docs`` rows of each label, chosen by a hash of their id.
 
-    Rows whose text or label is NULL are left out. None if a label has no rows.
+    The ids are chosen among ``labels`` first, so only the texts of these few
+    documents are gathered. Rows whose text or label is NULL are left out. None if
+    a label has no rows.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where("text is not null and label in (0, 1)")
+    rows = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("id is not null and label in (0, 1)").distinct()
     sizes = dict(rows.groupBy("label").count().collect())
     if len(sizes) < 2:
         return None
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)
     rate = F.when(F.col("label") == 1, max_docs / sizes[1]).otherwise(max_docs / sizes[0])
-    sample = rows.where(draw < rate).orderBy("id", "text").toPandas()
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
+    sample = texts.join(F.broadcast(rows.where(draw < rate)), "id").toPandas().sort_values(["id", "text", "label"])
     return train(sample["text"].tolist(), sample["label"].to_numpy()) if sample["label"].nunique() == 2 else None
 
 
@@ -276,10 +279,14 @@ def toxicity(text: str | Column, network: Network | None) -> Column:
     return scored(text)
 
 
+def is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; those with crc32(doc_id) mod 3 = 1 are held out of training."""
-    docs = corpus_table(spark, tables_dir, "documents").select("doc_id", "text", (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out"))
+    docs = corpus_table(spark, tables_dir, "documents").select("doc_id", "text", is_held_out().alias("held_out"))
     labels = corpus_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    network = train_on(docs.where("not held_out").join(labels.where("toxic is not null"), "doc_id"))
+    network = train_on(docs.where("not held_out"), labels.where(~is_held_out()))
     scored = docs.select("doc_id", "held_out", toxicity("text", network).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
