@@ -16,6 +16,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,10 @@ BITS = 60 // COUNTS
 ESCAPE = 15
 #: A block is closed once it holds so many ids.
 BLOCK_IDS = 1 << 17
-#: Distinct words whose ids a worker remembers, the first that it meets; how many it encodes at once.
-MEMORY, WORD_BATCH = 400_000, 5_000
+#: Distinct words whose ids a worker remembers, the first that it meets; how many it encodes at once, and how many of these as one text.
+MEMORY, WORD_BATCH, JOINED = 400_000, 6_400, 64
+#: Marks that follow a word as tokens of their own. An apostrophe may belong to the word.
+_MARKS = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 TEXT_SLICE = 4 << 20
 _BLOCKS = "part int, block int, doc_ids array<bigint>, offsets array<bigint>, words binary"
 
@@ -103,11 +106,33 @@ def unpack(words: np.ndarray, n: int) -> np.ndarray:
     return ids[:n]
 
 
+def stems_and_marks(words: pa.Array) -> pa.Array:
+    """Each of ``words`` as two: the word, and the marks behind its last letter or digit (often none)."""
+    stems = pc.utf8_rtrim(words, _MARKS)
+    stem, whole = (pc.binary_length(x).to_numpy(zero_copy_only=False) for x in (stems, words))
+    last = pc.utf8_slice_codeunits(stems, -1)
+    # A few letters are taken apart into a letter and a sign that belongs to the marks.
+    parted = pc.and_(pc.utf8_is_alnum(last), pc.equal(last, pc.utf8_normalize(last, "NFC"))).to_numpy(zero_copy_only=False)
+    _, offsets, data = words.buffers()
+    starts = np.frombuffer(offsets, np.int32)[words.offset : words.offset + len(words) + 1] if len(words) else np.zeros(1, np.int32)
+    cuts = np.empty(2 * len(words) + 1, np.int32)
+    cuts[::2], cuts[1::2] = starts, starts[:-1] + np.where(parted, stem, whole)
+    return pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(cuts), data)
+
+
+def gathered(values: np.ndarray, starts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches ``values[starts[i]:starts[i + 1]]`` of all ``rows`` in a row, and where each starts (and the last ends)."""
+    size = np.diff(starts)[rows]
+    ends = np.concatenate([[0], np.cumsum(size)])
+    return values[np.repeat(starts[rows] - ends[:-1], size) + np.arange(ends[-1])], ends
+
+
 class Tokenizer:
     """The ``tokenizers`` library applied to distinct words, for vocabularies that drop white space.
 
-    With such a vocabulary no token reaches over a space, so a text's ids are
-    those of its words in a row. ``lower`` says that the vocabulary ignores case.
+    With such a vocabulary no token reaches over a space, nor from a letter to the
+    marks behind it, so a text's ids are those of its words and their marks in a
+    row. ``lower`` says that the vocabulary ignores case.
     """
 
     def __init__(self, path: str, lower: bool = True):
@@ -117,27 +142,51 @@ class Tokenizer:
         self.library, self.lower = Library.from_file(path), lower
         self.special = [token.content for token in self.library.get_added_tokens_decoder().values()]
         self.memory = pa.array([], pa.string()), np.empty(0, np.int32), np.zeros(1, np.int64)
+        vocabulary = self.library.get_vocab()
+        suffix = getattr(self.library.model, "end_of_word_suffix", None)
+        #: Ids that end a word, if the vocabulary marks them.
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def _library_ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [encoding.ids for encoding in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found))
+
+    def word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``words`` in a row, and how many each has."""
+        plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        texts = words.to_pylist()
+        if plain.all() and len(texts) > 1 and self.ends.any():
+            # Many words as one text are encoded faster. Each must have ended once, or they are encoded one by one.
+            ids, _ = self._library_ids([" ".join(texts[i : i + JOINED]) for i in range(0, len(texts), JOINED)])
+            last = np.flatnonzero(self.ends[ids])
+            if len(last) == len(texts):
+                return ids, np.diff(last, prepend=-1)
+        return self._library_ids(texts)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all ``texts`` (no NULLs) in a row, and the offsets at which each text's start and end."""
         special = any(pc.any(pc.match_substring(texts, token, ignore_case=True)).as_py() for token in self.special)
         lists = pc.ascii_split_whitespace(texts if special or not self.lower else pc.ascii_lower(texts))
         flat = lists.flatten().dictionary_encode()
+        parts = stems_and_marks(flat.dictionary).dictionary_encode()
         words, known, starts = self.memory
-        new = flat.dictionary.filter(pc.is_null(pc.index_in(flat.dictionary, value_set=words)))
-        found = [
-            np.array(encoding.ids, np.int32)
-            for at in range(0, len(new), WORD_BATCH)
-            for encoding in self.library.encode_batch_fast(new.slice(at, WORD_BATCH).to_pylist(), add_special_tokens=False)
-        ]
-        words, known = pa.concat_arrays([words, new]), np.concatenate([known, *found])
-        starts = np.concatenate([starts, starts[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)])
+        place = pc.index_in(parts.dictionary, value_set=words)
+        is_new = pc.is_null(place).to_numpy(zero_copy_only=False)
+        place = pc.fill_null(place, 0).to_numpy().astype(np.int64)
+        place[is_new] = len(words) + np.arange(is_new.sum())
+        new = parts.dictionary.filter(pa.array(is_new))
+        plain = pc.utf8_is_alpha(new)
+        order = np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable")  # plain words first
+        place[is_new] = len(words) + np.argsort(order)
+        new, cut = new.take(pa.array(order)), pc.sum(plain).as_py() or 0
+        found = [self.word_ids(group.slice(at, WORD_BATCH)) for group in (new.slice(0, cut), new.slice(cut)) for at in range(0, len(group), WORD_BATCH)]
+        words, known = pa.concat_arrays([words, new]), np.concatenate([known, *(ids for ids, _ in found)])
+        starts = np.concatenate([starts, starts[-1] + np.cumsum(np.concatenate([np.empty(0, np.int64), *(n for _, n in found)]))])
         if len(self.memory[0]) < MEMORY:
             self.memory = words, known, starts
-        word = pc.index_in(flat.dictionary, value_set=words).to_numpy()[flat.indices.to_numpy()]
-        size = np.diff(starts)[word]
-        ends = np.concatenate([[0], np.cumsum(size)])
-        ids = known[np.repeat(starts[word] - ends[:-1], size) + np.arange(ends[-1])]
+        ids, ends = gathered(known, starts, place[parts.indices.to_numpy()])
+        ids, ends = gathered(ids, ends[::2], flat.indices.to_numpy())
         offsets = lists.offsets.to_numpy()
         return ids, ends[offsets - offsets[0]]
 
