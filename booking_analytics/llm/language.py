@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from booking_analytics.llm.storage import corpus_table
@@ -28,6 +28,8 @@ LONGEST_GRAM = 4
 PIECE = 100
 UNDETERMINED = "und"
 _NO_LETTERS = r"[^\p{L}]+"
+#: White space of any script, as prediction splits at it.
+_SPACE = r"(?U)[\s\x1C-\x1F]+"
 
 
 @dataclass
@@ -122,7 +124,7 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
     rates = labelled.groupBy("lang").agg((max_docs / F.count("*")).alias("rate"))
     sample = labelled.join(F.broadcast(rates), "lang").where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < F.col("rate") * (1 << 20))
-    raw = sample.select("lang", F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
+    raw = sample.select("lang", F.explode(F.split(F.lower("text"), _SPACE)).alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
     words = (
         raw.select("lang", F.regexp_replace("word", _NO_LETTERS, "").alias("word"), "n")
         .where("word <> ''")
@@ -145,35 +147,36 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .agg(F.sum("n").alias("n"))
         .cache()
     )
-    top_words = _most_frequent(words, "word", KNOWN_WORDS).toPandas()
-    top_grams = _most_frequent(grams, "gram", KNOWN_GRAMS).toPandas()
+    # Arrow columns: as Python strings the model would take many times the memory.
+    top_words = _most_frequent(words, "word", KNOWN_WORDS).toArrow()
+    top_grams = _most_frequent(grams, "gram", KNOWN_GRAMS).toArrow()
     grams.unpersist()
     words.unpersist()
-    if top_words.empty:
+    if not len(top_words):
         return None
-    languages = sorted(top_words["lang"].unique())
-    column = {lang: i for i, lang in enumerate(languages)}
+    languages = sorted(pc.unique(top_words["lang"]).to_pylist())
 
-    def logs(table, keys):
-        return _logs(keys, table["lang"].map(column).to_numpy(np.int64), table["n"].to_numpy(np.float64), len(languages))
+    def logs(table: pa.Table, keys: np.ndarray) -> tuple[np.ndarray, Logs]:
+        column = pc.index_in(table["lang"], value_set=pa.array(languages)).to_numpy()
+        return _logs(keys, column, table["n"].to_numpy().astype(np.float64), len(languages))
 
-    known = pa.array(top_words["word"], pa.string()).dictionary_encode()
+    known = top_words["word"].combine_chunks().dictionary_encode()
     _, word_logs = logs(top_words, known.indices.to_numpy())
     keys, gram_logs = {}, {}
     for n in range(1, LONGEST_GRAM + 1):
-        table = top_grams[top_grams["gram"].str.len() == n]
-        keys[n], gram_logs[n] = logs(table, gram_keys(*code_points(pa.array(table["gram"], pa.string())), n)[0])
+        table = top_grams.filter(pc.equal(pc.utf8_length(top_grams["gram"]), n))
+        keys[n], gram_logs[n] = logs(table, gram_keys(*code_points(table["gram"].combine_chunks()), n)[0])
     return LanguageModel(languages, known.dictionary, word_logs, keys, gram_logs)
 
 
-def with_language(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
-    """``docs`` with a column ``language``: a struct of ``lang_pred`` and ``score`` (0 to 1).
+def language_of(text: str | Column, model: LanguageModel | None) -> Column:
+    """Language of a text column: a struct of ``lang_pred`` and ``score`` (0 to 1).
 
     Texts that are NULL or hold no letter get ``und`` and 0, as do all texts
     if there is no model.
     """
     if model is None:
-        return docs.withColumn("language", F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score")))
+        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
 
     @F.arrow_udf("lang_pred string, score double")
     def predicted(texts: pa.Array) -> pa.Array:
@@ -181,17 +184,20 @@ def with_language(docs: DataFrame, model: LanguageModel | None, text_col: str =
         names, scores = (np.concatenate(x) for x in zip(*parts))
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
-    return docs.withColumn("language", predicted(F.col(text_col)))
+    return predicted(text)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document; those with crc32(doc_id) mod 4 = 2 are held out of training."""
     docs = corpus_table(spark, tables_dir, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
     model = learn_languages(docs.where("not held_out"))
-    return with_language(docs.select("doc_id", "held_out", "text"), model).select("doc_id", "held_out", "language.*")
+    return docs.select("doc_id", "held_out", language_of("text", model).alias("language")).select("doc_id", "held_out", "language.*")
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose language can be told, however close the next one comes."""
-    found = with_language(docs, learn_languages(docs))
-    return found.where(F.col("language.lang_pred") != UNDETERMINED).select(docs.columns)
+    """The rows of ``docs`` whose language can be told, however close the next one comes.
+
+    All their columns stay as they were, and repeated rows stay repeated. Texts
+    that are NULL or without letters go, and all rows if none has a language.
+    """
+    return docs.where(language_of("text", learn_languages(docs))["lang_pred"] != UNDETERMINED)
