@@ -72,14 +72,16 @@ def quotas(claims: DataFrame, seats: int, total: float) -> DataFrame:
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 7) -> DataFrame:
-    """``(doc_id, size, source_size, target, taken)`` of every row of ``docs``.
+    """``(doc_id, size, source_size, target, taken, row)`` of every row of ``docs``.
 
     ``size`` is the number of words, 0 for NULL, and ``taken`` the words that the
-    mix takes, repeats counted: a shard's last document may be taken in part. A
-    NULL source is a source of its own. The same rows give the same mix.
+    mix takes, repeats counted: a shard's last document may be taken in part. ``row``
+    is a hash of id and text. A NULL source is a source of its own, repeated rows
+    are taken one by one, and an empty table gives an empty mix. The same rows
+    give the same mix.
     """
     sizes = saved(
-        docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")),
+        docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text_col).alias("row"), F.col(source_col).alias("source"), F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")),
         "sizes",
     )
     targets = saved(source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size"))), "targets")
@@ -87,7 +89,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     order = F.xxhash64(F.lit(seed), "doc_id")
     placed = (
         sizes.join(targets, sizes["source"].eqNullSafe(targets["source"]))
-        .select("doc_id", "size", "source_size", "target", "number", order.alias("order"))
+        .select("doc_id", "row", "size", "source_size", "target", "number", order.alias("order"))
         .withColumn("shard", F.pmod("order", F.greatest(shards, F.lit(1))))
     )
     shard = ["number", "shard"]
@@ -96,14 +98,14 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     total = targets.agg(F.sum("target")).first()[0] or 0.0
     allotted = quotas(claims, round(total / BLOCK_WORDS), total)
     words = F.least(F.col("quota") * BLOCK_WORDS, MAX_REPEATS * F.col("shard_size"))
-    in_order = Window.partitionBy(*shard).orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*shard).orderBy("order", "doc_id", "size", "row").rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum("size").over(in_order), F.lit(0))
     again = F.floor(F.col("words") / F.col("shard_size"))
     part = F.least(F.col("size"), F.greatest(F.lit(0), F.col("words") - again * F.col("shard_size") - F.col("start")))
     return (
         placed.withColumn("start", start)
         .join(allotted.select(*shard, "shard_size", words.alias("words")), shard, "left")
-        .select("doc_id", "size", "source_size", "target", F.coalesce(again * F.col("size") + part, F.lit(0)).cast("bigint").alias("taken"))
+        .select("doc_id", "size", "source_size", "target", F.coalesce(again * F.col("size") + part, F.lit(0)).cast("bigint").alias("taken"), "row")
     )
 
 
@@ -113,14 +115,26 @@ def first_words(text: Column, words: Column) -> Column:
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """The documents of the mix: a document taken twice is there twice, one taken in part is cut."""
-    taken = mix(docs).where("taken > 0").select("doc_id", "size", "taken").dropDuplicates(["doc_id"])
+    """The documents of the mix: a document taken twice is there twice, one taken in part is cut.
+
+    Only ``text`` changes, and ``n_chars`` with it. Repeated rows and rows without
+    id are taken like any other; texts without words are never taken.
+    """
+    # Equal rows are numbered on both sides, so that each meets its own share.
+    place = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("taken")))
+    taken = mix(docs).select("row", "size", "taken").withColumn("place", place).where("taken > 0")
+    every = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("doc"))
+    every = every.withColumn("doc_place", F.row_number().over(Window.partitionBy("key").orderBy("key")))
+    # The places are compared by their difference, or the texts would be shuffled again by row and place.
+    chosen = every.join(taken, (F.col("key") == F.col("row")) & (F.col("place") - F.col("doc_place") == 0))
     copies = F.transform(F.sequence(F.lit(0), F.floor((F.col("taken") - 1) / F.col("size"))), lambda i: F.least("size", F.col("taken") - i * F.col("size")))
-    text = F.when(F.col("words") == F.col("size"), F.col("text")).otherwise(first_words(F.col("text"), F.col("words")))
-    rows = docs.join(taken, "doc_id").withColumn("words", F.explode(copies)).withColumn("text", text)
+    whole = F.col("doc.text")
+    text = F.when(F.col("words") == F.col("size"), whole).otherwise(first_words(whole, F.col("words")))
+    rows = chosen.withColumn("words", F.explode(copies)).withColumn("cut", text)
+    changed = {"text": F.col("cut")}
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return rows.select(docs.columns)
+        changed["n_chars"] = F.length("cut").cast(docs.schema["n_chars"].dataType)
+    return rows.select([changed.get(name, F.col("doc")[name]).alias(name) for name in docs.columns])
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -196,9 +196,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def one_per_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its near-duplicate group."""
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """One row of each near-duplicate group: that with the smallest id, once if it is repeated.
+
+    Rows without id cannot be named as copies and all stay. Columns stay as they were.
+    """
+    first = near_duplicate_groups(docs.where("doc_id is not null")).where("doc_id = component_id").select("doc_id").distinct()
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(docs.where("doc_id is null")).select(docs.columns)
 
 
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
