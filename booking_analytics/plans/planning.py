@@ -6,8 +6,12 @@ import datetime
 import math
 from decimal import Decimal
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from booking_analytics.functions import columns as C
@@ -15,6 +19,7 @@ from booking_analytics.operators.bookings import distinct_bookings, in_window, w
 from booking_analytics.operators.ordering import with_positions
 from booking_analytics.operators.test_lists import LINE_KEY, lines_of
 from booking_analytics.plans.daily import held_slots, is_cancelled
+from booking_analytics.plans.publish import default_target
 from booking_analytics.settings import DEFAULT_RUN_DATE
 from booking_analytics.sources.tables import BookingTables, table_path
 
@@ -22,6 +27,8 @@ from booking_analytics.sources.tables import BookingTables, table_path
 DEFAULT_CUTOFF = datetime.date(2024, 5, 17)
 #: Weeks of history behind a forecast.
 HISTORY_WEEKS = 8
+#: Days over which a holder's earlier bookings are counted to tell whether they will book again.
+HABIT_SPANS = (30, 90, 170)
 
 
 def collection_demand_forecast(
@@ -89,6 +96,52 @@ def collector_assignment(
     return numbered.join(places, [*group, "place"], "left").select("id", "booking_date", "slot", "city_id", "phlebo_id")
 
 
+def booking_habits(bookings: DataFrame, at: Column) -> DataFrame:
+    """One row per holder with a booking dated up to ``at``: how lately and how often they booked before it."""
+    days = F.datediff(at, F.col("booking_date"))
+    counts = [F.log1p(F.count_if(days < span)).alias(f"last_{span}") for span in HABIT_SPANS]
+    past = bookings.where(F.col("booking_date") <= at).groupBy("customer_id")
+    return past.agg(F.log1p(F.least(F.min(days), F.lit(max(HABIT_SPANS)))).alias("latest"), *counts)
+
+
+def return_forecast(
+    spark: SparkSession, tables_dir: str, cutoff: datetime.date | str = "2024-03-17", horizon: int = 90, measured: str | None = None
+) -> DataFrame:
+    """Probability that each account holder books again within ``horizon`` days after ``cutoff``, for choosing whom to remind.
+
+    A logistic regression learns from who came back in the ``horizon`` days up to
+    ``cutoff``. How well such a model does on days it has not learned from is
+    written to ``measured``: one fitted a horizon earlier is judged on the same days.
+    """
+    t = BookingTables.from_parquet(spark, tables_dir)
+    end = C.as_date(cutoff)
+    known = t.bookings.where(F.col("booking_date") <= end).join(t.customers.select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
+    booked = distinct_bookings(known, ["customer_id", "booking_date"])
+    inputs = VectorAssembler(inputCols=["latest", *(f"last_{span}" for span in HABIT_SPANS)], outputCol="features")
+
+    def outcomes(back: int) -> DataFrame:
+        """Habits up to ``back`` horizons before the cutoff, and who booked in the horizon after that."""
+        at = F.date_sub(end, back * horizon)
+        returned = booked.where((F.col("booking_date") > at) & (F.col("booking_date") <= F.date_add(at, horizon)))
+        returned = returned.select("customer_id", F.lit(1.0).alias("returned")).distinct()
+        return inputs.transform(booking_habits(booked, at).join(returned, "customer_id", "left").fillna(0.0, ["returned"]))
+
+    def forecast(learned: DataFrame, judged: DataFrame) -> DataFrame:
+        if learned.isEmpty():  # nothing is known about anyone's return
+            return judged.withColumn("probability", F.lit(0.5))
+        model = LogisticRegression(labelCol="returned", probabilityCol="chances", regParam=0.001).fit(learned)
+        return model.transform(judged).withColumn("probability", vector_to_array("chances")[1])
+
+    recent = outcomes(1).persist()
+    test = forecast(outcomes(2), recent)
+    share = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="returned").evaluate(test) if not recent.isEmpty() else None
+    figures = test.agg(F.count("*").alias("holders"), F.avg("returned").alias("returned"), F.avg("probability").alias("expected"), F.lit(share).cast("double").alias("area_under_curve"))
+    figures.write.parquet(measured or default_target(spark, "return_forecast"))
+    result = forecast(recent, outcomes(0)).select("customer_id", "probability")
+    recent.unpersist()
+    return result
+
+
 def test_bundles(spark: SparkSession, tables_dir: str, min_share: float = 0.002) -> DataFrame:
     """Sets of two or more tests that at least ``min_share`` of the bookings with tests contain: candidates for packages.
 

@@ -1,4 +1,4 @@
-"""Booking history for analysts who must not learn who the patients are."""
+"""Booking history without patients: pseudonyms for analysts, and personal data cleared once it has expired."""
 
 from __future__ import annotations
 
@@ -8,19 +8,29 @@ import secrets
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from booking_analytics.functions import columns as C
 from booking_analytics.operators.bookings import BOOKING_KEY, distinct_bookings
 from booking_analytics.operators.lookups import spread_lookup
+from booking_analytics.plans.publish import default_target
 from booking_analytics.plans.report import bookings_with_tests
 from booking_analytics.settings import DEFAULT_RUN_DATE
+from booking_analytics.sources.schemas import TABLE_SCHEMAS
 from booking_analytics.sources.tables import BookingTables
 
 #: Columns that could together point at a patient.
 TRAITS = ["gender", "age_band", "pincode_area"]
 
+#: Columns that describe a person or a place where one lives, by table.
+PERSONAL_COLUMNS = {
+    "customers": ["first_name", "last_name", "gender", "dob", "mobile_number"],
+    "customer_family_members": ["first_name", "last_name", "gender", "dob"],
+    "customer_addresses": ["pincode", "complete_address"],
+    "bookings": ["booking_note"],
+}
+
 
 def keyed_hash(value: Column, secret: str) -> Column:
     """HMAC-SHA256 of a text column in hexadecimal; NULL for NULL."""
@@ -70,3 +80,42 @@ def deidentified_history(
     shown = [F.when(F.col("patients").isNotNull(), F.col(c)).alias(c) for c in TRAITS]
     hidden = people.join(common, same, "left").select(*BOOKING_KEY, "patient_key", "booking_month", *shown, "lab_id")
     return bookings_with_tests(t, hidden, restrict_lines=False).select("patient_key", "booking_month", *TRAITS, "lab_id", "tests")
+
+
+def personal_data_expiry(
+    spark: SparkSession, tables_dir: str, keep_from: datetime.date | str = "2024-01-01", target: str | None = None
+) -> DataFrame:
+    """Clear personal data that no booking from ``keep_from`` on needs any more; count the cleared values by column.
+
+    The four tables are written under ``target`` with every row, so bookings stay
+    countable; the given tables are not touched. Undated bookings count as recent.
+    """
+    t = BookingTables.from_parquet(spark, tables_dir)
+    target = target or default_target(spark, "personal_data_expiry")
+    old = F.coalesce(F.col("booking_date") < C.as_date(keep_from), F.lit(False))
+    recent = t.bookings.where(~old)
+
+    def named(key: str, by: str, flag: str) -> DataFrame:
+        return recent.where(F.col(by).isNotNull()).select(F.col(by).alias(key)).distinct().withColumn(flag, F.lit(True))
+
+    def unneeded(table: DataFrame, by: str | None) -> DataFrame:
+        """``table`` with ``expired``: neither its holder has a recent booking nor, if ``by`` is given, does one name the row."""
+        if by is None:
+            return table.join(named("id", "customer_id", "needed"), "id", "left").withColumn("expired", F.col("needed").isNull())
+        held = table.join(named("customer_id", "customer_id", "active"), "customer_id", "left").join(named("id", by, "needed"), "id", "left")
+        return held.withColumn("expired", F.col("active").isNull() & F.col("needed").isNull())
+
+    tables = {
+        "customers": unneeded(t.customers, None),
+        "customer_family_members": unneeded(t.customer_family_members, "family_member_id"),
+        "customer_addresses": unneeded(t.customer_addresses, "address_id"),
+        "bookings": t.bookings.withColumn("expired", old),
+    }
+    counts = []
+    for name, rows in tables.items():
+        personal, seen = PERSONAL_COLUMNS[name], Observation(name)
+        counted = rows.observe(seen, *[F.count_if(F.col("expired") & F.col(c).isNotNull()).alias(c) for c in personal])
+        kept = [F.when(~F.col("expired"), F.col(c)).alias(c) if c in personal else F.col(c) for c in TABLE_SCHEMAS[name].fieldNames()]
+        counted.select(*kept).write.parquet(f"{target}/{name}.parquet")
+        counts += [(name, column, seen.get.get(column, 0)) for column in personal]
+    return spark.createDataFrame(counts, "table_name string, column_name string, cleared bigint")

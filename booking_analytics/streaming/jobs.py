@@ -30,6 +30,7 @@ from booking_analytics.operators import enrich as E
 from booking_analytics.operators.bookings import window_filter
 from booking_analytics.operators.enrich import REPORT_COLUMNS, enrich, report_dimensions
 from booking_analytics.operators.test_lists import catalogue_names, folded_pair, with_joined_lists
+from booking_analytics.plans.daily import is_cancelled
 from booking_analytics.settings import DEFAULT_BRAND, DEFAULT_RUN_DATE
 from booking_analytics.sources.schemas import BOOKINGS, TABLE_SCHEMAS
 from booking_analytics.sources.tables import BookingTables, table_path
@@ -225,6 +226,35 @@ def test_lists_stream(
     return run_to_end(state, work, KEY, lambda batch: with_lists(batch).drop("booking"))
 
 
+def uncollected_alerts(
+    spark: SparkSession,
+    tables_dir: str,
+    work_dir: str | None = None,
+    as_of: datetime.datetime | str = "2024-06-15 12:00:00",
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Open bookings that have no collector although their slot starts within an hour of ``as_of`` or has started.
+
+    The stream keeps for each id when its alert is due and whether any of its rows
+    names a known collector, so a collector who is assigned late withdraws the
+    alert. What is due is decided when the result is read, so alerts come up as
+    time passes, without new bookings.
+    """
+    work = _work_dir(spark, "uncollected_alerts", work_dir)
+    known = BookingTables.from_parquet(spark, tables_dir).phlebos.select(F.col("id").alias("phlebo_id"), F.lit(True).alias("known")).distinct()
+    rows = stream_table(spark, tables_dir, "bookings", files_per_batch).join(known, "phlebo_id", "left")
+    start = F.floor(F.col("booking_time") / 1800) * 1800 - 3600
+    alert_at = F.col("booking_date").cast("timestamp_ntz") + F.make_dt_interval(secs=start)
+    is_open = (F.col("source") == "live") & F.col("booking_date").isNotNull() & F.col("booking_time").isNotNull() & ~is_cancelled()
+    state = rows.groupBy("id").agg(
+        F.max(F.when(is_open, F.struct(alert_at.alias("alert_at"), "booking_date", "city_id"))).alias("due"),
+        F.coalesce(F.max("known"), F.lit(False)).alias("collected"),
+    )
+    latest = run_to_end(state, work, ["id"])
+    waiting = latest.where(~F.col("collected") & (F.col("due.alert_at") <= F.lit(str(as_of)).cast("timestamp_ntz")))
+    return waiting.select("id", "due.*")
+
+
 def slot_load_stream(
     spark: SparkSession,
     tables_dir: str,
