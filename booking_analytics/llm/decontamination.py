@@ -8,8 +8,10 @@ place. A document may hold an item several times with different values, so each
 stretch of the document is judged on its own, besides the document as a whole.
 
 A filter of fixed size, made of the items' windows, is sent to all tasks and
-rejects most windows of the documents; the rest are joined with the items'
-windows by hash.
+rejects most windows of the documents. The rest are joined by hash, at first only
+with each item's rarest windows: an item that leaked lacks few windows, so one
+of slightly more than those must be there. Phrases that many items share thus
+bring no document together with all of these items.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from booking_analytics.llm.storage import corpus_table, saved
@@ -121,6 +123,15 @@ def _stretches() -> Column:
     return F.array(F.lit(_WHOLE), at - 1, at)
 
 
+def _rarest(items: DataFrame, sizes: DataFrame, min_share: float) -> DataFrame:
+    """``(item_id, window)``: as many places of each item, those that fewest items share, as cannot all be missing."""
+    shared = items.groupBy("window").agg(F.count_distinct("item_id").alias("n"))
+    places = items.join(shared, "window").groupBy("item_id", "item_position").agg(F.max("n").alias("n"), F.collect_set("window").alias("own"))
+    order = F.row_number().over(Window.partitionBy("item_id").orderBy("n", "item_position"))
+    spare = F.col("windows") - F.ceil(F.lit(min_share) * F.col("windows")) + 1
+    return places.withColumn("order", order).join(sizes, "item_id").where(F.col("order") <= spare).select("item_id", F.explode("own").alias("window")).distinct()
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", item_col: str = "item_id", text_col: str = "text", min_share: float = MIN_SHARE) -> DataFrame:
     """``(doc_id, item_id, share, reparameterised)`` for every item that leaked into a document.
 
@@ -140,11 +151,13 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", item_co
     known = np.zeros(1 << FILTER_BITS, np.uint8)
     known[bits] = 1
     known = np.packbits(known, bitorder="little")
-    found = _exploded(docs, id_col, text_col, known, False, "doc").join(items, "window")
+    pair = ["doc_id", "item_id"]
     sizes = items.groupBy("item_id").agg(F.count_distinct("item_position").alias("windows"), (F.max("item_position") + WINDOW).alias("words"))
-    matches = saved(found.select("doc_id", "item_id", "doc_position", "item_position", "doc_slots", "item_slots"), "window-matches")
+    held = saved(_exploded(docs, id_col, text_col, known, False, "doc"), "document-windows")
+    candidates = held.select("doc_id", "window").distinct().join(_rarest(items, sizes, min_share), "window").select(*pair).distinct()
+    found = held.join(candidates, "doc_id").join(items, ["item_id", "window"])
+    matches = saved(found.select(*pair, "doc_position", "item_position", "doc_slots", "item_slots"), "window-matches")
 
-    pair = ["doc_id", "item_id"]
     enough = matches.groupBy(*pair).agg(F.count_distinct("item_position").alias("n")).join(sizes, "item_id").where(F.col("n") >= min_share * F.col("windows"))
     matches = matches.join(enough.select(*pair, "windows", "words"), pair).withColumn("stretch", F.explode(_stretches()))
     # What the stretch most often puts in the place of each of the item's values.

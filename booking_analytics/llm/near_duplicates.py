@@ -30,7 +30,7 @@ from booking_analytics.llm.storage import corpus_table, saved
 #: Fingerprints in one piece of a shard; a tree holds two pieces at most.
 SHARD = 2_000
 #: Fingerprints that a task searches at once, and pairs of them that it looks at.
-BATCH, FRONTIER = 50_000, 2_000_000
+BATCH, FRONTIER = 50_000, 500_000
 
 
 def fingerprint(text: bytes, size: int = 4) -> int:

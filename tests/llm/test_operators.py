@@ -49,6 +49,14 @@ def test_components_of_paths_stars_and_loops(spark):
     assert {r.node: r.component for r in found} == {**{i: 1 for i in range(1, 31)}, **{100 + i: 100 for i in range(40)}, 199: 199, 200: 199}
 
 
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    written = []
+    save = components.saved
+    monkeypatch.setattr(components, "saved", lambda df, name: written.append(name) or save(df, name))
+    found = components.connected_components(spark.createDataFrame([(i, i + 1) for i in range(63)], "a long, b long")).collect()
+    assert {r.component for r in found} == {0} and len(found) == 64 and written.count("pointers") <= 12
+
+
 def test_near_duplicates_match_all_pairs(spark, odd):
     def fingerprint(text):
         words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
@@ -160,6 +168,15 @@ def test_each_copy_of_an_item_counts_on_its_own(spark):
     assert {r.doc_id: (r.share, r.reparameterised) for r in found} == {0: (1.0, False), 1: (17 / 18, True), 2: (1.0, False)}
 
 
+def test_items_that_share_a_phrase(spark):
+    shared = "please answer the following question about the story below in one short sentence"
+    draw = np.random.default_rng(9)
+    items = [f"{shared} {' '.join(draw.choice(WORDS, 14))}" for _ in range(60)]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = made_up_docs(spark, [f"so {items[3]} then {items[40]}", shared, f"{shared} {' '.join(WORDS)}", items[7]])
+    assert {(r.doc_id, r.item_id, r.share) for r in decontamination.leaks(docs, table).collect()} == {(0, 3, 1.0), (0, 40, 1.0), (3, 7, 1.0)}
+
+
 def test_language_of_unseen_words(spark):
     rows = [(i, text, lang) for i, (text, lang) in enumerate([("der hund und die katze spielen", "de"), ("the dog and the cat were playing", "en")] * 5)]
     model = language.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
