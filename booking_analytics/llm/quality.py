@@ -9,7 +9,8 @@ The documents are dealt into blocks. Each block names its distinct sequences
 once, and gets back the probabilities of just these to score its documents.
 
 A document is kept if its perplexity is not above that of nearly all trusted
-documents in its language.
+documents in its language that the model has not learned from: it finds its own
+texts far more likely than equally good new ones.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ ORDER = 4
 BLOCK_BYTES, LEAST_BLOCKS = 16 << 20, 64
 #: The share of trusted documents in a language that its threshold keeps.
 KEPT_SHARE = 0.995
+#: One in so many trusted documents sets the thresholds instead of being learned from.
+HELD_OUT = 10
 #: Tasks that share the documents of one language when they meet its threshold.
 LANGUAGE_PARTS = 64
 
@@ -116,7 +119,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     block = F.pmod(F.xxhash64("doc_id"), F.lit(max(LEAST_BLOCKS, -(-size // BLOCK_BYTES)))).cast("int").alias("block")
     blocks = docs.select(block, "doc_id", "lang", F.octet_length("text").alias("size"), _packed("text").alias("packed"))
     sequences = saved(count_sequences(blocks, trusted.select(block, "doc_id")), "block-sequences")
-    known = sequences.join(chances(sequences).hint("shuffle_hash"), "g").select("block", "g", F.log("p").cast("float").alias("log"))
+    known = sequences.join(chances(sequences).hint("merge"), "g").select("block", "g", F.log("p").cast("float").alias("log"))
 
     def scored(docs: pa.Table, known: pa.Table) -> pa.Table:
         points, _ = code_points(known["g"].combine_chunks())
@@ -138,16 +141,22 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 def judge(docs: DataFrame, trusted: DataFrame, kept_share: float = KEPT_SHARE) -> DataFrame:
     """``(doc_id, lang, perplexity, threshold, kept)`` of every row of ``docs`` (``doc_id``, ``text``, ``lang``).
 
-    ``trusted`` holds the ids of trusted documents. A language without any, NULL
-    included, has the threshold of all trusted documents. Empty texts are not
-    kept; if nothing is trusted, all other texts are.
+    ``trusted`` holds the ids of trusted documents. By a hash of the id, one in
+    ``HELD_OUT`` sets the thresholds and the others are learned from. A language
+    without any of the former, NULL included, has the threshold of all of them.
+    If there are so few that none is held out, all of them set it. Empty texts are
+    not kept; if nothing is trusted, all other texts are.
     """
+    held_out = F.pmod(F.xxhash64(F.lit("threshold"), "doc_id"), F.lit(HELD_OUT)) == 0
     # The ids grow with the documents, so they are never broadcast: both sides are dealt by id at every size.
-    trusted = trusted.select("doc_id").hint("shuffle_hash")
-    scored = saved(perplexities(docs, trusted), "perplexities")
-    known = scored.join(trusted, "doc_id", "left_semi")
+    trusted = trusted.select("doc_id").hint("merge")
+    scored = saved(perplexities(docs, trusted.where(~held_out)), "perplexities")
+    for judging in (held_out, ~held_out):
+        known = scored.join(trusted.where(judging), "doc_id", "left_semi")
+        common = known.agg(F.percentile_approx("perplexity", kept_share, F.lit(10_000))).first()[0]
+        if common is not None:
+            break
     limits = known.where("lang is not null").groupBy("lang").agg(F.percentile_approx("perplexity", kept_share, F.lit(10_000)).alias("own"))
-    common = known.agg(F.percentile_approx("perplexity", kept_share, F.lit(10_000))).first()[0]
     threshold = F.coalesce("own", F.lit(common).cast("double"), F.lit(float("inf")))
     limits = limits.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(LANGUAGE_PARTS - 1))))
     parted = scored.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(LANGUAGE_PARTS)).cast("int"))

@@ -219,6 +219,37 @@ def test_language_model_sums_to_one(spark, odd):
     assert len(judged) == odd.count() and not judged.loc[[0, 1], "kept"].any()
 
 
+def test_perplexities_equal_a_plain_model(spark):
+    draw = np.random.default_rng(11)
+    texts = [" ".join(draw.choice(WORDS, 25)) for _ in range(12)] + ["", "новое слово"]
+    docs = made_up_docs(spark, texts)
+    grams = [["\n\n\n"[i:] * (i < 3) + text[max(0, i - 3) : i + 1] for i in range(len(text))] for text in texts]
+    counts = {4: {g: 0 for own in grams for g in own}}
+    for g in itertools.chain(*grams[:8]):
+        counts[4][g] += 1
+    for order in (3, 2, 1):
+        counts[order] = {g[1:]: 0 for g in counts[order + 1]}
+        for g, n in counts[order + 1].items():
+            counts[order][g[1:]] += n > 0
+    discounts = {}
+    for order, found in counts.items():
+        n = [list(found.values()).count(i) for i in (1, 2, 3, 4)]
+        y = n[0] / (n[0] + 2 * n[1]) if all(n) else 0
+        discounts[order] = [0, *(min(max(i - (i + 1) * y * n[i] / n[i - 1], 0), i) for i in (1, 2, 3))] if all(n) else [0, 0.5, 0.75, 0.9]
+
+    def chance(g):
+        if not g:
+            return 1 / len(counts[1])
+        after = [n for other, n in counts[len(g)].items() if other[:-1] == g[:-1]]
+        off = [discounts[len(g)][min(n, 3)] for n in (counts[len(g)][g], *after)]
+        return (counts[len(g)][g] - off[0] + sum(off[1:]) * chance(g[1:])) / sum(after) if sum(after) else chance(g[1:])
+
+    rows = quality.perplexities(docs, docs.where("doc_id < 8").select("doc_id")).collect()
+    for row in rows:
+        own = grams[row.doc_id]
+        assert row.perplexity == (pytest.approx(np.exp(-np.mean([np.log(chance(g)) for g in own])), rel=1e-4) if own else None)
+
+
 def test_quality_tells_letters_of_every_script_apart(spark):
     draw = np.random.default_rng(7)
     words = "кот сидел на окне пока семь серых птиц пели свои старые песни над тихой рекой".split()
