@@ -2,30 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from booking_analytics.session import shared_dir
+from booking_analytics.sources.work_tables import saved, work_path
+
+__all__ = ["corpus_table", "saved", "work_path"]
 
 
 def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a folder that holds one ``<name>.parquet`` per table."""
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
-
-
-def work_path(spark: SparkSession, name: str) -> str:
-    """A new path in the folder that driver and executors share."""
-    return f"{shared_dir(spark)}/corpus-{name}-{uuid.uuid4().hex}"
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a new work table and read back.
-
-    The rows are computed once and outlive the executors that made them, so
-    whatever reads them later neither repeats the work nor depends on shuffle
-    files of a lost machine.
-    """
-    path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
