@@ -38,7 +38,8 @@ BLOCK_IDS = 1 << 17
 MEMORY, WORD_BATCH, JOINED = 400_000, 6_400, 64
 #: Marks that follow a word as tokens of their own. An apostrophe may belong to the word.
 _MARKS = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
-TEXT_SLICE = 4 << 20
+#: Bytes of text that a worker encodes at once.
+TEXT_SLICE = 1 << 20
 _BLOCKS = "part int, block int, doc_ids array<bigint>, offsets array<bigint>, words binary"
 
 
@@ -220,6 +221,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                     row = {"part": part, "block": block, "doc_ids": doc_ids.slice(first, last - first).to_pylist(), "offsets": ends[first : last + 1] - ends[first], "words": words.astype("<u8").tobytes()}
                     yield pa.RecordBatch.from_pylist([row], schema=schema)
                     block += 1
+                pa.default_memory_pool().release_unused()  # what one slice leaves behind would add up with other workers'
 
     schema = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64())), ("offsets", pa.list_(pa.int64())), ("words", pa.binary())])
     ordered = docs.select(F.col(id_col).cast("bigint"), F.col(text_col)).repartitionByRange(id_col).sortWithinPartitions(id_col, text_col)
