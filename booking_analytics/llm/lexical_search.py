@@ -79,7 +79,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                 at += len(part)
                 yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(x)], x) if isinstance(x, (pa.Array, np.ndarray)) else pa.array([x]) for x in shard.values()], list(shard))
 
-    return saved(docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("bigint"), F.col(text_col)).mapInArrow(index, _SHARDS), "index")
+    return saved(docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("bigint"), F.col(text_col)).mapInArrow(index, _SHARDS), "index", rows_at_once=1)
 
 
 class Lists:

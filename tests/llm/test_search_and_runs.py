@@ -7,6 +7,7 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from booking_analytics.llm import exact_search, lexical_search, periodic_runs
@@ -79,6 +80,14 @@ def test_lexical_search_equals_scoring_every_document(spark, monkeypatch, shard_
     assert lexical_search.search(table.where("false"), asked).count() == lexical_search.search(table, asked.where("false")).count() == 0
 
 
+def test_shards_of_the_index_are_written_and_read_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(lexical_search, "SHARD_TEXT", 100)
+    docs = spark.range(200).selectExpr("id as doc_id", "concat('word ', id) as text").coalesce(1)
+    files = [pq.ParquetFile(path.removeprefix("file://")).metadata for path in lexical_search.build_index(docs).inputFiles()]
+    groups = [file.row_group(i).num_rows for file in files for i in range(file.num_row_groups)]
+    assert len(groups) > 10 and set(groups) == {1}
+
+
 def plain_runs(words):
     """Every maximal stretch, by trying each period at each place."""
     found = {}
