@@ -137,7 +137,7 @@ def build_index(vectors: DataFrame) -> DataFrame:
         return pa.Table.from_pylist([row], pa.schema([("shard", pa.int64()), ("ids", pa.list_(pa.int64())), ("vectors", pa.binary()), ("links", pa.list_(pa.binary())), ("entry", pa.int32())]))
 
     dealt = vectors.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard"))
-    return saved(dealt.groupBy("shard").applyInArrow(build, _GRAPH), "graphs")
+    return saved(dealt.groupBy("shard").applyInArrow(build, _GRAPH), "graphs", rows_at_once=8)
 
 
 def search_index(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -148,7 +148,7 @@ def search_index(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     n = max(1, -(-queries.count() // QUERY_BLOCK))
     blocks = queries.groupBy(F.pmod(F.xxhash64("query_id"), F.lit(n)).alias("block")).agg(F.collect_list(F.struct("query_id", "vector")).alias("queries"))
     shards = index.agg(F.max("shard")).first()[0]
-    # Every block goes to every shard by the shard's number.
+    # Every block goes to every shard by the shard's number. The hint keeps the copies from being broadcast.
     sent = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(shards or 0).cast("bigint"))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,7 +164,7 @@ def search_index(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                 score = np.sqrt(((wanted[query].astype(float) - graph.vectors[rows].astype(float)) ** 2).sum(1))
                 yield pa.RecordBatch.from_arrays([query_ids.take(pa.array(query)), pa.array(ids[rows]), pa.array(score)], ["query_id", "id", "score"])
 
-    pairs = index.join(sent, "shard").select("ids", "vectors", "links", "entry", "queries")
+    pairs = index.join(sent.hint("merge"), "shard").select("ids", "vectors", "links", "entry", "queries")
     return pairs.mapInArrow(search, "query_id bigint, id bigint, score double")
 
 

@@ -246,6 +246,13 @@ def test_quality_tells_letters_of_every_script_apart(spark):
     assert judged.loc[:39, "kept"].mean() > 0.9 and not judged.loc[40:, "kept"].any()
 
 
+def test_copies_of_neighbour_queries_are_not_broadcast(spark):
+    vectors = spark.range(50).selectExpr("id", "id as query_id", "array(float(id), float(1)) as vector")
+    found = neighbours.search_index(neighbours.build_index(vectors.select("id", "vector")), vectors.select("query_id", "vector"), 1)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert all(r.query_id == r.id and r.score == 0 for r in found.collect())
+
+
 def test_neighbours_find_nearly_all(spark):
     draw = np.random.default_rng(4)
     vectors = draw.standard_normal((1500, 12)).astype(np.float32)
