@@ -12,10 +12,11 @@ name; rows that fail no check pass on unchanged. Checks:
 * ``bad_source``: ``source`` is not exactly ``live`` or ``history``.
 * ``time_out_of_range``: ``booking_time`` set but outside 0..86399.
 
-Repeats are found with one aggregate per key (count, smallest and largest
-row), partially combined in every task, so a key holding a large share of a
-table never gathers in one task. Within a key, the row kept as "the first"
-is the smallest row; a row tag tells exact copies of it apart.
+Repeated keys are found from the keys alone, so only rows that share one are
+compared whole. That takes one aggregate per key (smallest and largest row),
+partially combined in every task, so a key holding a large share of a table
+never gathers in one task. Within a key, the row kept as "the first" is the
+smallest row; a row tag tells exact copies of it apart.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from booking_analytics.sources.schemas import SOURCES, TABLE_SCHEMAS
+from booking_analytics.sources.work_tables import saved
 
 NULL_KEY = "null_key"
 REPEATED_KEY = "repeated_key"
@@ -57,17 +59,22 @@ def _row(df: DataFrame, exclude: tuple[str, ...] = ()) -> Column:
     return F.struct(*[F.col(c) for c in df.columns if c not in exclude and c != _TAG])
 
 
+def _with_repeated_key(tagged: DataFrame, key: list[str]) -> DataFrame:
+    """Rows that share a ``key`` without NULLs with another row.
+
+    The keys are written first: where they are few, the table is then not shuffled.
+    """
+    repeated = tagged.select(*key).dropna().groupBy(*key).count().where("count > 1").select(*key)
+    return tagged.join(saved(repeated, "repeated-keys"), key, "left_semi")
+
+
 def _beyond_first(tagged: DataFrame, key: list[str]) -> DataFrame:
     """Rows other than the first (smallest row, then smallest tag) of each repeated key."""
     data_cols = [c for c in tagged.columns if c != _TAG]
-    present = F.lit(True)
-    for k in key:
-        present = present & F.col(k).isNotNull()
+    tagged = _with_repeated_key(tagged, key)
     stats = (
-        tagged.where(present)
-        .groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("__n"), F.min(F.struct(_row(tagged).alias("r"), F.col(_TAG).alias("t"))).alias("__first"))
-        .where(F.col("__n") > 1)
+        tagged.groupBy(*key)
+        .agg(F.min(F.struct(_row(tagged).alias("r"), F.col(_TAG).alias("t"))).alias("__first"))
         .select(*key, F.col("__first.t").alias("__first_tag"))
     )
     repeated = tagged.join(stats, key, "inner")
@@ -77,6 +84,7 @@ def _beyond_first(tagged: DataFrame, key: list[str]) -> DataFrame:
 def _conflicting(tagged: DataFrame, key: list[str]) -> DataFrame:
     """Rows sharing ``key`` with a different row, except those equal to the key's smallest row."""
     data_cols = [c for c in tagged.columns if c != _TAG]
+    tagged = _with_repeated_key(tagged, key)
     rest = _row(tagged, tuple(key))
     stats = (
         tagged.groupBy(*key)
@@ -139,7 +147,7 @@ def validate(table: str, df: DataFrame) -> Validation:
     if df.columns != TABLE_SCHEMAS[table].fieldNames():
         raise ValueError(f"table {table} does not have its declared columns")
     tagged = tag_rows(df)
-    failed = failing_rows(table, tagged)
+    failed = saved(failing_rows(table, tagged), "failing-rows")
     clean = tagged.join(failed.select(_TAG).distinct(), _TAG, "left_anti").drop(_TAG)
     return Validation(table=table, failed=failed.drop(_TAG), clean=clean)
 

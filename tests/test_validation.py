@@ -61,6 +61,11 @@ def test_repeated_ids_lose_one_row_each_after_a_shuffle(spark):
     assert result.clean.select("id").distinct().count() == 19_000
 
 
+def test_whole_rows_are_not_shuffled_to_find_repeats(spark):
+    result = validate("bookings", BookingTables.from_parquet(spark, sf_dir("odd")).bookings)
+    assert "hashpartitioning(source" not in result.clean._jdf.queryExecution().executedPlan().toString()
+
+
 def test_clean_rows_are_passed_on(spark, scratch):
     tables = BookingTables.from_parquet(spark, sf_dir("odd"))
     input_validation(spark, sf_dir("odd"), scratch)
