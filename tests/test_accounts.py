@@ -4,7 +4,7 @@ import datetime
 import random
 from itertools import combinations
 
-from booking_analytics.operators.accounts import duplicate_accounts
+from booking_analytics.operators.accounts import duplicate_accounts, meeting_places
 
 SCHEMA = "account string, first_name string, last_name string, dob date, mobile_number string, name string"
 
@@ -71,3 +71,9 @@ def test_two_errors_need_an_account_between(spark):
 
 def test_no_accounts_have_no_groups(spark):
     assert found(duplicate_accounts(spark.createDataFrame([], SCHEMA))) == []
+
+
+def test_names_are_shortened_only_where_they_meet_another(spark):
+    # Made up for the test: one name lacks a character of another, two differ in one, and two meet by losing different ones.
+    names = spark.createDataFrame([(x,) for x in ("anna lind", "ana lind", "ravi", "rami", "abc", "bcd", "", "x", "anna lind")], "name string")
+    assert sorted(map(tuple, meeting_places(names).collect())) == [("anna lind", 2), ("anna lind", 3), ("rami", 3), ("ravi", 3), ("x", 1)]
