@@ -61,8 +61,9 @@ def test_repeated_ids_lose_one_row_each_after_a_shuffle(spark):
     assert result.clean.select("id").distinct().count() == 19_000
 
 
-def test_whole_rows_are_not_shuffled_to_find_repeats(spark):
-    result = validate("bookings", BookingTables.from_parquet(spark, sf_dir("odd")).bookings)
+def test_whole_rows_are_not_shuffled_to_find_repeats(spark, scratch):
+    spark.createDataFrame([booking(1), booking(2)], schemas.BOOKINGS).write.parquet(f"{scratch}/bookings.parquet")
+    result = validate("bookings", spark.read.parquet(f"{scratch}/bookings.parquet"))
     assert "hashpartitioning(source" not in result.clean._jdf.queryExecution().executedPlan().toString()
 
 
