@@ -20,6 +20,7 @@ from booking_analytics.operators.ordering import with_positions
 from booking_analytics.operators.test_lists import LINE_KEY, lines_of
 from booking_analytics.plans.daily import held_slots, is_cancelled
 from booking_analytics.plans.publish import default_target
+from booking_analytics.session import shared_dir
 from booking_analytics.settings import DEFAULT_RUN_DATE
 from booking_analytics.sources.tables import BookingTables, table_path
 
@@ -142,6 +143,19 @@ def return_forecast(
     return result
 
 
+def often_paired(baskets: DataFrame, fewest: int) -> DataFrame:
+    """``baskets`` with only those ``tests`` that can be in a set of two or more in ``fewest`` baskets; none without such a set.
+
+    Such a test is in a pair with another one of its basket that ``fewest`` baskets contain.
+    """
+    firsts = baskets.select(*LINE_KEY, "tests", F.posexplode("tests").alias("at", "name"))
+    pairs = firsts.select(*LINE_KEY, "name", F.explode(F.slice("tests", F.col("at") + 2, F.size("tests"))).alias("other"))
+    often = pairs.groupBy("name", "other").count().where(F.col("count") >= fewest)
+    # However many the baskets, no more pairs are that frequent than a mean basket has, divided by the least share.
+    kept = pairs.join(F.broadcast(often), ["name", "other"], "left_semi")
+    return kept.groupBy(*LINE_KEY).agg(F.array_union(F.collect_set("name"), F.collect_set("other")).alias("tests"))
+
+
 def test_bundles(spark: SparkSession, tables_dir: str, min_share: float = 0.002) -> DataFrame:
     """Sets of two or more tests that at least ``min_share`` of the bookings with tests contain: candidates for packages.
 
@@ -151,13 +165,19 @@ def test_bundles(spark: SparkSession, tables_dir: str, min_share: float = 0.002)
     t = BookingTables.from_parquet(spark, tables_dir)
     names = t.lab_tests.where("master_name is not null").select(F.col("id").alias("test_id"), F.lower("master_name").alias("name"))
     lines = lines_of(t.booking_tests, distinct_bookings(t.bookings, []))
-    baskets = lines.join(names, "test_id").groupBy(*LINE_KEY).agg(F.collect_set("name").alias("tests"))
+    baskets = lines.join(names, "test_id").groupBy(*LINE_KEY).agg(F.array_sort(F.collect_set("name")).alias("tests")).persist()
     total = baskets.count()
-    if not total:
-        return spark.createDataFrame([], "tests array<string>, bookings bigint, share double")
     fewest = max(math.ceil(Decimal(str(min_share)) * total), 1)
-    # Half a booking less, so that rounding cannot raise the least count.
-    found = FPGrowth(itemsCol="tests", minSupport=(fewest - 0.5) / total).fit(baskets).freqItemsets
-    return found.where(F.size("items") > 1).select(
-        F.array_sort("items").alias("tests"), F.col("freq").alias("bookings"), (F.col("freq") / total).alias("share")
-    )
+    paired = often_paired(baskets, fewest).select("tests").persist()
+    kept = paired.count()
+    if kept:
+        # Half a booking less, so that rounding cannot raise the least count.
+        found = FPGrowth(itemsCol="tests", minSupport=(fewest - 0.5) / kept).fit(paired).freqItemsets.where(F.size("items") > 1)
+        found = found.select(F.array_sort("items").alias("tests"), F.col("freq").alias("bookings"), (F.col("freq") / total).alias("share"))
+        shared_dir(spark)
+        found = found.checkpoint()  # the sets are few, and what they were found in is let go
+    else:
+        found = spark.createDataFrame([], "tests array<string>, bookings bigint, share double")
+    paired.unpersist()
+    baskets.unpersist()
+    return found

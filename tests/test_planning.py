@@ -77,6 +77,21 @@ def test_bundles_match_counted_sets(spark, sf):
     assert all(n == sum(basket.issuperset(tests) for basket in baskets.values()) for tests, (n, _) in found.items())
 
 
+def test_bundles_are_sought_among_frequent_pairs_only(spark):
+    rows = [("live", 1, ["a", "b", "c"]), ("live", 2, ["a", "b", "d"]), ("history", 1, ["a", "c"]), ("history", 3, ["a", "d", "e"]), ("live", 4, ["a"]), ("live", 5, ["c", "e"])]
+    baskets = spark.createDataFrame(rows, "source string, booking_id bigint, tests array<string>")
+
+    def kept(fewest):
+        return sorted(sorted(r.tests) for r in planning.often_paired(baskets, fewest).collect())
+
+    assert kept(2) == [["a", "b", "c"], ["a", "b", "d"], ["a", "c"], ["a", "d"]]
+    assert kept(3) == []
+
+
+def test_no_bundles_without_a_frequent_pair(spark):
+    assert planning.test_bundles(spark, sf_dir("sf0.001"), 0.9).collect() == []
+
+
 def test_shared_history_hides_patients(spark):
     path = sf_dir("sf0.01")
     found = sharing.deidentified_history(spark, path, AS_OF, secret="made up for the test").toPandas()
