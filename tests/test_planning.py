@@ -88,8 +88,16 @@ def test_bundles_are_sought_among_frequent_pairs_only(spark):
     assert kept(3) == []
 
 
-def test_no_bundles_without_a_frequent_pair(spark):
-    assert planning.test_bundles(spark, sf_dir("sf0.001"), 0.9).collect() == []
+def test_no_bundles_without_a_frequent_pair(spark, scratch):
+    tables = {
+        "bookings": ("id bigint, source string", [(1, "live"), (2, "live"), (3, "live")]),
+        "booking_tests": ("booking_id bigint, source string, test_id bigint", [(1, "live", 7), (1, "live", 8), (2, "live", 7), (3, "live", 8)]),
+        "lab_tests": ("id bigint, master_name string", [(7, "Iron"), (8, "Lipids")]),
+    }
+    for name, (schema, rows) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}.parquet")
+    assert planning.test_bundles(spark, scratch, 0.5).collect() == []
+    assert [(r.tests, r.bookings) for r in planning.test_bundles(spark, scratch, 0.3).collect()] == [(["iron", "lipids"], 1)]
 
 
 def test_shared_history_hides_patients(spark):
