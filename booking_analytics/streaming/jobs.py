@@ -1,19 +1,20 @@
 """Streaming versions of the report, its enrichment, the test lists and slot load.
 
 Bookings and test lines arrive as file streams, in any order, late and
-repeated. One stateful aggregation keyed by (source, id) absorbs both: a
-booking event carries the booking row, a line event carries the resolved
-test name and type as case-folded pairs. The state keeps the booking row
-(copies are identical, so ``max`` keeps one) and the two sets, so a line that
-arrives before or after its booking counts exactly once, and a repeated row
-changes nothing. No watermark is set: no key ever closes, so no late row is
-dropped.
-
-Each micro-batch's updated keys are enriched with the static lookups (the
-same code as the batch report) and appended to a result table with the number
-of their batch; the result is the latest row of each key. The stream's progress
-and state live in its checkpoint, so a restart resumes without loss. A batch
-that is written again after a failure holds the same rows, which changes nothing.
+repeated. One stateful aggregation keyed by (source, id) absorbs both for the
+test lists: it keeps whether a booking arrived and the set of its tests' names
+and types, so a line that arrives before or after its booking counts exactly
+once, and a repeated row changes nothing. No watermark is set: no key ever
+closes, so no late row is dropped.
+
+The booking rows themselves never change, so the state does not hold them. A
+second stream enriches each micro-batch's bookings with the static lookups (the
+same code as the batch report).
+
+Both append their rows to result tables with the number of their batch; the
+result is the latest row of each key. A stream's progress and state live in its
+checkpoint, so a restart resumes without loss. A batch that is written again
+after a failure holds the same rows, which changes nothing.
 """
 
 from __future__ import annotations
@@ -36,10 +37,12 @@ from booking_analytics.sources.schemas import BOOKINGS, TABLE_SCHEMAS
 from booking_analytics.sources.tables import BookingTables, table_path
 
 KEY = ["source", "id"]
+# Rows are sorted by this order of the key: ids tell them apart at once, the few sources hardly ever.
+SORT_KEY = ["id", "source"]
 BATCH = "batch_id"
-BOOKING_FIELDS = [f for f in BOOKINGS.fields if f.name not in KEY]
-_PAIR = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.StringType())])
-_BOOKING = T.StructType(BOOKING_FIELDS)
+LISTS = ["tests", "tests_type"]
+BOOKING_FIELDS = [f.name for f in BOOKINGS.fields if f.name not in KEY]
+_TEST = T.StructType([T.StructField("name", T.StringType()), T.StructField("type", T.StringType())])
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -61,15 +64,13 @@ def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int
     return reader.parquet(pattern)
 
 
-def booking_events(bookings: DataFrame, carry_booking: bool = True) -> DataFrame:
-    row: Column = F.struct(*[F.col(f.name) for f in BOOKING_FIELDS]) if carry_booking else F.lit(None).cast(_BOOKING)
-    return bookings.select(
-        *KEY,
-        F.lit(True).alias("is_booking"),
-        row.alias("booking"),
-        F.lit(None).cast(_PAIR).alias("name_pair"),
-        F.lit(None).cast(_PAIR).alias("type_pair"),
-    )
+def one_row_each(bookings: DataFrame) -> DataFrame:
+    """One row per (source, id); of rows that differ, the greatest."""
+    return bookings.groupBy(*SORT_KEY).agg(F.max(F.struct(*BOOKING_FIELDS)).alias("booking")).select(*KEY, "booking.*")
+
+
+def booking_events(bookings: DataFrame) -> DataFrame:
+    return bookings.select(*KEY, F.lit(True).alias("is_booking"), F.lit(None).cast(_TEST).alias("test"))
 
 
 def line_events(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -78,43 +79,45 @@ def line_events(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
         "source",
         F.col("booking_id").alias("id"),
         F.lit(False).alias("is_booking"),
-        F.lit(None).cast(_BOOKING).alias("booking"),
-        folded_pair(F.col("test_name")).alias("name_pair"),
-        folded_pair(F.col("test_type")).alias("type_pair"),
+        F.struct(F.col("test_name").alias("name"), F.col("test_type").alias("type")).alias("test"),
     )
 
 
-def booking_state(bookings: DataFrame, lines: DataFrame, catalogue: DataFrame, carry_booking: bool = True) -> DataFrame:
-    """Per (source, id): whether a booking arrived, its row, and its name and type sets."""
-    events = booking_events(bookings, carry_booking).unionByName(line_events(lines, catalogue))
-    return events.groupBy(*KEY).agg(
-        F.max("is_booking").alias("has_booking"),
-        F.max("booking").alias("booking"),
-        F.collect_set("name_pair").alias("names"),
-        F.collect_set("type_pair").alias("types"),
-    )
+def booking_state(bookings: DataFrame, lines: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per (source, id): whether a booking arrived, and the names and types of its tests."""
+    events = booking_events(bookings).unionByName(line_events(lines, catalogue))
+    return events.groupBy(*SORT_KEY).agg(F.max("is_booking").alias("has_booking"), F.collect_set("test").alias("seen"))
 
 
 def with_lists(state: DataFrame) -> DataFrame:
     """Updated keys that have a booking, with their tests and tests_type lists."""
-    keyed = state.where(F.col("has_booking")).select(*KEY, "booking", "names", "types")
+
+    def pairs(field: str) -> Column:
+        return F.filter(F.transform("seen", lambda test: folded_pair(test[field])), lambda pair: pair.isNotNull())
+
+    keyed = state.where(F.col("has_booking")).select(*KEY, pairs("name").alias("names"), pairs("type").alias("types"))
     return with_joined_lists(keyed, {"tests": "names", "tests_type": "types"})
 
 
-def run_to_end(stream: DataFrame, work_dir: str, key: list[str], finish: Step = unchanged, look_up: Step = unchanged) -> DataFrame:
-    """Process every file available now, in batches, then stop; return the latest row of each ``key``.
+def run_to_end(stream: DataFrame, work_dir: str, key: list[str], finish: Step = unchanged) -> DataFrame:
+    """Process every file available now, in batches, then stop; return the latest row of each ``key``."""
+    schema = append_to_end(stream, work_dir, finish)
+    return latest_rows(stream.sparkSession, f"{work_dir}/result", key, schema)
+
 
-    ``finish`` turns a batch's updated keys into rows, and ``look_up``, which may
-    read them several times, into result rows.
+def append_to_end(stream: DataFrame, work_dir: str, finish: Step = unchanged, look_up: Step = unchanged) -> T.StructType:
+    """Process every file available now, in batches, then stop; return the schema of the result rows.
+
+    ``finish`` turns a batch's rows into result rows, or into rows for ``look_up``, which may
+    read them several times. They are appended to the table ``result`` in ``work_dir``.
     """
-    results = f"{work_dir}/result"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = finish(batch)
         if look_up is not unchanged:
             rows.persist()
         try:
-            append_batch(look_up(rows), results, batch_id)
+            append_batch(look_up(rows), f"{work_dir}/result", batch_id)
         finally:
             rows.unpersist()
 
@@ -126,8 +129,7 @@ def run_to_end(stream: DataFrame, work_dir: str, key: list[str], finish: Step =
         .start()
     )
     query.awaitTermination()
-    empty = stream.sparkSession.createDataFrame([], stream.schema)
-    return latest_rows(stream.sparkSession, results, key, look_up(finish(empty)).schema)
+    return look_up(finish(stream.sparkSession.createDataFrame([], stream.schema))).schema
 
 
 def append_batch(rows: DataFrame, results: str, batch_id: int) -> None:
@@ -135,16 +137,32 @@ def append_batch(rows: DataFrame, results: str, batch_id: int) -> None:
     rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(results)
 
 
-def latest_rows(spark: SparkSession, results: str, key: list[str], schema: T.StructType) -> DataFrame:
-    """The row of each ``key`` from the last batch that touched it; none if no batch was written yet."""
+def stored_rows(spark: SparkSession, results: str, schema: T.StructType) -> DataFrame:
+    """All rows of the table ``results`` with the number of their batch; none if no batch was written yet."""
     stored = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
     spark.createDataFrame([], stored).write.mode("ignore").parquet(results)
+    return spark.read.schema(stored).parquet(results)
+
+
+def latest_rows(spark: SparkSession, results: str, key: list[str], schema: T.StructType) -> DataFrame:
+    """The row of each ``key`` from the last batch that touched it; none if no batch was written yet."""
     values = [name for name in schema.fieldNames() if name not in key]
     latest = F.max_by(F.struct(*values), BATCH).alias("latest")
-    rows = spark.read.schema(stored).parquet(results).groupBy(*key).agg(latest)
+    rows = stored_rows(spark, results, schema).groupBy(*key).agg(latest)
     return rows.select(*key, "latest.*").select(*schema.fieldNames())
 
 
+def latest_with_lists(bookings: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each booking's latest row with its latest test lists, from the stored rows of both."""
+    values = [name for name in bookings.columns if name not in (*KEY, BATCH)]
+    rows = bookings.select(*KEY, F.struct(*values).alias("booking"), F.col(BATCH).alias("booking_batch"))
+    tests = lists.select(*KEY, F.struct(*LISTS).alias("lists"), F.col(BATCH).alias("lists_batch"))
+    latest = rows.unionByName(tests, allowMissingColumns=True).groupBy(*SORT_KEY).agg(
+        F.max_by("booking", "booking_batch").alias("booking"), F.max_by("lists", "lists_batch").alias("lists")
+    )
+    return latest.where(F.col("booking").isNotNull()).select(*KEY, "booking.*", "lists.*")
+
+
 def _work_dir(spark: SparkSession, name: str, work_dir: str | None) -> str:
     from booking_analytics.plans.publish import default_target
 
@@ -172,15 +190,18 @@ def stream_report(
         bookings = bookings.where(window_filter(as_of))
     lines = stream_table(spark, tables_dir, "booking_tests", files_per_batch)
     state = booking_state(bookings, lines, dims["catalogue"])
-
-    def finish(batch: DataFrame) -> DataFrame:
-        return with_lists(batch).select(*KEY, "booking.*", "tests", "tests_type")
+    own_columns = [name for name in REPORT_COLUMNS if name not in LISTS]
 
     def look_up(rows: DataFrame) -> DataFrame:
         # Without the window a batch may name most people, who are then looked up in the whole tables.
-        return enrich(rows, t, as_of, brand, dims, chosen=rows if windowed else None)
+        return enrich(rows, t, as_of, brand, dims, chosen=rows if windowed else None, columns=own_columns)
 
-    return run_to_end(state, work_dir, KEY, finish, look_up)
+    lists_dir, rows_dir = f"{work_dir}/lists", f"{work_dir}/bookings"
+    lists_schema = append_to_end(state, lists_dir, with_lists)
+    rows_schema = append_to_end(bookings, rows_dir, one_row_each, look_up)
+    rows = stored_rows(spark, f"{rows_dir}/result", rows_schema)
+    lists = stored_rows(spark, f"{lists_dir}/result", lists_schema)
+    return latest_with_lists(rows, lists).select("source", *REPORT_COLUMNS)
 
 
 def booking_report_stream(
@@ -222,8 +243,7 @@ def test_lists_stream(
     t = BookingTables.from_parquet(spark, tables_dir)
     bookings = stream_table(spark, tables_dir, "bookings", files_per_batch)
     lines = stream_table(spark, tables_dir, "booking_tests", files_per_batch)
-    state = booking_state(bookings, lines, _catalogue(t), carry_booking=False)
-    return run_to_end(state, work, KEY, lambda batch: with_lists(batch).drop("booking"))
+    return run_to_end(booking_state(bookings, lines, _catalogue(t)), work, SORT_KEY, with_lists)
 
 
 def uncollected_alerts(

@@ -1,6 +1,7 @@
 """Streams: late, early and repeated rows, and a restart from saved progress."""
 
 import os
+import random
 
 import pytest
 
@@ -80,6 +81,22 @@ def test_restart_resumes_without_loss_or_repeats(spark, tables_dir, scratch):
     assert rows_of(final) == rows_of(report.booking_report(spark, tables_dir, AS_OF))
 
 
+def test_state_does_not_hold_the_booking_rows(spark, tables_dir, scratch):
+    note = schemas.BOOKINGS.fieldNames().index("booking_note")
+    # Made up for the test: notes of random letters, which do not compress away.
+    noise = random.Random(1)
+    notes = ["".join(noise.choices("abcdefghijklmnopqrstuvwxyz", k=100_000)) for _ in BOOKINGS]
+    bookings = [(*row[:note], text, *row[note + 1 :]) for row, text in zip(BOOKINGS, notes)]
+    work = os.path.join(scratch, "work")
+    arrive(spark, tables_dir, bookings, LINES[:4])
+    jobs.booking_enrichment_stream(spark, tables_dir, work_dir=work, as_of=AS_OF)
+    arrive(spark, tables_dir, bookings[:2], LINES[4:])
+    final = jobs.booking_enrichment_stream(spark, tables_dir, work_dir=work, as_of=AS_OF)
+    assert rows_of(final) == rows_of(report.full_history_report(spark, tables_dir, AS_OF))
+    stored = [os.path.join(folder, name) for folder, _, names in os.walk(work) if "/state/" in folder for name in names]
+    assert 0 < sum(map(os.path.getsize, stored)) < len(notes[0])
+
+
 def test_enrichment_and_slot_load_match_batch(spark, tables_dir, scratch):
     arrive(spark, tables_dir, BOOKINGS, LINES)
     arrive(spark, tables_dir, BOOKINGS[:5], LINES[:3])
